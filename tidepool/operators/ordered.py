@@ -60,8 +60,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
 
 
 def _sort_cols(order: Sequence[str | Column], descending: bool) -> list[Column]:
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    return [c.desc() if descending else c.asc() for c in cols]
+    """Names sort ascending (or descending); Column entries are taken as given sort orders."""
+    out = []
+    for c in order:
+        if isinstance(c, str):
+            out.append(F.col(c).desc() if descending else F.col(c).asc())
+        elif descending:
+            raise ValueError("descending runs take column names, not sort expressions")
+        else:
+            out.append(c)
+    return out
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,

@@ -218,3 +218,141 @@ def sensor_top_vc_report(spark: SparkSession, folder: str) -> DataFrame:
     item = lambda x: F.format_string("Top%d vc=%d count=%d", x["rank"], x["vc"], x["cnt"])
     return ranked_report(ranked, ["window_start", "window_end"], "rank", item).select(
         "window_start", "window_end", "report")
+
+
+# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+
+# Valid readings of sensor_lines, as a CTE named ``readings``.
+READINGS_CTE_SQL = """
+readings AS (
+  SELECT line_no, ingest_ts, sensor_id,
+         make_timestamp(TRY_CAST(ts_t AS BIGINT) * 1000000) AS event_ts,
+         TRY_CAST(vc_t AS INTEGER) AS vc
+  FROM (SELECT line_no, ingest_ts, trim(p[1]) AS sensor_id, trim(p[2]) AS ts_t, trim(p[3]) AS vc_t
+        FROM (SELECT line_no, ingest_ts, string_split(line, ',') AS p FROM sensor_lines)
+        WHERE len(p) = 3)
+  WHERE sensor_id <> ''
+    AND regexp_full_match(ts_t, '[+-]?[0-9]+') AND TRY_CAST(ts_t AS BIGINT) IS NOT NULL
+    AND regexp_full_match(vc_t, '[+-]?[0-9]+') AND TRY_CAST(vc_t AS INTEGER) IS NOT NULL
+)"""
+
+SENSOR_MIN_MAX_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT sensor_id, min(vc) AS min_vc, max(vc) AS max_vc, count(*) AS readings
+FROM readings GROUP BY sensor_id"""
+
+SENSOR_DISTINCT_READINGS_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT sensor_id, event_ts, vc, min(line_no) AS first_line_no FROM readings GROUP BY ALL"""
+
+SENSOR_LINES_LENIENT_SQL = """
+SELECT line_no, NULLIF(trim(p[1]), '') AS sensor_id,
+       CASE WHEN regexp_full_match(trim(p[2]), '[+-]?[0-9]+')
+            THEN make_timestamp(TRY_CAST(trim(p[2]) AS BIGINT) * 1000000) END AS ts,
+       CASE WHEN regexp_full_match(trim(p[3]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[3]) AS INTEGER) END AS vc
+FROM (SELECT line_no, string_split(line, ',') AS p FROM sensor_lines) WHERE len(p) = 3"""
+
+SENSOR_LINE_FIELDS_SQL = """
+SELECT line_no, f AS fields, CAST(len(f) AS INTEGER) AS n_fields
+FROM (SELECT line_no,
+             CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+      FROM sensor_lines)"""
+
+SENSOR_TIME_CONVERT_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT line_no, event_ts, strftime(event_ts, '%Y-%m-%d %H:%M:%S') AS event_text,
+       CAST(hour(event_ts) AS INTEGER) AS event_hour,
+       CAST(floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS lag_seconds
+FROM readings"""
+
+SENSOR_RUNNING_AVG_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT line_no, sensor_id,
+       count(*) OVER w AS readings, sum(vc) OVER w / count(*) OVER w AS avg_vc
+FROM readings
+WINDOW w AS (PARTITION BY sensor_id ORDER BY ingest_ts, line_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+SENSOR_COUNT_TRIGGER_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT sensor_id, n, vc_sum FROM (
+  SELECT sensor_id, count(*) OVER w AS n, sum(vc) OVER w AS vc_sum FROM readings
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY ingest_ts, line_no
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE n % 10 = 0"""
+
+_TUMBLE_10 = "make_timestamp((epoch_us(event_ts) // 10000000) * 10000000)"
+
+SENSOR_TUMBLING_COUNT_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT {_TUMBLE_10} AS window_start, {_TUMBLE_10} + INTERVAL 10 SECOND AS window_end,
+       count(*) AS cnt
+FROM readings GROUP BY ALL"""
+
+# Readings expanded to each covering window of 10 s sliding every 5 s.
+_SLIDING_CTE = f"""WITH {READINGS_CTE_SQL},
+slid AS (
+  SELECT r.*, make_timestamp((epoch_us(event_ts) // 5000000 - k) * 5000000) AS window_start
+  FROM readings r, (VALUES (0), (1)) AS t(k)
+)"""
+
+SENSOR_SLIDING_COUNT_SQL = f"""{_SLIDING_CTE}
+SELECT sensor_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS cnt
+FROM slid GROUP BY ALL"""
+
+SENSOR_WINDOW_MIN_LATEST_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT sensor_id, {_TUMBLE_10} AS window_start, {_TUMBLE_10} + INTERVAL 10 SECOND AS window_end,
+       min(vc) AS min_vc, arg_max(event_ts, (ingest_ts, line_no)) AS last_event_ts
+FROM readings GROUP BY ALL"""
+
+SENSOR_WINDOW_CONCAT_SQL = f"""WITH {READINGS_CTE_SQL},
+slid AS (
+  SELECT r.*, make_timestamp((epoch_us(event_ts) // 10000000 - k) * 10000000) AS window_start
+  FROM readings r, (VALUES (0), (1), (2)) AS t(k)
+)
+SELECT sensor_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
+       string_agg(CAST(vc AS VARCHAR), ',' ORDER BY ingest_ts, line_no) AS vc_list
+FROM slid GROUP BY sensor_id, window_start"""
+
+SENSOR_WINDOW_SORTED_VALUES_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT sensor_id, {_TUMBLE_10} AS window_start, list_sort(list(vc)) AS "values",
+       CAST(median(vc) AS DOUBLE) AS median, max(vc) - min(vc) AS spread
+FROM readings GROUP BY ALL"""
+
+
+def _gap_sessions_sql(ts: str, gap_seconds: int, aggs: str) -> str:
+    return f"""WITH {READINGS_CTE_SQL},
+marked AS (
+  SELECT *, CASE WHEN lag({ts}) OVER w IS NULL
+                   OR {ts} >= lag({ts}) OVER w + INTERVAL {gap_seconds} SECOND THEN 1 ELSE 0 END AS new_s
+  FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY {ts}, line_no)
+), numbered AS (
+  SELECT *, sum(new_s) OVER (PARTITION BY sensor_id ORDER BY {ts}, line_no
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM marked
+)
+SELECT sensor_id, min({ts}) AS session_start, max({ts}) + INTERVAL {gap_seconds} SECOND AS session_end,
+       {aggs}
+FROM numbered GROUP BY sensor_id, sid"""
+
+
+SENSOR_SESSION_SUM_SQL = _gap_sessions_sql("event_ts", 3, "count(*) AS readings, sum(vc) AS vc_sum")
+SENSOR_INGEST_SESSIONS_SQL = _gap_sessions_sql("ingest_ts", 10, "count(*) AS cnt")
+
+_TOP_VC_CTE = f"""{_SLIDING_CTE},
+seen AS (
+  SELECT line_no, max(event_ts) OVER (ORDER BY ingest_ts, line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM readings
+), counted AS (
+  SELECT s.window_start, s.window_start + INTERVAL 10 SECOND AS window_end, s.vc, count(*) AS cnt
+  FROM slid s JOIN seen USING (line_no)
+  WHERE seen.m IS NULL OR s.window_start + INTERVAL 10 SECOND > seen.m - INTERVAL 3 SECOND
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, vc) AS INTEGER) AS rank
+  FROM counted
+)"""
+
+SENSOR_TOP_VC_PER_WINDOW_SQL = f"""{_TOP_VC_CTE}
+SELECT window_end, rank, vc, cnt FROM ranked WHERE rank <= 2"""
+
+SENSOR_TOP_VC_REPORT_SQL = f"""{_TOP_VC_CTE}
+SELECT window_start, window_end,
+       string_agg(printf('Top%d vc=%d count=%d', rank, vc, cnt), '; ' ORDER BY rank) AS report
+FROM ranked WHERE rank <= 2 GROUP BY window_start, window_end"""
