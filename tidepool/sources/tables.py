@@ -21,4 +21,5 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    # The file stream source lists its input by glob, which also accepts a single-file table.
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
