@@ -189,3 +189,16 @@ SELECT (SELECT count(*) FROM graph_vertices) AS vertices,
        (SELECT count(*) FROM graph_vertices WHERE vertex_id NOT IN
            (SELECT src FROM graph_edges UNION SELECT dst FROM graph_edges)) AS isolated,
        (SELECT count(DISTINCT c) FROM comp) AS components"""
+
+SHORTEST_PATHS_SQL = """WITH RECURSIVE ce AS (
+  SELECT * FROM graph_edges
+  WHERE weight IS NOT NULL AND src IN (SELECT vertex_id FROM graph_vertices)
+    AND dst IN (SELECT vertex_id FROM graph_vertices)
+), sp(v, d) USING KEY (v) AS (
+  SELECT 1::BIGINT, 0.0::DOUBLE
+  UNION
+  SELECT ce.dst, min(sp.d + ce.weight) FROM sp JOIN ce ON ce.src = sp.v
+  LEFT JOIN recurring.sp AS cur ON cur.v = ce.dst
+  GROUP BY ce.dst HAVING min(sp.d + ce.weight) < coalesce(min(cur.d), 'infinity'::DOUBLE)
+)
+SELECT g.vertex_id, sp.d AS distance FROM graph_vertices g LEFT JOIN sp ON sp.v = g.vertex_id"""
