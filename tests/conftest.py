@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
     })
     s.sparkContext.setLogLevel("ERROR")
     yield s
