@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_tp_bucket"
+_PK = "_tp_pk"
 
 
 @dataclass(frozen=True)
@@ -48,15 +49,14 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {kind!r}")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    """Join on equal ``cols`` (nulls equal to nulls), keeping the left copy of each column."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
-                       for c in right.columns])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+def _packed(keys: Sequence[str]) -> Column:
+    """One non-null column holding the key and the bucket.
+
+    Struct equality treats null fields as equal, so a null key still finds its carry, and the
+    window, the aggregate and the join all hash-partition on this same column: the big side is
+    shuffled once.
+    """
+    return F.struct(*[F.col(k) for k in keys], F.col(_B))
 
 
 def _sort_cols(order: Sequence[str | Column], descending: bool) -> list[Column]:
@@ -83,31 +83,31 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Co
     unbounded-following frame. ``keys`` may be empty for one global order.
     """
     keys = list(keys)
-    b = df.withColumn(_B, bucket)
+    b = df.withColumn(_B, bucket).withColumn(_PK, _packed(keys))
     for a in aggs:
         b = b.withColumn(f"_tp_v_{a.name}", a.value)
-    part = [*keys, _B]
     frame_end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*part).orderBy(*_sort_cols(order, descending))
+    local_w = (Window.partitionBy(_PK).orderBy(*_sort_cols(order, descending))
                .rowsBetween(Window.unboundedPreceding, frame_end))
     for a in aggs:
         b = b.withColumn(f"_tp_l_{a.name}", _AGG[a.kind](f"_tp_v_{a.name}").over(local_w))
 
-    totals = b.groupBy(*part).agg(*[
-        (_AGG[a.kind](f"_tp_v_{a.name}") if a.kind != "count"
-         else F.count(f"_tp_v_{a.name}")).alias(f"_tp_t_{a.name}") for a in aggs])
-    bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
-    carry_w = ((Window.partitionBy(*keys) if keys else Window.partitionBy())
-               .orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(*part, *[
+    # Bucket totals are a plain aggregate: Spark computes them with a map-side partial aggregate
+    # over a pruned scan, so only one small row per (key, bucket) and task is shuffled.
+    totals = b.groupBy(_PK).agg(*[_AGG[a.kind](f"_tp_v_{a.name}").alias(f"_tp_t_{a.name}")
+                                  for a in aggs])
+    bucket_order = F.col(f"{_PK}.{_B}").desc() if descending else F.col(f"{_PK}.{_B}").asc()
+    by_key = Window.partitionBy(*[F.col(f"{_PK}.{k}") for k in keys]) if keys else Window.partitionBy()
+    carry_w = by_key.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(_PK, *[
         (F.sum if a.kind == "count" else _AGG[a.kind])(f"_tp_t_{a.name}").over(carry_w)
         .alias(f"_tp_c_{a.name}") for a in aggs])
 
-    out = _null_safe_join(b, carry, part, "left")
+    out = b.join(carry, _PK, "left")
     for a in aggs:
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"_tp_c_{a.name}"),
                                               F.col(f"_tp_l_{a.name}")))
-    tmp = [_B] + [f"_tp_{p}_{a.name}" for a in aggs for p in ("v", "l", "c")]
+    tmp = [_B, _PK] + [f"_tp_{p}_{a.name}" for a in aggs for p in ("v", "l", "c")]
     return out.drop(*tmp)
 
 
@@ -120,27 +120,37 @@ def following(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     buckets, a table bounded by k rows per bucket.
     """
     keys = list(keys)
-    part = [*keys, _B]
-    b = df.withColumn(_B, bucket).withColumn("_tp_rec", record)
-    w = Window.partitionBy(*part).orderBy(*_sort_cols(order, False))
+    b = df.withColumn(_B, bucket).withColumn(_PK, _packed(keys)).withColumn("_tp_rec", record)
+    w = Window.partitionBy(_PK).orderBy(*_sort_cols(order, False))
     b = (b.withColumn("_tp_pos", F.row_number().over(w))
-         .withColumn("_tp_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part))))
+         .withColumn("_tp_cnt", F.count(F.lit(1)).over(Window.partitionBy(_PK))))
     for j in range(1, k + 1):
         b = b.withColumn(f"_tp_lead{j}", F.lead("_tp_rec", j).over(w))
 
-    heads = (b.where(F.col("_tp_pos") <= k)
-             .groupBy(*part)
-             .agg(F.array_sort(F.collect_list(F.struct("_tp_pos", "_tp_rec"))).alias("_tp_h")))
-    heads = heads.withColumn("_tp_h", F.transform("_tp_h", lambda x: x["_tp_rec"]))
-    bw = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_B)
+    if k == 1:
+        # The first record of each bucket is a plain min over (order, record): a map-side partial
+        # aggregate over a pruned scan, so only one small row per bucket and task is shuffled.
+        first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                               F.col("_tp_rec").alias("r")))
+        heads = (df.withColumn(_B, bucket).withColumn(_PK, _packed(keys))
+                 .withColumn("_tp_rec", record).groupBy(_PK)
+                 .agg(F.array(first["r"]).alias("_tp_h")))
+    else:
+        heads = (b.where(F.col("_tp_pos") <= k)
+                 .groupBy(_PK)
+                 .agg(F.array_sort(F.collect_list(F.struct("_tp_pos", "_tp_rec"))).alias("_tp_h")))
+        heads = heads.withColumn("_tp_h", F.transform("_tp_h", lambda x: x["_tp_rec"]))
+    by_key = Window.partitionBy(*[F.col(f"{_PK}.{c}") for c in keys]) if keys else Window.partitionBy()
+    bw = by_key.orderBy(F.col(f"{_PK}.{_B}"))
     ahead = F.concat(*[F.coalesce(F.lead("_tp_h", j).over(bw), F.array().cast(
         heads.schema["_tp_h"].dataType)) for j in range(1, k + 1)])
-    tails = heads.select(*part, F.slice(ahead, 1, k).alias("_tp_ahead"))
+    tails = heads.select(_PK, F.slice(ahead, 1, k).alias("_tp_ahead"))
 
-    out = _null_safe_join(b, tails, part, "left")
+    out = b.join(tails, _PK, "left")
     for j in range(1, k + 1):
         spill = F.get(F.col("_tp_ahead"), F.col("_tp_pos") + F.lit(j) - F.col("_tp_cnt") - F.lit(1))
         out = out.withColumn(f"{prefix}{j}", F.when(
             F.col("_tp_pos") + F.lit(j) <= F.col("_tp_cnt"), F.col(f"_tp_lead{j}")).otherwise(spill))
-    tmp = [_B, "_tp_rec", "_tp_pos", "_tp_cnt", "_tp_ahead"] + [f"_tp_lead{j}" for j in range(1, k + 1)]
+    tmp = [_B, _PK, "_tp_rec", "_tp_pos", "_tp_cnt", "_tp_ahead"] + [
+        f"_tp_lead{j}" for j in range(1, k + 1)]
     return out.drop(*tmp)
