@@ -1,9 +1,9 @@
 """Graph operators on two DataFrames: ``vertices(vertex_id, ...)`` and ``edges(src, dst, weight)``.
 
 Iterative algorithms run a driver loop in which every round is a join and an aggregate over the
-whole graph, the round's result is checkpointed to the shared checkpoint folder (a flat plan, and
-a lost executor recomputes one round only), and only a single count comes back to the driver to
-decide whether to stop. All of them run to convergence; ``max_iter`` only exists as a guard.
+graph; each round's state is one DataFrame checkpointed to the shared checkpoint folder (the plan
+stays flat, and a lost executor recomputes one round at most). Only a single number comes back to
+the driver to decide whether to stop. All of them run to convergence; ``max_iter`` only exists as a guard.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from tidepool.operators.relational import broadcast_if_small
 from tidepool.session import cut_lineage
 
 MAX_ROUNDS = 10_000
+COMPACT_EVERY = 8
+HOPS_PER_ROUND = 4
 
 
 def counted_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -106,6 +108,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     first = nbr.groupBy("u").agg(F.min("v").alias("_m"))
     labels = cut_lineage(labels.join(first, "u", "left")
                          .select("u", F.least(F.col("u"), F.coalesce("_m", "u")).alias("label")))
+    previous = None
     for _ in range(max_iter):
         # propagation: smallest label among the vertex and its neighbours
         via = (nbr.join(labels.select(F.col("u").alias("v"), F.col("label").alias("_l")), "v")
@@ -116,12 +119,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         hop = prop.select(F.col("u").alias("_lu"), F.col("label").alias("_ll"))
         jumped = (prop.join(hop, prop["label"] == hop["_lu"], "left")
                   .select("u", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "u")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = cut_lineage(jumped)
+        # Labels only decrease, so an unchanged exact sum means no label changed.
+        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == previous:
             break
+        previous = total
     return labels.select(F.col("u").alias("vertex_id"), F.col("label").alias("component"))
 
 
@@ -135,23 +138,52 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
     e = edges.where(F.col("weight").isNotNull()).select("src", "dst", "weight")
     if e.where(F.col("weight") < 0).limit(1).count():
         raise ValueError("negative edge weights are not supported")
-    e = cut_lineage(e)
+    # Partitioned by source once: every round's join with the frontier then shuffles only the
+    # frontier, never the edges.
+    e = cut_lineage(e.repartition("src"))
     ids = vertices.select("vertex_id").distinct()
-    dist = cut_lineage(ids.where(F.col("vertex_id") == source)
+    # Distances are a checkpointed base table plus the checkpointed improvements of recent
+    # rounds; the best distance is their minimum. Every COMPACT_EVERY rounds the improvements are
+    # folded into a new base, so each round writes only what improved and the plan stays small.
+    base = cut_lineage(ids.where(F.col("vertex_id") == source)
                        .select("vertex_id", F.lit(0.0).alias("distance")))
-    frontier = dist
-    for _ in range(max_iter):
-        cand = (frontier.join(e, frontier["vertex_id"] == e["src"])
+    deltas: list[DataFrame] = []
+    frontier = base
+
+    def best() -> DataFrame:
+        d = base
+        for x in deltas:
+            d = d.unionByName(x)
+        return d if not deltas else d.groupBy("vertex_id").agg(F.min("distance").alias("distance"))
+
+    def relax(front: DataFrame) -> DataFrame:
+        return (front.join(e, front["vertex_id"] == e["src"])
                 .groupBy(F.col("dst").alias("vertex_id"))
-                .agg(F.min(F.col("distance") + F.col("weight")).alias("_c")))
-        improved = (cand.join(dist, "vertex_id", "left")
-                    .where(F.col("distance").isNull() | (F.col("_c") < F.col("distance")))
-                    .select("vertex_id", F.col("_c").alias("distance")))
-        improved = cut_lineage(improved)
+                .agg(F.min(F.col("distance") + F.col("weight")).alias("distance")))
+
+    for round_no in range(1, max_iter + 1):
+        # Relax several hops in one round from the vertices that improved last round. Every hop's
+        # result is the weight of a real path, so it is a valid upper bound; the fixpoint is the
+        # least distance. Fewer rounds mean fewer checkpoints.
+        hop, reached = frontier, []
+        for _ in range(HOPS_PER_ROUND):
+            hop = relax(hop)
+            reached.append(hop)
+        cand = reached[0]
+        for r in reached[1:]:
+            cand = cand.unionByName(r)
+        cand = cand.groupBy("vertex_id").agg(F.min("distance").alias("_c"))
+        improved = cut_lineage(
+            cand.join(best(), "vertex_id", "left")
+            .where(F.col("distance").isNull() | (F.col("_c") < F.col("distance")))
+            .select("vertex_id", F.col("_c").alias("distance")))
         if improved.limit(1).count() == 0:
             break
-        dist = cut_lineage(dist.join(improved, "vertex_id", "left_anti").unionByName(improved))
+        deltas.append(improved)
         frontier = improved
+        if round_no % COMPACT_EVERY == 0:
+            base, deltas = cut_lineage(best()), []
+    dist = best()
     return ids.join(dist, "vertex_id", "left").select("vertex_id", "distance")
 
 
@@ -162,17 +194,15 @@ def bfs_levels(vertices: DataFrame, edges: DataFrame, start: int,
     ids = vertices.select("vertex_id").distinct()
     seen = cut_lineage(ids.where(F.col("vertex_id") == start)
                        .select("vertex_id", F.lit(0).alias("depth")))
-    frontier = seen
     for depth in range(1, max_iter + 1):
+        frontier = seen.where(F.col("depth") == depth - 1)
         nxt = (frontier.join(nbr, frontier["vertex_id"] == nbr["u"])
                .select(F.col("v").alias("vertex_id")).distinct()
                .join(seen, "vertex_id", "left_anti")
                .select("vertex_id", F.lit(depth).alias("depth")))
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
-            break
         seen = cut_lineage(seen.unionByName(nxt))
-        frontier = nxt
+        if seen.where(F.col("depth") == depth).limit(1).count() == 0:
+            break
     return seen
 
 
