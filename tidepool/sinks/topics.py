@@ -26,3 +26,9 @@ def write_topic_stream(records: DataFrame, checkpoint_dir: str, *, topic: str |
     if not folder:
         raise ValueError("give bootstrap_servers and topic, or a folder")
     return w.format("parquet").option("path", folder).start()
+
+
+def as_json_records(df: DataFrame, columns: list[str], key: Column | None = None) -> DataFrame:
+    """Project ``columns`` and encode each row as a JSON object (nulls written as null)."""
+    value = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return as_topic_records(df, value, key)

@@ -45,3 +45,27 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     any later time is still dropped.
     """
     return df.dropDuplicates(MESSAGE_ID)
+
+
+def kafka_text_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
+                      group_id: str | None = None) -> DataFrame:
+    """Topic values as text, from the latest offset (new messages only)."""
+    extra = {"kafka.group.id": group_id} if group_id else None
+    return kafka_stream(spark, bootstrap_servers, topics, "latest", extra_options=extra).select(
+        "value")
+
+
+def decode_json(msgs: DataFrame, schema: str, ts_col: str | None = None,
+                ts_format: str | None = None, watermark: str | None = None) -> DataFrame:
+    """Decode JSON message values with a declared schema; invalid values give null fields.
+
+    With ``ts_col`` and ``watermark`` the event time is declared (bounded disorder), so windowed
+    aggregates downstream can close windows and drop rows too late for them.
+    """
+    opts = {"timestampNTZFormat": ts_format} if ts_format else {}
+    out = msgs.select(F.from_json(F.col("value"), schema, opts).alias("_v"), *[
+        c for c in msgs.columns if c != "value"]).select("_v.*", *[
+            c for c in msgs.columns if c != "value"])
+    if ts_col and watermark:
+        out = out.withColumn(ts_col, F.col(ts_col).cast("timestamp")).withWatermark(ts_col, watermark)
+    return out
