@@ -178,3 +178,46 @@ def test_graph_validation_pieces(spark):
     assert [(r.vertex_id, r.rows) for r in g.self_loops(e).collect()] == [(3, 1)]
     assert [(r.src, r.dst, r.rows) for r in g.duplicate_edges(e).collect()] == [(1, 2, 2)]
     assert [r.vertex_id for r in g.isolated(v, e).collect()] == [5]
+
+
+def test_parse_with_fallback_replaces_whole_row(spark):
+    from tidepool.functions.parsing import parse_with_fallback
+    # made-up socket lines: one good, one with a bad number, one with too few fields
+    df = spark.createDataFrame([(" u1 , fail ",), ("u2,x,1",), ("u3",)], "line string")
+    p = parse_with_fallback("line", [("user", "string"), ("status", "string")],
+                            ["unknown", "fail"])
+    got = [tuple(r[0]) for r in df.select(p).collect()]
+    assert got[0] == ("u1", "fail", False)
+    assert got[2] == ("unknown", "fail", True)
+
+
+def test_window_apply_runs_user_function(spark):
+    import pandas as pd
+    from tidepool.operators.windows import window_apply
+    df = _timed(spark, [(1, "k", 1, 5), (2, "k", 3, 1), (3, "k", 12, 7)],
+                "id long, k string, sec long, v int")
+
+    def spread(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [pdf.k.iloc[0]], "n": [len(pdf)],
+                             "spread": [int(pdf.v.max() - pdf.v.min())]})
+
+    got = window_apply(df, ["k"], "ts", 10, spread, "k string, n long, spread long")
+    assert sorted((r.n, r.spread) for r in got.collect()) == [(1, 0), (2, 4)]
+
+
+def test_cross_join_refuses_unbounded_side(spark):
+    import pytest
+    from tidepool.operators.relational import cross_join_bounded
+    big = spark.range(5)
+    small = spark.createDataFrame([(1,), (2,)], "x int")
+    assert cross_join_bounded(big, small).count() == 10
+    with pytest.raises(ValueError):
+        cross_join_bounded(big, spark.range(50), max_rows=10)
+
+
+def test_graph_csv_keeps_first_edge_without_header(spark, tmp_path):
+    v_path, e_path = tmp_path / "v.csv", tmp_path / "e.csv"
+    v_path.write_text("id,name\n1,a\n2,b\n")
+    e_path.write_text("1,2,0.5\n2,1,1.5\n")
+    v, e = g.read_graph_csv(spark, str(v_path), str(e_path))
+    assert v.count() == 2 and e.count() == 2

@@ -97,3 +97,37 @@ def test_top_values_stream_matches_batch_on_closed_windows(spark, sf_small):
 def test_login_alerts_once_each(spark, sf_small):
     got = streams.login_alert_stream(spark, sf_small)
     assert got.count() == got.select("fail_id").distinct().count()
+
+
+def test_intersect_streams_reports_each_id_once(spark, sf_small):
+    from tidepool.operators.relational import intersect_streams
+    from tidepool.plans import user_ids
+    base = tempfile.mkdtemp(prefix="both-")
+
+    def stream(name):
+        schema = read_table(spark, sf_small, name).schema
+        return spark.readStream.schema(schema).parquet(os.path.join(sf_small, f"{name}.parque[t]"))
+
+    both = intersect_streams(stream("login_attempts"), stream("user_activity"), "user_id",
+                             "event_ts", "1 day")
+    run_available(both.writeStream.format("parquet").option("path", f"{base}/out")
+                  .option("checkpointLocation", f"{base}/ckpt"))
+    got = spark.read.parquet(f"{base}/out")
+    exp = user_ids.user_ids_in_both_streams(spark, sf_small)
+    assert got.count() == got.select("user_id").distinct().count()
+    assert {r.user_id for r in got.collect()} == {r.user_id for r in exp.collect()}
+
+
+def test_lookup_stream_uses_dimension_at_batch_time(spark, sf_small):
+    from tidepool.operators.relational import lookup_stream
+    from tidepool.plans import catalog
+    base = tempfile.mkdtemp(prefix="lookup-")
+    schema = read_table(spark, sf_small, "catalog_products").schema
+    products = spark.readStream.schema(schema).parquet(
+        os.path.join(sf_small, "catalog_products.parque[t]")).select("product_id", "category_id")
+    lookup_stream(products, lambda: catalog.current_categories(spark, sf_small), "category_id",
+                  "category_name", "Unknown Category", f"{base}/out", f"{base}/ckpt")
+    got = spark.read.parquet(f"{base}/out").drop("batch")
+    exp = catalog.product_category_lookup(spark, sf_small).select(
+        "product_id", "category_id", "category_name")
+    assert sorted(got.select(*exp.columns).collect()) == sorted(exp.collect())

@@ -54,3 +54,22 @@ def valid_readings(lines, with_ingest: bool = True):
 def login_status(status: str | Column) -> Column:
     """Normalised login status: trimmed and lower-cased; 'fail', 'success' or anything else."""
     return F.lower(F.trim(col_of(status)))
+
+
+def parse_with_fallback(line: str | Column, fields: list[tuple[str, str]],
+                        default: list[object], sep: str = ",") -> Column:
+    """Parse a delimited line into a struct of typed, trimmed fields, or a whole default row.
+
+    ``fields`` lists (name, type). When the field count differs or any field fails its cast, every
+    field takes its value from ``default`` and ``is_malformed`` is true, so bad lines flow on
+    instead of failing the job.
+    """
+    parts = F.split(col_of(line), sep, -1)
+    typed = [F.trim(F.get(parts, i)).try_cast(t) for i, (_, t) in enumerate(fields)]
+    ok = F.size(parts) == len(fields)
+    for v in typed:
+        ok = ok & v.isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
+    cols = [F.when(ok, v).otherwise(F.lit(d).cast(t)).alias(n)
+            for v, (n, t), d in zip(typed, fields, default)]
+    return F.struct(*cols, (~ok).alias("is_malformed"))

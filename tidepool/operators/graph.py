@@ -230,3 +230,15 @@ def triangles(edges: DataFrame) -> DataFrame:
     tri = paths.join(close, ["x", "z"], "left_semi")
     s = F.sort_array(F.array("x", "y", "z"))
     return tri.select(s[0].alias("a"), s[1].alias("b"), s[2].alias("c"))
+
+
+def read_graph_csv(spark, vertices_path: str, edges_path: str, vertices_header: bool = True,
+                   edges_header: bool = False, sep: str = ","):
+    """A graph from delimited files: ``vertex_id,name`` and ``src,dst,weight``.
+
+    The header flag is set per file, so a headerless edge file keeps its first edge.
+    """
+    from tidepool.sources.files import read_delimited
+    v = read_delimited(spark, vertices_path, "vertex_id bigint, name string", sep, vertices_header)
+    e = read_delimited(spark, edges_path, "src bigint, dst bigint, weight double", sep, edges_header)
+    return v, e

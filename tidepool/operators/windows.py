@@ -81,3 +81,14 @@ def count_trigger(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     r = running(df, keys, order, bucket, [Running(n_col, "count", F.lit(1)),
                                           Running(sum_col, "sum", value)])
     return r.where(F.col(n_col) % every == 0)
+
+
+def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_seconds: int, fn,
+                 schema: str) -> DataFrame:
+    """Run a user function over all rows of each key's tumbling window (one pandas frame each).
+
+    For logic no built-in aggregate expresses. The frame of a (key, window) group must fit in one
+    task; rows of a hot key are still spread, since every window is a separate group.
+    """
+    w = with_window(df, ts, size_seconds)
+    return w.groupBy(*keys, "window_start").applyInPandas(fn, schema)
