@@ -221,3 +221,13 @@ def test_graph_csv_keeps_first_edge_without_header(spark, tmp_path):
     e_path.write_text("1,2,0.5\n2,1,1.5\n")
     v, e = g.read_graph_csv(spark, str(v_path), str(e_path))
     assert v.count() == 2 and e.count() == 2
+
+
+def test_strict_parse_writes_nothing_on_a_bad_line(spark, sf_small, tmp_path):
+    import pytest
+    from tidepool.plans.sensors import write_parsed_strict
+    out = tmp_path / "parsed"
+    with pytest.raises(Exception, match="line_no"):
+        write_parsed_strict(spark, sf_small, str(out))
+    assert not (out / "_SUCCESS").exists()
+    assert not list(out.glob("part-*")) if out.exists() else True

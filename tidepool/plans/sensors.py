@@ -70,6 +70,23 @@ def sensor_parse_strict(spark: SparkSession, folder: str) -> DataFrame:
         F.col("p.vc").alias("vc"))
 
 
+def write_parsed_strict(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write the strict parse to ``out_dir``; a bad line fails the job and nothing is committed."""
+    sensor_parse_strict(spark, folder).write.mode("errorifexists").parquet(out_dir)
+
+
+def sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines the readings table sets aside: line_no and the raw text."""
+    p = _lines(spark, folder).select("line_no", "line", sensor_fields("line").alias("p"))
+    return p.where(~F.col("p.valid")).select("line_no", F.col("line").alias("text"))
+
+
+def sensor_vc_total(spark: SparkSession, folder: str) -> DataFrame:
+    """One endless window per sensor: readings and the sum of vc over the whole input."""
+    return (readings(spark, folder).groupBy("sensor_id")
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("long")).alias("vc_sum")))
+
+
 def sensor_time_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch seconds of each valid reading as a timestamp, text, hour and arrival lag."""
     r = readings(spark, folder)
@@ -356,3 +373,9 @@ SENSOR_TOP_VC_REPORT_SQL = f"""{_TOP_VC_CTE}
 SELECT window_start, window_end,
        string_agg(printf('Top%d vc=%d count=%d', rank, vc, cnt), '; ' ORDER BY rank) AS report
 FROM ranked WHERE rank <= 2 GROUP BY window_start, window_end"""
+
+SENSOR_QUARANTINE_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT line_no, line AS text FROM sensor_lines WHERE line_no NOT IN (SELECT line_no FROM readings)"""
+
+SENSOR_VC_TOTAL_SQL = f"""WITH {READINGS_CTE_SQL}
+SELECT sensor_id, count(*) AS readings, sum(vc) AS vc_sum FROM readings GROUP BY sensor_id"""
