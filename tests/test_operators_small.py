@@ -231,3 +231,17 @@ def test_strict_parse_writes_nothing_on_a_bad_line(spark, sf_small, tmp_path):
         write_parsed_strict(spark, sf_small, str(out))
     assert not (out / "_SUCCESS").exists()
     assert not list(out.glob("part-*")) if out.exists() else True
+
+
+def test_sensor_line_validity_rules(spark):
+    from tidepool.functions.parsing import sensor_fields
+    # made-up raw lines covering padding, signs, decimals, overflow and field counts
+    cases = {
+        "ws_1,1709302211,22": True, " ws_1 , 1709302211 ,21 ": True, "ws_1,+5,-3": True,
+        "ws_1,1-2,3": False, "ws_1,5,21.5": False, "ws_1,5,n/a": False, "ws_1,5,\t3": False,
+        "ws_1,5,99999999999": False, "ws_1,5": False, "ws_1,5,3,3": False, ",5,3": False,
+        " ,5,3": False, "": False, "id,ts,vc": False, "ws_1,5,3,": False, "ws_1,,3": False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r.line: r.ok for r in df.select("line", sensor_fields("line")["valid"].alias("ok")).collect()}
+    assert got == cases

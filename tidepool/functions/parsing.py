@@ -11,6 +11,16 @@ from tidepool.functions.timefns import col_of, seconds_to_ntz
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+def _only_sign_and_digits(text: Column) -> Column:
+    """True when ``text`` holds only digits and signs.
+
+    Together with a successful integer cast (which rejects misplaced signs) this is exactly the
+    base-10 integer form ``[+-]?[0-9]+``, checked with a character translation instead of a
+    regular expression, which is much cheaper per row.
+    """
+    return F.translate(text, "0123456789+-", "") == ""
+
+
 def sensor_fields(line: str | Column, trim: bool = True) -> Column:
     """Parse a ``sensor_id,ts,vc`` line into a struct.
 
@@ -22,8 +32,8 @@ def sensor_fields(line: str | Column, trim: bool = True) -> Column:
     parts = F.split(col_of(line), ",", -1)
     pick = (lambda i: F.trim(F.get(parts, i))) if trim else (lambda i: F.get(parts, i))
     sid, ts_text, vc_text = pick(0), pick(1), pick(2)
-    ts = F.when(ts_text.rlike(INTEGER_TEXT), ts_text.try_cast("bigint"))
-    vc = F.when(vc_text.rlike(INTEGER_TEXT), vc_text.try_cast("int"))
+    ts = F.when(_only_sign_and_digits(ts_text), ts_text.try_cast("bigint"))
+    vc = F.when(_only_sign_and_digits(vc_text), vc_text.try_cast("int"))
     valid = ((F.size(parts) == 3) & (F.coalesce(sid, F.lit("")) != "")
              & ts.isNotNull() & vc.isNotNull())
     return F.struct(
