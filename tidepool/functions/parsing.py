@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.timefns import col_of, seconds_to_ntz
 
-# An optionally signed run of ASCII digits: what counts as a base-10 integer field.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def _only_sign_and_digits(text: Column) -> Column:

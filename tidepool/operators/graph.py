@@ -103,7 +103,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     jumping makes long chains converge in a logarithmic number of rounds. ``edges`` should hold
     only edges between vertices (see :func:`counted_edges`).
     """
-    nbr = cut_lineage(_neighbour_pairs(edges))
+    # partitioned once by the join key of every round's label lookup
+    nbr = cut_lineage(_neighbour_pairs(edges).repartition("v"))
     labels = vertices.select(F.col("vertex_id").alias("u")).distinct()
     first = nbr.groupBy("u").agg(F.min("v").alias("_m"))
     labels = cut_lineage(labels.join(first, "u", "left")
