@@ -44,8 +44,8 @@ def login_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint_d
         return logins.alert_text(logins.recovery_matches(logins.normalised(history)))
 
     src = stream.select("attempt_id", "user_id", "status", "event_ts", "ingest_ts")
-    return rematch_stream(spark, src, ["user_id"], detect, ["fail_id"], root, checkpoint_dir,
-                          text_col="alert")
+    return rematch_stream(spark, src, ["user_id"], "event_ts", logins.RECOVERY_SECONDS, detect,
+                          ["fail_id"], root, checkpoint_dir, text_col="alert")
 
 
 def payment_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint_dir: str):
@@ -54,8 +54,9 @@ def payment_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint
         p = payments.dedupe_payments(history).where(F.col("amount").isNotNull())
         return payments.alert_lines(payments.high_value_pair_matches(p))
 
-    return rematch_stream(spark, stream.select(*payments.COLUMNS), ["account_id"], detect,
-                          ["first_id"], root, checkpoint_dir, text_col="line")
+    return rematch_stream(spark, stream.select(*payments.COLUMNS), ["account_id"], "event_ts",
+                          payments.PAIR_WITHIN_SECONDS, detect, ["first_id"], root,
+                          checkpoint_dir, text_col="line")
 
 
 def drop_null_and_write(df: DataFrame, required: list[str], out_dir: str) -> None:

@@ -2,14 +2,16 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. stores its rows under ``history/batch=<id>``;
-2. re-runs the batch detector over the stored history of the keys the batch touched;
+1. stores its rows under ``history/batch=<id>/day=<event day>``;
+2. re-runs the batch detector over the stored rows of the keys the batch touched, limited to the
+   event-time span the batch can influence: its own events per key, widened by ``horizon_seconds``
+   (the longest span a match may cover) on both sides. The day partitions keep that read small;
 3. emits only matches whose identifier no earlier batch emitted, under ``alerts/batch=<id>``.
 
 Every write replaces its own ``batch=<id>`` folder and the emitted set is read from earlier
 batches only, so a batch replayed after a restart rewrites exactly what it wrote before: no alert
-is lost or repeated. Because detection sees all stored rows of a key, a late row counts like any
-other. An alert, once written, is never withdrawn.
+is lost or repeated. Because detection sees every stored row near the new ones, a late row counts
+like any other. An alert, once written, is never withdrawn.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.timefns import plus_seconds
 from tidepool.sinks.keyed import _fs_and_path
 from tidepool.streaming.runner import run_available
 
@@ -28,21 +31,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def rematch_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str],
-                   detect: Callable[[DataFrame], DataFrame], match_id: Sequence[str],
-                   root: str, checkpoint_dir: str, text_col: str | None = None):
+def rematch_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str], ts: str,
+                   horizon_seconds: float, detect: Callable[[DataFrame], DataFrame],
+                   match_id: Sequence[str], root: str, checkpoint_dir: str,
+                   text_col: str | None = None):
     """Run ``detect`` incrementally over ``stream``; alerts land in ``{root}/alerts``.
 
-    With ``text_col`` the alert text is also appended as plain lines under ``{root}/text``.
+    ``detect`` must only pair rows of one key that lie within ``horizon_seconds`` of each other
+    (true for patterns with a ``within`` limit). With ``text_col`` the alert text is also
+    appended as plain lines under ``{root}/text``.
     """
     history_dir, alerts_dir, text_dir = f"{root}/history", f"{root}/alerts", f"{root}/text"
+    keys = list(keys)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history_dir}/batch={batch_id}")
-        history = (spark.read.parquet(history_dir).where(F.col("batch") <= batch_id)
-                   .drop("batch"))
-        touched = batch.select(*keys).distinct()
-        matches = detect(history.join(touched, list(keys), "left_semi"))
+        batch = batch.persist()
+        (batch.withColumn("day", F.to_date(ts)).write.mode("overwrite").partitionBy("day")
+         .parquet(f"{history_dir}/batch={batch_id}"))
+        spans = batch.groupBy(*keys).agg(
+            plus_seconds(F.min(ts), -horizon_seconds).alias("_lo"),
+            plus_seconds(F.max(ts), horizon_seconds).alias("_hi"))
+        days = spans.agg(F.to_date(F.min("_lo")).alias("d0"), F.to_date(F.max("_hi")).alias("d1")).first()
+        history = (spark.read.parquet(history_dir)
+                   .where((F.col("batch") <= batch_id) & F.col("day").between(days.d0, days.d1))
+                   .drop("batch", "day"))
+        near = (history.join(spans, keys)
+                .where(F.col(ts).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi"))
+        matches = detect(near)
         if _exists(spark, alerts_dir):
             emitted = (spark.read.parquet(alerts_dir).where(F.col("batch") < batch_id)
                        .select(*match_id))
@@ -52,6 +67,7 @@ def rematch_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str],
         if text_col:
             new.select(text_col).write.mode("overwrite").text(f"{text_dir}/batch={batch_id}")
         new.unpersist()
+        batch.unpersist()
 
     return run_available(stream.writeStream.foreachBatch(per_batch)
                          .option("checkpointLocation", checkpoint_dir))
