@@ -63,7 +63,7 @@ def spend_per_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def largest_payment_per_account(spark: SparkSession, folder: str) -> DataFrame:
     """The payment holding each account's largest and smallest amount (ties: smallest id)."""
-    p = payments(spark, folder).where(F.col("amount").isNotNull())
+    p = _with_amount(spark, folder)
     row = F.struct("payment_id", "amount", "event_ts")
     # max/min over a struct whose leading fields encode the order; both are partial aggregates.
     hi = F.max(F.struct(F.col("amount"), (-F.col("payment_id")).alias("neg_id"), row.alias("r")))
@@ -76,7 +76,10 @@ def largest_payment_per_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return payments(spark, folder).where(F.col("amount").isNotNull())
+    """Deduplicated payments with an amount. Copies are identical, so the null test can run
+    before deduplication, where it reaches the Parquet scan."""
+    return dedupe_payments(read_table(spark, folder, "payments")
+                           .where(F.col("amount").isNotNull()))
 
 
 def _event_bucket() -> Column:
