@@ -14,7 +14,7 @@ from tidepool.functions.parsing import sensor_fields, valid_readings
 from tidepool.functions.text import split_drop_trailing
 from tidepool.functions.timefns import plus_seconds, seconds_to_ntz, time_bucket
 from tidepool.operators.ordered import Running, running
-from tidepool.operators.rows import index_within_partition
+from tidepool.operators.rows import index_within_partition, spread_if_narrow
 from tidepool.operators.windows import (count_trigger, gap_sessions, ranked_report, top_n,
                                         with_window)
 from tidepool.sources.tables import read_table
@@ -33,7 +33,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings: ``line_no, sensor_id, event_ts, vc, ingest_ts``."""
-    return valid_readings(_lines(spark, folder))
+    return valid_readings(spread_if_narrow(_lines(spark, folder)))
 
 
 # ---- parsing ------------------------------------------------------------------------------
