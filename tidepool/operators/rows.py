@@ -42,14 +42,3 @@ def any_n(df: DataFrame, n: int = 20) -> DataFrame:
 def drop_null_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any required (NOT NULL) column instead of failing the write."""
     return df.dropna(how="any", subset=list(required))
-
-
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    A table stored as one small file (one row group) is read by a single task, and CPU-heavy
-    per-row work such as parsing would then run on one core. Inputs already split into enough
-    partitions (any large table) are returned unchanged, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
