@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

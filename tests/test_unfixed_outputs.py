@@ -1,4 +1,4 @@
-"""Jobs whose output has no reference SQL, checked against brute force on small made-up rows."""
+"""Jobs whose output has no result SQL, checked against brute force on small made-up rows."""
 
 import random
 

@@ -97,7 +97,7 @@ def inactivity_timeout(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("event_id", "user_id", "event_type", "event_ts", "timeout_ts")
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _NEXT = """n AS (
   SELECT *, lead(event_id) OVER w AS id2, lead(event_ts) OVER w AS ts2, lead(event_type) OVER w AS t2,

@@ -95,7 +95,7 @@ def category_day_grid(spark: SparkSession, folder: str) -> DataFrame:
             .select("category_id", F.explode("_days").alias("day"), "category_name"))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _CURRENT = """cur AS (
   SELECT category_id, arg_min(name, (-epoch_us(updated_ts), name)) AS category_name

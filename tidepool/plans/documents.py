@@ -86,7 +86,7 @@ def document_tags(spark: SparkSession, folder: str, tag: str = "ka") -> DataFram
         F.array_contains(tags, F.lit(tag)).alias("has_tag"))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 DOCUMENT_POLL_DEDUPE_SQL = """
 SELECT doc_id, min(poll_ts) AS first_poll_ts, arg_min(body, poll_ts) AS body

@@ -116,7 +116,7 @@ def running_adjacency(spark: SparkSession, folder: str) -> DataFrame:
                     F.collect_list("dst").over(w).alias("neighbours"))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _COUNTED = """ce AS (
   SELECT * FROM graph_edges

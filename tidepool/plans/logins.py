@@ -102,7 +102,7 @@ def alert_text(matches: DataFrame) -> DataFrame:
     return matches.select("fail_id", "user_id", text.alias("alert"))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _ATTEMPTS = """a AS (
   SELECT attempt_id, user_id, event_ts,

@@ -191,7 +191,7 @@ def payments_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_delimited(spark, out, EXPORT_SCHEMA, sep="|")
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _DISTINCT_PAYMENTS = "p AS (SELECT DISTINCT * FROM payments)"
 

@@ -237,7 +237,7 @@ def sensor_top_vc_report(spark: SparkSession, folder: str) -> DataFrame:
         "window_start", "window_end", "report")
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 # Valid readings of sensor_lines, as a CTE named ``readings``.
 READINGS_CTE_SQL = """

@@ -45,7 +45,7 @@ def login_attempts_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 SENSOR_READINGS_INGEST_SQL = """
 SELECT line_no, trim(p[1]) AS sensor_id, make_timestamp(TRY_CAST(trim(p[2]) AS BIGINT) * 1000000) AS event_ts,

@@ -131,7 +131,7 @@ def topic_records(df: DataFrame) -> DataFrame:
     return as_topic_records(df, F.col("value"), F.col("id"))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _DISTINCT = "m AS (SELECT DISTINCT * FROM topic_messages)"
 

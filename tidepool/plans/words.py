@@ -104,7 +104,7 @@ def text_match(spark: SparkSession, folder: str, needle: str = "ka") -> DataFram
             .select("line_id", exact.alias("exact"), folded.alias("folded")))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests to check the jobs above --------------
+# ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _TOKENS = """t AS (
   SELECT line_id, ingest_ts, CAST(pos - 1 AS INTEGER) AS position, tok AS token
