@@ -50,3 +50,13 @@ def test_following_matches_lead(spark):
     rec = F.struct("id", "v")
     exp = df.select("id", *[F.lead(rec, j).over(w).alias(f"next{j}") for j in (1, 2, 3)])
     assert sorted(got.select("id", "next1", "next2", "next3").collect()) == sorted(exp.collect())
+
+
+def test_bucket_width_does_not_change_results(spark, sf_small):
+    from tidepool.plans import payments, sensors
+    a = sorted(payments.running_spend(spark, sf_small, bucket_seconds=7).collect())
+    b = sorted(payments.running_spend(spark, sf_small, bucket_seconds=86400 * 30).collect())
+    assert a == b
+    c = sorted(sensors.sensor_session_sum(spark, sf_small, bucket_seconds=5).collect())
+    d = sorted(sensors.sensor_session_sum(spark, sf_small, bucket_seconds=86400 * 30).collect())
+    assert c == d

@@ -82,44 +82,51 @@ def _with_amount(spark: SparkSession, folder: str) -> DataFrame:
                            .where(F.col("amount").isNotNull()))
 
 
-def _event_bucket() -> Column:
-    return time_bucket("event_ts", EVENT_BUCKET_SECONDS)
+def _event_bucket(bucket_seconds: int = EVENT_BUCKET_SECONDS) -> Column:
+    return time_bucket("event_ts", bucket_seconds)
 
 
-def running_spend(spark: SparkSession, folder: str) -> DataFrame:
+def running_spend(spark: SparkSession, folder: str,
+                  bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
     """Cumulative spend per account at each payment in event order (refunds reduce it)."""
-    out = running(_with_amount(spark, folder), ["account_id"], EVENT_ORDER, _event_bucket(),
+    out = running(_with_amount(spark, folder), ["account_id"], EVENT_ORDER,
+                  _event_bucket(bucket_seconds),
                   [Running("total", "sum", exact_money("amount"))])
     return out.select("payment_id", "account_id", "event_ts", "amount",
                       F.col("total").cast("double").alias("total"))
 
 
-def running_avg_spend(spark: SparkSession, folder: str) -> DataFrame:
+def running_avg_spend(spark: SparkSession, folder: str,
+                      bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
     """Running count and mean amount per account at each payment in event order."""
-    out = running(_with_amount(spark, folder), ["account_id"], EVENT_ORDER, _event_bucket(),
+    out = running(_with_amount(spark, folder), ["account_id"], EVENT_ORDER,
+                  _event_bucket(bucket_seconds),
                   [Running("n", "count", F.lit(1)), Running("_s", "sum", exact_money("amount"))])
     return out.select("payment_id", "account_id", "n",
                       (F.col("_s").cast("double") / F.col("n")).alias("avg_amount"))
 
 
-def running_min_payment(spark: SparkSession, folder: str) -> DataFrame:
+def running_min_payment(spark: SparkSession, folder: str,
+                        bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
     """At each payment, the account's cheapest payment so far; the earliest wins ties."""
     cheapest = F.struct("amount", "event_ts", "payment_id")
-    out = running(_with_amount(spark, folder), ["account_id"], EVENT_ORDER, _event_bucket(),
+    out = running(_with_amount(spark, folder), ["account_id"], EVENT_ORDER,
+                  _event_bucket(bucket_seconds),
                   [Running("_m", "min", cheapest)])
     return out.select("payment_id", "account_id", F.col("_m.payment_id").alias("min_payment_id"),
                       F.col("_m.amount").alias("min_amount"))
 
 
 def high_value_pair_matches(p: DataFrame, threshold: float = HIGH_VALUE,
-                            within_seconds: float = PAIR_WITHIN_SECONDS) -> DataFrame:
+                            within_seconds: float = PAIR_WITHIN_SECONDS,
+                            bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
     """Directly consecutive payments of one account, both above ``threshold``, within the limit.
 
     ``p`` holds deduplicated payments with an amount. The next payment of each account comes from
     the skew-proof look-ahead, so a hot account does not land in one task.
     """
     rec = F.struct("payment_id", "event_ts", "amount")
-    nxt = following(p, ["account_id"], EVENT_ORDER, _event_bucket(), rec, k=1)
+    nxt = following(p, ["account_id"], EVENT_ORDER, _event_bucket(bucket_seconds), rec, k=1)
     b = F.col("next1")
     return nxt.where(
         (F.col("amount") > threshold) & b.isNotNull() & (b["amount"] > threshold)

@@ -119,21 +119,23 @@ def index_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ---- running results in arrival order -----------------------------------------------------
 
 
-def sensor_running_avg(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_running_avg(spark: SparkSession, folder: str,
+                       bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
     """Per sensor, in arrival order: readings so far and their mean vc."""
     r = readings(spark, folder)
-    out = running(r, ["sensor_id"], ARRIVAL, time_bucket("ingest_ts", ARRIVAL_BUCKET_SECONDS),
+    out = running(r, ["sensor_id"], ARRIVAL, time_bucket("ingest_ts", bucket_seconds),
                   [Running("readings", "count", F.lit(1)),
                    Running("_vc_sum", "sum", F.col("vc").cast("long"))])
     return out.select("line_no", "sensor_id", "readings",
                       (F.col("_vc_sum") / F.col("readings")).alias("avg_vc"))
 
 
-def sensor_count_trigger(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_count_trigger(spark: SparkSession, folder: str, every: int = 10,
+                         bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
     """Each sensor's cumulative vc sum at its 10th, 20th, ... reading in arrival order."""
     r = readings(spark, folder)
-    out = count_trigger(r, ["sensor_id"], ARRIVAL, time_bucket("ingest_ts", ARRIVAL_BUCKET_SECONDS),
-                        10, F.col("vc").cast("long"), n_col="n", sum_col="vc_sum")
+    out = count_trigger(r, ["sensor_id"], ARRIVAL, time_bucket("ingest_ts", bucket_seconds),
+                        every, F.col("vc").cast("long"), n_col="n", sum_col="vc_sum")
     return out.select("sensor_id", "n", "vc_sum")
 
 
@@ -179,22 +181,24 @@ def sensor_window_sorted_values(spark: SparkSession, folder: str) -> DataFrame:
                  (F.max("vc") - F.min("vc")).cast("int").alias("spread")))
 
 
-def sensor_session_sum(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_session_sum(spark: SparkSession, folder: str, gap_seconds: float = 3,
+                       bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
     """Event-time sessions per sensor split at gaps of 3 s or more: readings and vc sum."""
     r = readings(spark, folder)
-    return gap_sessions(r, ["sensor_id"], "event_ts", ["line_no"], 3,
+    return gap_sessions(r, ["sensor_id"], "event_ts", ["line_no"], gap_seconds,
                         [F.count(F.lit(1)).alias("readings"),
                          F.sum(F.col("vc").cast("long")).alias("vc_sum")],
-                        bucket_seconds=EVENT_BUCKET_SECONDS).select(
+                        bucket_seconds=bucket_seconds).select(
         "sensor_id", "session_start", "session_end", "readings", "vc_sum")
 
 
-def sensor_ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_ingest_sessions(spark: SparkSession, folder: str, gap_seconds: float = 10,
+                           bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
     """Processing-time sessions per sensor (arrival stamps, 10 s gap): readings per session."""
     r = readings(spark, folder)
-    return gap_sessions(r, ["sensor_id"], "ingest_ts", ["line_no"], 10,
+    return gap_sessions(r, ["sensor_id"], "ingest_ts", ["line_no"], gap_seconds,
                         [F.count(F.lit(1)).alias("cnt")],
-                        bucket_seconds=EVENT_BUCKET_SECONDS).select(
+                        bucket_seconds=bucket_seconds).select(
         "sensor_id", "session_start", "session_end", "cnt")
 
 
@@ -202,7 +206,8 @@ def sensor_ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def on_time_window_counts(r: DataFrame, size_seconds: int = 10, slide_seconds: int = 5,
-                          delay_seconds: float = 3) -> DataFrame:
+                          delay_seconds: float = 3,
+                          bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
     """Count readings per (window, vc), dropping readings late for a window.
 
     The watermark seen by a reading is the largest event time among readings that arrived before
@@ -210,7 +215,7 @@ def on_time_window_counts(r: DataFrame, size_seconds: int = 10, slide_seconds: i
     running maximum over the global arrival order is bucketed by arrival time, so no single task
     sees all rows.
     """
-    marked = running(r, [], ARRIVAL, time_bucket("ingest_ts", ARRIVAL_BUCKET_SECONDS),
+    marked = running(r, [], ARRIVAL, time_bucket("ingest_ts", bucket_seconds),
                      [Running("_max_seen", "max", F.col("event_ts"))], inclusive=False)
     w = with_window(marked, "event_ts", size_seconds, slide_seconds)
     open_for_row = (F.col("_max_seen").isNull()

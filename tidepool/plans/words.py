@@ -54,14 +54,15 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def running_word_count(spark: SparkSession, folder: str,
+                       bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
     """Per occurrence in (ingest_ts, line_id, position) order: how often its word was seen so far.
 
     Frequent words are hot keys; the running count is split by arrival-time buckets.
     """
     t = token_rows(lines(spark, folder)).withColumnRenamed("token", "word")
     out = running(t, ["word"], ["ingest_ts", "line_id", "position"],
-                  time_bucket("ingest_ts", ARRIVAL_BUCKET_SECONDS), [Running("cnt", "count", F.lit(1))])
+                  time_bucket("ingest_ts", bucket_seconds), [Running("cnt", "count", F.lit(1))])
     return out.select("line_id", F.col("position").cast("int").alias("position"), "word", "cnt")
 
 
