@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.timefns import plus_seconds, time_bucket
 from tidepool.operators.ordered import Running, following, running
-from tidepool.session import cut_lineage
 
 
 def with_window(df: DataFrame, ts: str, size_seconds: int, slide_seconds: int | None = None,
@@ -65,9 +64,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence
     bucket = time_bucket(ts, bucket_seconds)
     nxt = following(df, keys, order, bucket, F.struct(F.col(ts).alias("t")), k=1, prefix="_tp_n")
     is_end = F.col("_tp_n1").isNull() | (F.col("_tp_n1.t") >= plus_seconds(ts, gap_seconds))
-    # Materialised once: the running count below reads these rows twice (its windows and its
-    # bucket totals), and recomputing the look-ahead for each read would repeat its shuffle.
-    marked = cut_lineage(nxt.withColumn("_tp_end", F.when(is_end, F.lit(1))).drop("_tp_n1"))
+    marked = nxt.withColumn("_tp_end", F.when(is_end, F.lit(1))).drop("_tp_n1")
     sid = running(marked, keys, order, bucket, [Running("_tp_sid", "count", F.col("_tp_end"))],
                   inclusive=False)
     out = (sid.groupBy(*keys, "_tp_sid")
