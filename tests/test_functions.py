@@ -77,3 +77,16 @@ def test_sql_views_and_declared_tables(spark, tmp_path):
     insert_into(spark, "declared_t", "SELECT id, v FROM a_view")
     assert spark.table("declared_t").count() == 3
     spark.sql("DROP TABLE declared_t")
+
+
+def test_user_code_entry_points(spark):
+    import pandas as pd
+    from tidepool.functions.udfs import group_aggregate, partition_apply, vectorized
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "k string, v double")
+    double = vectorized(lambda s: s * 2, "double")
+    assert sorted(r[0] for r in df.select(double("v")).collect()) == [2.0, 6.0, 10.0]
+    spread = group_aggregate(lambda s: float(s.max() - s.min()), "double")
+    assert sorted(tuple(r) for r in df.groupBy("k").agg(spread("v")).collect()) == [("a", 2.0), ("b", 0.0)]
+    calls = partition_apply(df, lambda b, h: b.assign(v=b.v + h), "k string, v double",
+                            setup=lambda: 10.0)
+    assert sorted(r.v for r in calls.collect()) == [11.0, 13.0, 15.0]

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 def vectorized(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., Column]:
     """A scalar function over pandas Series, applied a whole Arrow batch at a time."""
-    return F.pandas_udf(fn, return_type)
+    def scalar(*cols: pd.Series) -> pd.Series:
+        return fn(*cols)
+
+    return F.pandas_udf(scalar, return_type)
 
 
 def group_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
@@ -31,19 +34,23 @@ def group_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame],
 
 def group_aggregate(fn: Callable[[pd.Series], object], return_type: str) -> Callable[..., Column]:
     """A user aggregate: a pandas Series of a group's values to one value (use in ``agg``)."""
-    return F.pandas_udf(fn, return_type)
+    def aggregate(values: pd.Series) -> object:
+        return fn(values)
+
+    return F.pandas_udf(aggregate, return_type)
 
 
 def partition_apply(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                     setup: Callable[[], object] | None = None,
                     teardown: Callable[[object], None] | None = None) -> DataFrame:
     """Run ``fn`` over each partition in Arrow batches, with optional per-partition setup and
-    teardown (for example opening and closing a client)."""
+    teardown (for example opening and closing a client). With ``setup``, ``fn`` also receives
+    the handle it returned."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         handle = setup() if setup else None
         try:
             for b in batches:
-                yield fn(b) if handle is None else fn(b, handle)
+                yield fn(b, handle) if setup else fn(b)
         finally:
             if teardown:
                 teardown(handle)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidepool.functions import jsonfns as J
 from tidepool.session import new_scratch_dir
 from tidepool.sinks.files import write_json_lines
-from tidepool.sinks.topics import as_topic_records
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import MESSAGE_COLUMNS, distinct_messages
 from tidepool.streaming.runner import run_available
@@ -126,11 +125,6 @@ def exactly_once_topic_copy(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out").select(*MESSAGE_COLUMNS)
 
 
-def topic_records(df: DataFrame) -> DataFrame:
-    """Relay rows as plain (key, value) topic records."""
-    return as_topic_records(df, F.col("value"), F.col("id"))
-
-
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _DISTINCT = "m AS (SELECT DISTINCT * FROM topic_messages)"
