@@ -90,3 +90,19 @@ def test_user_code_entry_points(spark):
     calls = partition_apply(df, lambda b, h: b.assign(v=b.v + h), "k string, v double",
                             setup=lambda: 10.0)
     assert sorted(r.v for r in calls.collect()) == [11.0, 13.0, 15.0]
+
+
+def test_time_helpers_ignore_the_session_zone(spark):
+    from tidepool.functions.timefns import epoch_micros, format_ntz, seconds_between
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; stored wall-clock values must survive
+        df = spark.createDataFrame([("2024-03-10 02:30:00.123456",), (None,)], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t"))
+        got = df.select(epoch_micros("t"), format_ntz("t", millis=True),
+                        seconds_between(F.lit("2024-03-10 01:30:00").cast("timestamp_ntz"), "t")).collect()
+        assert tuple(got[0]) == (1710037800123456, "2024-03-10 02:30:00.123", got[0][2])
+        assert float(got[0][2]) == 3600.123456
+        assert tuple(got[1]) == (None, None, None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -24,9 +24,20 @@ def millis_to_ntz(millis: str | Column) -> Column:
     return F.timestamp_add("MILLISECOND", col_of(millis), epoch_ntz())
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in seconds (decimal, microsecond precision) for ``timestamp_ntz`` values.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval without consulting the
+    session time zone (``timestamp_diff`` would convert both to the session zone first, which
+    shifts wall-clock times that fall into a daylight-saving gap).
+    """
+    interval = col_of(end) - col_of(start)
+    return interval.cast("interval second").cast("decimal(24,6)")
+
+
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a ``timestamp_ntz`` (read as UTC)."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), col_of(ts))
+    """Microseconds since the epoch of a ``timestamp_ntz`` (read as UTC wall clock)."""
+    return (seconds_between(epoch_ntz(), ts) * F.lit(1_000_000)).cast("long")
 
 
 def plus_seconds(ts: str | Column, seconds: float) -> Column:
@@ -49,3 +60,20 @@ def window_start(ts: str | Column, width_seconds: int, offset_seconds: int = 0)
     start_us = F.floor((epoch_micros(ts) - F.lit(offset_seconds * 1_000_000)) / F.lit(us)) * F.lit(us)
     return F.timestamp_add("MICROSECOND", start_us.cast("long") + F.lit(offset_seconds * 1_000_000),
                            epoch_ntz())
+
+
+def format_ntz(ts: str | Column, sep: str = " ", millis: bool = False) -> Column:
+    """``yyyy-MM-dd HH:mm:ss[.SSS]`` text of a ``timestamp_ntz`` built from its calendar fields.
+
+    Unlike ``date_format``, this never passes through the session time zone, so wall-clock
+    times inside a daylight-saving gap of that zone print as stored.
+    """
+    t = col_of(ts)
+    sec = F.date_part(F.lit("SECOND"), t)
+    whole = F.floor(sec).cast("int")
+    fields = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), whole]
+    pattern = "%04d-%02d-%02d" + sep + "%02d:%02d:%02d"
+    if millis:
+        fields.append(F.floor((sec - whole) * 1000).cast("int"))
+        pattern += ".%03d"
+    return F.when(t.isNotNull(), F.format_string(pattern, *fields))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import login_status
-from tidepool.functions.timefns import plus_seconds
+from tidepool.functions.timefns import format_ntz, plus_seconds
 from tidepool.operators.patterns import first_later, strict_sequence
 from tidepool.sources.tables import read_table
 
@@ -96,9 +96,8 @@ def login_daily_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_text(matches: DataFrame) -> DataFrame:
     """Alert lines for failure-then-success matches."""
-    fmt = "yyyy-MM-dd HH:mm:ss.SSS"
     text = F.format_string("user %s failed at %s and succeeded at %s", F.col("user_id"),
-                           F.date_format("fail_ts", fmt), F.date_format("success_ts", fmt))
+                           format_ntz("fail_ts", millis=True), format_ntz("success_ts", millis=True))
     return matches.select("fail_id", "user_id", text.alias("alert"))
 
 

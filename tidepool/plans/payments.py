@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.timefns import plus_seconds, time_bucket
+from tidepool.functions.timefns import plus_seconds, seconds_between, time_bucket
 from tidepool.operators.ordered import Running, following, running
 from tidepool.operators.rows import any_n
 from tidepool.session import new_scratch_dir
@@ -144,7 +144,7 @@ def high_value_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_lines(matches: DataFrame) -> DataFrame:
     """Format high-value pairs as alert text lines."""
-    gap = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("second_ts")) / F.lit(1e6)
+    gap = seconds_between("first_ts", "second_ts").cast("double")
     line = F.format_string("ALERT account %s: %d then %d within %.3f s",
                            F.col("account_id"), F.col("first_id"), F.col("second_id"), gap)
     return matches.select("first_id", line.alias("line"))
@@ -183,7 +183,7 @@ def export_rows(p: DataFrame) -> DataFrame:
         amount.alias("amount"),
         F.round(amount * 100, 0).cast("long").alias("amount_cents"),
         F.least(amount * 0.02, F.lit(25.0)).alias("fee"),
-        F.date_format("event_ts", "yyyy-MM-dd").alias("event_date"))
+        F.to_date("event_ts").cast("string").alias("event_date"))
 
 
 def export_payments_csv(spark: SparkSession, folder: str, out_dir: str) -> None:

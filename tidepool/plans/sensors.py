@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import sensor_fields, valid_readings
 from tidepool.functions.text import split_drop_trailing
-from tidepool.functions.timefns import plus_seconds, seconds_to_ntz, time_bucket
+from tidepool.functions.timefns import (format_ntz, plus_seconds, seconds_between, seconds_to_ntz,
+                                        time_bucket)
 from tidepool.operators.ordered import Running, running
 from tidepool.operators.rows import index_within_partition
 from tidepool.operators.windows import (count_trigger, gap_sessions, ranked_report, top_n,
@@ -90,12 +91,12 @@ def sensor_vc_total(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_time_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch seconds of each valid reading as a timestamp, text, hour and arrival lag."""
     r = readings(spark, folder)
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts"))
+    lag = seconds_between("event_ts", "ingest_ts")
     return r.select(
         "line_no", "event_ts",
-        F.date_format("event_ts", "yyyy-MM-dd HH:mm:ss").alias("event_text"),
+        format_ntz("event_ts").alias("event_text"),
         F.hour("event_ts").cast("int").alias("event_hour"),
-        F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_seconds"))
+        F.floor(lag).cast("long").alias("lag_seconds"))
 
 
 def sensor_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

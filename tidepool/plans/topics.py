@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonfns as J
+from tidepool.functions.timefns import format_ntz
 from tidepool.session import new_scratch_dir
 from tidepool.sinks.files import write_json_lines
 from tidepool.sources.tables import read_table, stream_table
@@ -48,7 +49,7 @@ def write_click_json(rows: DataFrame, out_dir: str) -> None:
     """JSON lines with keys user_id, action, timestamp (the original text layout)."""
     write_json_lines(rows.select(
         "user_id", "action",
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("timestamp")), out_dir)
+        format_ntz("ts", sep="T", millis=True).alias("timestamp")), out_dir)
 
 
 def click_actions_to_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def profile_json_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Profile JSON as typed columns and back as canonical JSON (id, name, ts; nulls kept)."""
     p = profiles(messages(spark, folder))
     out = F.to_json(F.struct("id", "name",
-                             F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts")),
+                             format_ntz("ts").alias("ts")),
                     {"ignoreNullFields": "false"})
     return p.select("partition", "msg_offset", "id", "name", "ts", out.alias("json_out"))
 
