@@ -67,7 +67,8 @@ def test_global_rank_with_composite_buckets(spark):
     # made-up amounts where one value is very common
     rows = [(i, 5000.0 if rnd.random() < 0.4 else float(rnd.randint(0, 9000))) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, amount double")
-    bucket = F.struct((-F.floor(F.col("amount") / 500)).alias("band"), F.shiftright("id", 4).alias("ids"))
+    # the bucket must be monotone in the order: the exact amount, then an id range
+    bucket = F.struct((-F.col("amount")).alias("neg"), F.shiftright("id", 4).alias("ids"))
     got = running(df, [], [F.col("amount").desc(), F.col("id").asc()], bucket,
                   [Running("rank", "count", F.lit(1))])
     exp = {i: n + 1 for n, (i, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}

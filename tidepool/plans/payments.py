@@ -158,11 +158,11 @@ def payments_sorted(spark: SparkSession, folder: str) -> DataFrame:
     instead of a single-partition window.
     """
     p = payments(spark, folder)
-    # (amount band, payment_id range): monotone in the order, and a value shared by very many
-    # payments (say every payment of exactly 5,000) is still cut into id ranges.
-    band = F.when(F.col("amount").isNull(), F.lit(2**62)).otherwise(
-        -F.floor(F.col("amount") * 10)).cast("long")
-    bucket = F.struct(band.alias("band"), F.shiftright("payment_id", 20).alias("ids"))
+    # (amount, payment_id range), nulls last: monotone in the order, and a value shared by very
+    # many payments (say every payment of exactly 5,000) is still cut into id ranges. The carry
+    # table holds one row per such bucket, about one per distinct amount.
+    bucket = F.struct(F.col("amount").isNull().alias("absent"), (-F.col("amount")).alias("neg"),
+                      F.shiftright("payment_id", 20).alias("ids"))
     order = [F.col("amount").desc_nulls_last(), F.col("payment_id").asc()]
     out = running(p, [], order, bucket, [Running("rank", "count", F.lit(1))])
     return out.select("rank", "payment_id", "account_id", "amount")
