@@ -131,3 +131,23 @@ def test_lookup_stream_uses_dimension_at_batch_time(spark, sf_small):
     exp = catalog.product_category_lookup(spark, sf_small).select(
         "product_id", "category_id", "category_name")
     assert sorted(got.select(*exp.columns).collect()) == sorted(exp.collect())
+
+
+def test_late_rows_still_raise_alerts_once(spark):
+    import datetime as dt
+    from tidepool.streaming.rematch import read_alerts
+    base = tempfile.mkdtemp(prefix="late-")
+    feed = os.path.join(base, "feed")
+    schema = "attempt_id long, user_id string, status string, event_ts timestamp_ntz, ingest_ts timestamp_ntz"
+    t0 = dt.datetime(2024, 3, 1, 10, 0, 0)
+    s = lambda sec: t0 + dt.timedelta(seconds=sec)
+    # made-up attempts: the success arrives first, its failure arrives much later
+    first = [(1, "u1", "success", s(100), s(101)), (2, "u2", "fail", s(0), s(1)),
+             (3, "u2", "success", s(60), s(61))]
+    late = [(4, "u1", "fail", s(30), s(5000)), (5, "u3", "fail", s(10), s(5001))]
+    for i, rows in enumerate([first, late]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(feed, f"p{i}"))
+        stream = spark.readStream.schema(schema).parquet(f"{feed}/*")
+        jobs.login_alerts(spark, stream, base, f"{base}/ckpt")
+    got = sorted((r.fail_id, r.user_id) for r in read_alerts(spark, base).collect())
+    assert got == [(2, "u2"), (4, "u1")]
