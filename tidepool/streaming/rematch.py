@@ -22,15 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefns import plus_seconds
-from tidepool.sinks.keyed import _fs_and_path
+from tidepool.session import path_exists
 from tidepool.streaming.runner import run_available
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return fs.exists(p)
-
-
 def rematch_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str], ts: str,
                    horizon_seconds: float, detect: Callable[[DataFrame], DataFrame],
                    match_id: Sequence[str], root: str, checkpoint_dir: str,
@@ -58,7 +53,7 @@ def rematch_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str],
         near = (history.join(spans, keys)
                 .where(F.col(ts).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi"))
         matches = detect(near)
-        if _exists(spark, alerts_dir):
+        if path_exists(spark, alerts_dir):
             emitted = (spark.read.parquet(alerts_dir).where(F.col("batch") < batch_id)
                        .select(*match_id))
             matches = matches.join(emitted, list(match_id), "left_anti")
