@@ -151,3 +151,21 @@ def test_late_rows_still_raise_alerts_once(spark):
         jobs.login_alerts(spark, stream, base, f"{base}/ckpt")
     got = sorted((r.fail_id, r.user_id) for r in read_alerts(spark, base).collect())
     assert got == [(2, "u2"), (4, "u1")]
+
+
+def test_running_totals_stream_equals_batch(spark, sf_small):
+    from tidepool.plans import payments
+    from tidepool.streaming.state import running_totals_stream
+    base = tempfile.mkdtemp(prefix="totals-")
+    schema = read_table(spark, sf_small, "payments").schema
+    src = spark.readStream.schema(schema).parquet(os.path.join(sf_small, "payments.parque[t]"))
+    src = src.dropDuplicates(["payment_id"]).where(F.col("amount").isNotNull())
+    out = running_totals_stream(src, "account_id", ["event_ts", "payment_id"], "amount",
+                                "payment_id", ["payment_id", "account_id"])
+    run_available(out.writeStream.format("parquet").option("path", f"{base}/out")
+                  .option("checkpointLocation", f"{base}/ckpt"))
+    got = {r.payment_id: (r.n, round(r.total, 6), r.min_id) for r in spark.read.parquet(f"{base}/out").collect()}
+    avg = {r.payment_id: r.n for r in payments.running_avg_spend(spark, sf_small).collect()}
+    tot = {r.payment_id: round(r.total, 6) for r in payments.running_spend(spark, sf_small).collect()}
+    mins = {r.payment_id: r.min_payment_id for r in payments.running_min_payment(spark, sf_small).collect()}
+    assert got == {k: (avg[k], tot[k], mins[k]) for k in avg}

@@ -57,3 +57,63 @@ def running_count_stream(stream: DataFrame, key: str, order: Sequence[str],
     return stream.groupBy(key).transformWithStateInPandas(
         statefulProcessor=RunningCount(order, columns), outputStructType=out,
         outputMode="Append", timeMode="None")
+
+
+class RunningTotals(StatefulProcessor):
+    """Per key: every row with the count, sum and smallest value (and its id) so far.
+
+    The earliest row in the caller's order wins ties for the smallest value.
+    """
+
+    def __init__(self, order: Sequence[str], columns: Sequence[str], value: str, row_id: str):
+        self.order, self.columns = list(order), list(columns)
+        self.value, self.row_id = value, row_id
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        from pyspark.sql.types import DoubleType
+        schema = StructType([StructField("n", LongType()), StructField("total", DoubleType()),
+                             StructField("min_value", DoubleType()),
+                             StructField("min_id", LongType())])
+        self.acc = handle.getValueState("acc", schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        if self.acc.exists():
+            n, total, best, best_id = self.acc.get()
+        else:
+            n, total, best, best_id = 0, 0.0, None, None
+        ns, totals, mins, min_ids = [], [], [], []
+        for v, rid in zip(pdf[self.value].tolist(), pdf[self.row_id].tolist()):
+            n += 1
+            total += v
+            if best is None or v < best:
+                best, best_id = v, rid
+            ns.append(n)
+            totals.append(total)
+            mins.append(best)
+            min_ids.append(best_id)
+        self.acc.update((n, total, best, best_id))
+        out = pdf[self.columns].copy()
+        out["n"], out["total"], out["min_value"], out["min_id"] = ns, totals, mins, min_ids
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+def running_totals_stream(stream: DataFrame, key: str, order: Sequence[str], value: str,
+                          row_id: str, columns: Sequence[str]) -> DataFrame:
+    """A stream of ``columns`` plus the key's running ``n``, ``total``, ``min_value``, ``min_id``.
+
+    Rows of one micro-batch are applied in ``order``; later batches continue from the stored
+    totals, so rows are expected to arrive in order across batches (as a keyed running state
+    does). Sums are kept as doubles in state.
+    """
+    from pyspark.sql.types import DoubleType
+    require_rocksdb(stream.sparkSession)
+    fields = [stream.schema[c] for c in columns]
+    out = StructType([*fields, StructField("n", LongType()), StructField("total", DoubleType()),
+                      StructField("min_value", DoubleType()), StructField("min_id", LongType())])
+    return stream.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=RunningTotals(order, columns, value, row_id), outputStructType=out,
+        outputMode="Append", timeMode="None")
