@@ -9,7 +9,10 @@ order-preserving buckets (usually a time range of the ordering timestamp):
 * the carry is joined back on (key, bucket), where the big side is already partitioned.
 
 The combine step only needs the aggregate to be associative (sum, count, min, max, min or max of
-a struct), so results equal those of the single unbounded window exactly.
+a struct), so results equal those of the single unbounded window exactly. The bucket must be
+monotone in the order: a time bucket when the order starts with a timestamp, or, for an order led
+by another value (a global rank by amount), the exact value followed by an id range, so that even
+one value shared by many rows is split.
 """
 
 from __future__ import annotations
