@@ -77,3 +77,17 @@ def format_ntz(ts: str | Column, sep: str = " ", millis: bool = False) -> Column
         fields.append(F.floor((sec - whole) * 1000).cast("int"))
         pattern += ".%03d"
     return F.when(t.isNotNull(), F.format_string(pattern, *fields))
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """A ``timestamp_ntz`` (UTC wall clock) as the ``timestamp`` of the same instant.
+
+    Needed where Spark requires ``timestamp`` (watermarks); unlike a cast it ignores the session
+    time zone.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def instant_to_ntz(ts: str | Column) -> Column:
+    """A ``timestamp`` instant as its UTC wall-clock ``timestamp_ntz`` (the inverse of the above)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(ts)), epoch_ntz())

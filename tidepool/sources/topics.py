@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.timefns import instant_to_ntz, ntz_to_instant
+
 MESSAGE_COLUMNS = ["topic", "partition", "msg_offset", "msg_key", "value", "publish_ts"]
 MESSAGE_ID = ["topic", "partition", "msg_offset"]
 
@@ -35,7 +37,7 @@ def normalise_kafka(df: DataFrame) -> DataFrame:
     return df.select("topic", "partition", F.col("offset").alias("msg_offset"),
                      F.col("key").cast("string").alias("msg_key"),
                      F.col("value").cast("string").alias("value"),
-                     F.col("timestamp").cast("timestamp_ntz").alias("publish_ts"))
+                     instant_to_ntz("timestamp").alias("publish_ts"))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -59,13 +61,14 @@ def decode_json(msgs: DataFrame, schema: str, ts_col: str | None = None,
                 ts_format: str | None = None, watermark: str | None = None) -> DataFrame:
     """Decode JSON message values with a declared schema; invalid values give null fields.
 
-    With ``ts_col`` and ``watermark`` the event time is declared (bounded disorder), so windowed
-    aggregates downstream can close windows and drop rows too late for them.
+    With ``ts_col`` (a ``timestamp_ntz`` field of the schema) and ``watermark`` the event time is
+    declared (bounded disorder), so windowed aggregates downstream can close windows and drop rows
+    too late for them.
     """
     opts = {"timestampNTZFormat": ts_format} if ts_format else {}
     out = msgs.select(F.from_json(F.col("value"), schema, opts).alias("_v"), *[
         c for c in msgs.columns if c != "value"]).select("_v.*", *[
             c for c in msgs.columns if c != "value"])
     if ts_col and watermark:
-        out = out.withColumn(ts_col, F.col(ts_col).cast("timestamp")).withWatermark(ts_col, watermark)
+        out = out.withColumn(ts_col, ntz_to_instant(ts_col)).withWatermark(ts_col, watermark)
     return out

@@ -2,8 +2,9 @@
 
 Spark watermarks advance once per micro-batch (the largest event time seen so far minus the
 delay); a window is emitted once, in append mode, when the watermark passes its end, and rows
-for windows already closed are dropped. Timestamps are cast from ``timestamp_ntz`` (UTC wall
-clock) to ``timestamp`` because watermarks require the latter; the session time zone is UTC.
+for windows already closed are dropped. Watermarks need ``timestamp`` columns, so ``timestamp_ntz``
+event times (UTC wall clock) are turned into the same instants and window bounds back into UTC
+wall clock, without consulting the session time zone.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.timefns import instant_to_ntz, ntz_to_instant
 from tidepool.operators.windows import top_n
 from tidepool.streaming.runner import run_available
 
 
 def event_time(df: DataFrame, ts: str, max_delay: str) -> DataFrame:
     """Declare ``ts`` as event time tolerating ``max_delay`` of disorder (e.g. '3 seconds')."""
-    return df.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, max_delay)
+    return df.withColumn(ts, ntz_to_instant(ts)).withWatermark(ts, max_delay)
 
 
 def monotonic_event_time(df: DataFrame, ts: str) -> DataFrame:
@@ -32,8 +34,8 @@ def windowed_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str,
     """Rows per key and (tumbling or sliding) window, with the window bounds as columns."""
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (df.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), *keys, "cnt"))
+            .select(instant_to_ntz("w.start").alias("window_start"),
+                    instant_to_ntz("w.end").alias("window_end"), *keys, "cnt"))
 
 
 def session_sums(df: DataFrame, ts: str, keys: Sequence[str], gap: str, value: str) -> DataFrame:
@@ -41,8 +43,8 @@ def session_sums(df: DataFrame, ts: str, keys: Sequence[str], gap: str, value: s
     sw = F.session_window(ts, gap)
     return (df.groupBy(sw.alias("s"), *keys)
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total"))
-            .select(*keys, F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-                    F.col("s.end").cast("timestamp_ntz").alias("session_end"), "rows", "total"))
+            .select(*keys, instant_to_ntz("s.start").alias("session_start"),
+                    instant_to_ntz("s.end").alias("session_end"), "rows", "total"))
 
 
 def top_n_per_window_stream(stream: DataFrame, ts: str, value: str, size: str, slide: str,
