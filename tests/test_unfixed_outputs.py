@@ -80,3 +80,33 @@ def test_graph_components_match_union_find(spark):
     e = spark.createDataFrame([(a, b, 1.0) for a, b in edges], "src long, dst long, weight double")
     got = {r.vertex_id: r.component for r in g.connected_components(v, e).collect()}
     assert got == exp
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("uv"), st.integers(0, 30), st.sampled_from("fsx")),
+                min_size=1, max_size=50))
+def test_patterns_match_brute_force(spark, events):
+    from tidepool.operators.patterns import first_later, strict_sequence
+    # made-up login attempts: f = failure, s = success, x = anything else; many equal times
+    rows = [(i, u, sec, kind) for i, (u, sec, kind) in enumerate(events)]
+    df = (spark.createDataFrame(rows, "id long, u string, sec long, kind string")
+          .withColumn("ts", F.timestamp_add("SECOND", "sec", F.lit("1970-01-01").cast("timestamp_ntz"))))
+    is_f, is_s = F.col("kind") == "f", F.col("kind") == "s"
+    pairs = strict_sequence(df, ["u"], "ts", ["id"], [is_f, is_f], carry=["id"], within_seconds=5,
+                            bucket_seconds=4)
+    got_pairs = sorted((r.id, r.step2.id) for r in pairs.collect())
+    nxt = first_later(df, ["u"], "ts", ["id"], is_s, F.struct(F.col("id").alias("id")), "ok",
+                      bucket_seconds=4)
+    got_ok = {r.id: (r.ok.id if r.ok else None) for r in nxt.collect()}
+    exp_pairs, exp_ok = [], {}
+    for user in "uv":
+        seq = sorted((sec, i, kind) for i, uu, sec, kind in rows if uu == user)
+        for p, (sec, i, kind) in enumerate(seq):
+            if p + 1 < len(seq):
+                sec2, j, kind2 = seq[p + 1]
+                if kind == kind2 == "f" and sec2 - sec <= 5:
+                    exp_pairs.append((i, j))
+            later = [j for _, j, k in seq[p + 1:] if k == "s"]
+            exp_ok[i] = later[0] if later else None
+    assert got_pairs == sorted(exp_pairs)
+    assert got_ok == exp_ok
