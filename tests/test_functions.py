@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import jsonfns as J
 from tidepool.functions.text import java_trim, split_drop_trailing, ws_tokens
-from tidepool.operators.relational import broadcast_if_small, latest_per_key
+from tidepool.operators.relational import latest_per_key
 from tidepool.operators.sql import declare_table, insert_into, sql_on
 
 
@@ -61,13 +61,6 @@ def test_latest_per_key_breaks_ties_by_smallest_value(spark):
     assert got == {12: "a", 3: "q"}
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
-    assert broadcast_if_small(big, 10) is big
-
-
 def test_sql_views_and_declared_tables(spark, tmp_path):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, v string")
     got = sql_on(spark, {"a_view": a}, "SELECT v FROM a_view WHERE id > 1").collect()

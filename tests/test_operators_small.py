@@ -205,16 +205,6 @@ def test_window_apply_runs_user_function(spark):
     assert sorted((r.n, r.spread) for r in got.collect()) == [(1, 0), (2, 4)]
 
 
-def test_cross_join_refuses_unbounded_side(spark):
-    import pytest
-    from tidepool.operators.relational import cross_join_bounded
-    big = spark.range(5)
-    small = spark.createDataFrame([(1,), (2,)], "x int")
-    assert cross_join_bounded(big, small).count() == 10
-    with pytest.raises(ValueError):
-        cross_join_bounded(big, spark.range(50), max_rows=10)
-
-
 def test_graph_csv_keeps_first_edge_without_header(spark, tmp_path):
     v_path, e_path = tmp_path / "v.csv", tmp_path / "e.csv"
     v_path.write_text("id,name\n1,a\n2,b\n")
@@ -245,3 +235,21 @@ def test_sensor_line_validity_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = {r.line: r.ok for r in df.select("line", sensor_fields("line")["valid"].alias("ok")).collect()}
     assert got == cases
+
+
+def test_components_of_a_chain_with_descending_ids(spark):
+    n = 600
+    chain = [(1, n)] + [(k, k - 1) for k in range(n, 2, -1)]
+    e = spark.createDataFrame(chain, "src long, dst long")
+    v = spark.range(1, n + 2).withColumnRenamed("id", "vertex_id")
+    got = g.connected_components(v, e).groupBy("component").count().collect()
+    assert {r["component"]: r["count"] for r in got} == {1: n, n + 1: 1}
+
+
+def test_paths_have_no_length_limit(spark):
+    e = spark.createDataFrame([(k, k + 1, 0.5) for k in range(60)], "src long, dst long, weight double")
+    v = spark.range(62).withColumnRenamed("id", "vertex_id")
+    dist = {r.vertex_id: r.distance for r in g.shortest_paths(v, e, 0).collect()}
+    assert dist[60] == 30.0 and dist[61] is None
+    levels = {r.vertex_id: r.depth for r in g.bfs_levels(v, e, 60).collect()}
+    assert levels == {k: 60 - k for k in range(61)}

@@ -1,9 +1,9 @@
 """Graph operators on two DataFrames: ``vertices(vertex_id, ...)`` and ``edges(src, dst, weight)``.
 
 Iterative algorithms run a driver loop in which every round is a join and an aggregate over the
-graph; each round's state is one DataFrame checkpointed to the shared checkpoint folder (the plan
-stays flat, and a lost executor recomputes one round at most). Only a single number comes back to
-the driver to decide whether to stop. All of them run to convergence; ``max_iter`` only exists as a guard.
+graph; each round's state is written to the shared checkpoint folder and read back (the plan and
+its size estimates stay flat, and a lost executor recomputes one round at most). Only one row comes
+back to the driver to decide whether to stop. All of them run until nothing changes.
 """
 
 from __future__ import annotations
@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import broadcast_if_small
-from tidepool.session import cut_lineage
+from tidepool.session import cut_lineage, written
 
-MAX_ROUNDS = 10_000
 COMPACT_EVERY = 8
 HOPS_PER_ROUND = 4
 
@@ -47,7 +45,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def triplets(vertices: DataFrame, edges: DataFrame, how: str = "inner") -> DataFrame:
     """Edges with both endpoint names. ``inner`` drops edges with a missing endpoint."""
-    v = broadcast_if_small(vertices.select("vertex_id", "name"))
+    v = vertices.select("vertex_id", "name")
     s = v.select(F.col("vertex_id").alias("_s"), F.col("name").alias("src_name"))
     d = v.select(F.col("vertex_id").alias("_d"), F.col("name").alias("dst_name"))
     j = edges.join(s, edges["src"] == s["_s"], how).join(d, F.col("dst") == d["_d"], how)
@@ -93,61 +91,66 @@ def _neighbour_pairs(edges: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_iter: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component (direction ignored).
 
-    Minimum-label propagation with pointer jumping: each round every vertex takes the smallest
-    label among itself and its neighbours, then jumps to its label's label. Labels are always ids
-    of the same component and only decrease, so the fixpoint is the component minimum; pointer
-    jumping makes long chains converge in a logarithmic number of rounds. ``edges`` should hold
-    only edges between vertices (see :func:`counted_edges`).
+    ``edges`` should hold only edges between vertices (see :func:`counted_edges`); a vertex on no
+    edge is its own component.
     """
-    # partitioned once by the join key of every round's label lookup
-    nbr = cut_lineage(_neighbour_pairs(edges).repartition("v"))
-    labels = vertices.select(F.col("vertex_id").alias("u")).distinct()
-    first = nbr.groupBy("u").agg(F.min("v").alias("_m"))
-    labels = cut_lineage(labels.join(first, "u", "left")
-                         .select("u", F.least(F.col("u"), F.coalesce("_m", "u")).alias("label")))
-    previous = None
-    for _ in range(max_iter):
-        # propagation: smallest label among the vertex and its neighbours
-        via = (nbr.join(labels.select(F.col("u").alias("v"), F.col("label").alias("_l")), "v")
-               .groupBy("u").agg(F.min("_l").alias("_m")))
-        prop = (labels.join(via, "u", "left")
-                .select("u", F.least("label", F.coalesce("_m", "label")).alias("label")))
-        # pointer jumping: follow the label once more
-        hop = prop.select(F.col("u").alias("_lu"), F.col("label").alias("_ll"))
-        jumped = (prop.join(hop, prop["label"] == hop["_lu"], "left")
-                  .select("u", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        labels = cut_lineage(jumped)
-        # Labels only decrease, so an unchanged exact sum means no label changed.
-        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if total == previous:
-            break
-        previous = total
-    return labels.select(F.col("u").alias("vertex_id"), F.col("label").alias("component"))
-
-
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
-                   max_iter: int = MAX_ROUNDS) -> DataFrame:
-    """Least total weight of a directed path from ``source`` to every vertex (Bellman-Ford).
-
-    Only vertices whose distance improved in the last round relax their out-edges. Weights must
-    be positive; edges with a null weight are ignored. Unreachable vertices get a null distance.
+    ids = vertices.select(F.col("vertex_id").alias("u")).distinct()
+    stars = component_stars(edges.select("src", "dst"))
+    return (ids.join(stars, "u", "left")
+            .select(F.col("u").alias("vertex_id"), F.coalesce("root", "u").alias("component")))
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(u, root)`` for every endpoint that is not its component's smallest id.
+
+    Alternating large-star and small-star rounds rewire the edges until each component is a star
+    around its smallest id; the number of rounds grows with the logarithm of the component size,
+    also for long chains. A round is two (partial aggregate, join) pairs, so a hub's edges are
+    never gathered in one place. Ends when a round changes nothing.
     """
-    e = edges.where(F.col("weight").isNotNull()).select("src", "dst", "weight")
-    if e.where(F.col("weight") < 0).limit(1).count():
-        raise ValueError("negative edge weights are not supported")
-    # Partitioned by source once: every round's join with the frontier then shuffles only the
-    # frontier, never the edges.
-    e = cut_lineage(e.repartition("src"))
-    ids = vertices.select("vertex_id").distinct()
-    # Distances are a checkpointed base table plus the checkpointed improvements of recent
-    # rounds; the best distance is their minimum. Every COMPACT_EVERY rounds the improvements are
-    # folded into a new base, so each round writes only what improved and the plan stays small.
-    base = cut_lineage(ids.where(F.col("vertex_id") == source)
-                       .select("vertex_id", F.lit(0.0).alias("distance")))
+    src, dst = edges.columns[:2]
+    links = written(edges.where(F.col(src) != F.col(dst))
+                    .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("root"))
+                    .distinct(), "stars")
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "root"))).first()
+        if state == before:
+            return links
+        before = state
+        links = written(_small_star(_large_star(links)), "stars")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a vertex to the smallest id next to it (itself included)."""
+    both = links.select(F.inline(F.array(
+        F.struct(F.col("u").alias("a"), F.col("root").alias("b")),
+        F.struct(F.col("root").alias("a"), F.col("u").alias("b")))))
+    low = both.groupBy("a").agg(F.min("b").alias("m"))
+    return (both.where(F.col("b") > F.col("a")).join(low, "a")
+            .select(F.col("b").alias("u"), F.least("a", "m").alias("root")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Connect a vertex and its smaller neighbours to the smallest of them."""
+    low = links.groupBy("u").agg(F.min("root").alias("m"))
+    moved = (links.join(low, "u").where(F.col("root") != F.col("m"))
+             .select(F.col("root").alias("u"), F.col("m").alias("root")))
+    return low.select("u", F.col("m").alias("root")).unionByName(moved).distinct()
+
+
+def _least_cost(ids: DataFrame, edges: DataFrame, source: int, zero) -> DataFrame:
+    """Least total ``weight`` of a path from ``source``, for every id that a path reaches.
+
+    Only vertices improved in the last round relax their out-edges. The distances are a written
+    base table plus the written improvements of recent rounds; every ``COMPACT_EVERY`` rounds the
+    improvements are folded into a new base. Ends when nothing improves, whatever the path length.
+    """
+    base = written(ids.where(F.col("vertex_id") == source)
+                   .select("vertex_id", F.lit(zero).alias("cost")), "paths")
     deltas: list[DataFrame] = []
     frontier = base
 
@@ -155,56 +158,54 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
         d = base
         for x in deltas:
             d = d.unionByName(x)
-        return d if not deltas else d.groupBy("vertex_id").agg(F.min("distance").alias("distance"))
+        return d.groupBy("vertex_id").agg(F.min("cost").alias("cost"))
 
     def relax(front: DataFrame) -> DataFrame:
-        return (front.join(e, front["vertex_id"] == e["src"])
+        return (front.join(edges, front["vertex_id"] == edges["src"])
                 .groupBy(F.col("dst").alias("vertex_id"))
-                .agg(F.min(F.col("distance") + F.col("weight")).alias("distance")))
+                .agg(F.min(F.col("cost") + F.col("weight")).alias("cost")))
 
-    for round_no in range(1, max_iter + 1):
-        # Relax several hops in one round from the vertices that improved last round. Every hop's
-        # result is the weight of a real path, so it is a valid upper bound; the fixpoint is the
-        # least distance. Fewer rounds mean fewer checkpoints.
-        hop, reached = frontier, []
+    while True:
+        # Several hops per round: each hop's cost is that of a real path, hence an upper bound,
+        # and the fixpoint is the least cost. Fewer rounds mean fewer written tables.
+        hop, reached = frontier, None
         for _ in range(HOPS_PER_ROUND):
             hop = relax(hop)
-            reached.append(hop)
-        cand = reached[0]
-        for r in reached[1:]:
-            cand = cand.unionByName(r)
-        cand = cand.groupBy("vertex_id").agg(F.min("distance").alias("_c"))
-        improved = cut_lineage(
-            cand.join(best(), "vertex_id", "left")
-            .where(F.col("distance").isNull() | (F.col("_c") < F.col("distance")))
-            .select("vertex_id", F.col("_c").alias("distance")))
-        if improved.limit(1).count() == 0:
-            break
+            reached = hop if reached is None else reached.unionByName(hop)
+        found = reached.groupBy("vertex_id").agg(F.min("cost").alias("new"))
+        improved = written(found.join(best(), "vertex_id", "left")
+                           .where(F.col("cost").isNull() | (F.col("new") < F.col("cost")))
+                           .select("vertex_id", F.col("new").alias("cost")), "paths")
+        if improved.isEmpty():
+            return best()
         deltas.append(improved)
         frontier = improved
-        if round_no % COMPACT_EVERY == 0:
-            base, deltas = cut_lineage(best()), []
-    dist = best()
-    return ids.join(dist, "vertex_id", "left").select("vertex_id", "distance")
+        if len(deltas) == COMPACT_EVERY:
+            base, deltas = written(best(), "paths"), []
+
+
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFrame:
+    """Least total weight of a directed path from ``source`` to every vertex.
+
+    Weights must not be negative; edges with a null weight are ignored. Unreachable vertices get
+    a null distance.
+    """
+    e = edges.where(F.col("weight").isNotNull()).select("src", "dst", "weight")
+    if not e.where(F.col("weight") < 0).isEmpty():
+        raise ValueError("negative edge weights are not supported")
+    ids = vertices.select("vertex_id").distinct()
+    cost = _least_cost(ids, e, source, 0.0)
+    return (ids.join(cost, "vertex_id", "left")
+            .select("vertex_id", F.col("cost").alias("distance")))
 
 
-def bfs_levels(vertices: DataFrame, edges: DataFrame, start: int,
-               max_iter: int = MAX_ROUNDS) -> DataFrame:
+def bfs_levels(vertices: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """Hop distance from ``start`` over the undirected graph; unreachable vertices give no row."""
-    nbr = cut_lineage(_neighbour_pairs(edges))
+    pairs = _neighbour_pairs(edges).select(F.col("u").alias("src"), F.col("v").alias("dst"),
+                                           F.lit(1).alias("weight"))
     ids = vertices.select("vertex_id").distinct()
-    seen = cut_lineage(ids.where(F.col("vertex_id") == start)
-                       .select("vertex_id", F.lit(0).alias("depth")))
-    for depth in range(1, max_iter + 1):
-        frontier = seen.where(F.col("depth") == depth - 1)
-        nxt = (frontier.join(nbr, frontier["vertex_id"] == nbr["u"])
-               .select(F.col("v").alias("vertex_id")).distinct()
-               .join(seen, "vertex_id", "left_anti")
-               .select("vertex_id", F.lit(depth).alias("depth")))
-        seen = cut_lineage(seen.unionByName(nxt))
-        if seen.where(F.col("depth") == depth).limit(1).count() == 0:
-            break
-    return seen
+    cost = _least_cost(ids, written(pairs, "neighbours"), start, 0)
+    return cost.select("vertex_id", F.col("cost").alias("depth"))
 
 
 def triangles(edges: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import (asof_lookup, broadcast_if_small, latest_per_key,
-                                           lookup_with_default)
+from tidepool.operators.relational import asof_lookup, latest_per_key, lookup_with_default
 from tidepool.sources.tables import read_table
 
 UNKNOWN = "Unknown Category"
@@ -55,8 +54,7 @@ def _joined(spark: SparkSession, folder: str, how: str) -> DataFrame:
     p = products(spark, folder).select(
         "product_id", F.col("category_id").alias("product_category_id"),
         F.col("name").alias("product_name"))
-    c = broadcast_if_small(current_categories(spark, folder)) if how in ("inner", "left") \
-        else current_categories(spark, folder)
+    c = current_categories(spark, folder)
     return p.join(c, p["product_category_id"] == c["category_id"], how)
 
 

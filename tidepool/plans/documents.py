@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonfns as J
-from tidepool.operators.relational import broadcast_if_small
 from tidepool.session import new_scratch_dir
 from tidepool.sinks.keyed import merge_keyed, read_keyed
 from tidepool.sources.tables import read_table
@@ -59,7 +58,6 @@ def document_changes(spark: SparkSession, folder: str) -> DataFrame:
     s = snapshots(spark, folder)
     polls = s.select("poll_ts").distinct()
     polls = polls.select("poll_ts", F.row_number().over(Window.orderBy("poll_ts")).alias("k"))
-    polls = broadcast_if_small(polls)
     cur = s.join(polls, "poll_ts").select("doc_id", "k", F.col("body").alias("body"))
     prev = cur.select("doc_id", (F.col("k") + 1).alias("k"), F.col("body").alias("prev_body"))
     last_k = polls.agg(F.max("k").alias("_last"))

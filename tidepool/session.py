@@ -65,6 +65,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared scratch area, and a fresh read of those files.
+
+    Iterative jobs keep their state this way: every round starts from files, so neither the plan
+    nor the optimizer's size estimates grow from round to round, and a lost executor costs a
+    re-read only.
+    """
+    path = new_scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path`` (any scheme Spark can read)."""
     jvm = spark.sparkContext._jvm
