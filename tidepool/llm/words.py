@@ -1,6 +1,7 @@
 """Words and word shingles of whole Arrow text columns, computed with array operations.
 
-A word is a maximal run of bytes other than space, tab and line breaks; A-Z count as a-z. Words and
+A word is a maximal run of bytes other than space, tab and line breaks (or, where asked, than any ASCII
+punctuation); A-Z count as a-z. Words and
 shingles are known by 64-bit hashes, which are the same in every process.
 """
 
@@ -16,8 +17,11 @@ import pyarrow as pa
 CHUNK_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that part words: white space, or everything in ASCII but letters and digits.
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[[i for i in range(128) if not chr(i).isalnum()]] = True
 _BYTE = np.random.Generator(np.random.PCG64(20240301)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _powers = (np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64))
@@ -71,10 +75,10 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         row = stop
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
+def words_of(data: np.ndarray, bounds: np.ndarray, parted_by: np.ndarray = SPACES) -> Words:
     """Split joined texts into words; no word crosses from one text into the next."""
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~parted_by[data]
     first, last = inside.copy(), inside.copy()
     if n:
         first[1:] &= ~inside[:-1]
@@ -91,26 +95,23 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(start, end, hashes, np.searchsorted(start, bounds), data, bounds)
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every run of ``size`` consecutive words."""
+    runs = np.zeros(len(hashes), dtype=np.uint64)
+    for i in range(min(size, len(hashes))):
+        runs[:len(hashes) - i] = mixed(runs[:len(hashes) - i] + hashes[i:] * np.uint64(2 * i + 3))
+    return runs[:max(0, len(hashes) - size + 1)]
+
+
 def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``size`` words, and each text's range in them.
 
     A text with fewer words has one shingle, its whole word sequence; one without words has none.
     """
-    h, off = words.hashes, words.offsets
-    counts = np.diff(off)
-    runs = np.zeros(len(h), dtype=np.uint64)
-    for i in range(size):
-        runs[:len(h) - i] = mixed(runs[:len(h) - i] + h[i:] * np.uint64(2 * i + 3))
+    runs = run_hashes(words.hashes, size)
     sets = []
-    for a, n in zip(off[:-1].tolist(), counts.tolist()):
-        if n >= size:
-            sets.append(np.unique(runs[a:a + n - size + 1]))
-        elif n:
-            whole = np.array([n], dtype=np.uint64)
-            for x in h[a:a + n]:
-                whole = mixed(whole * np.uint64(_BASE) + x)
-            sets.append(whole)
-        else:
-            sets.append(np.zeros(0, dtype=np.uint64))
+    for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
+        whole = b - a < size
+        sets.append(run_hashes(words.hashes[a:b], b - a) if whole else np.unique(runs[a:b - size + 1]))
     ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
     return (np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64)), ends
