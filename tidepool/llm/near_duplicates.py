@@ -5,8 +5,8 @@ fixed order. A tree is the table of all documents sorted by that signature. Neig
 share the longest prefixes, so they are the most similar documents that the tree knows. Where few
 documents share the first values a short common prefix makes a candidate pair; where many do, each
 document is first paired with those next to it, which share longer prefixes, and with the region's
-first document and its best linked one. Regions that still hold several groups are then compared in
-full, at the shortest prefix where that takes no more than a few comparisons a document.
+first document and its most central one. Where a region still holds several groups, the pairs across them are compared: all of them in a
+small region; in a dense one those that share one of their rarest shingles, as any near duplicates must.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.words import shingles_of, text_chunks, words_of
@@ -28,13 +28,21 @@ TREES = 12
 DEPTH = 6
 #: MinHash values that two documents must share at the start of a signature.
 LEAST_DEPTH = 2
-#: Comparisons for each document, on average, up to which a region is compared in full; denser ones
-#: are cut by a longer prefix. At the longest prefix all are compared, whatever their number.
-OPEN_PAIRS = 64
+#: Comparisons for each document, on average, up to which a region is compared in full.
+OPEN_PAIRS = 8
+#: Bits of 64 in which two documents may differ to be compared. At a similarity of 0.8 a bit differs with
+#: probability 0.1, so a pair above it is lost less than once in a million times; unrelated texts differ in about 32.
+UNLIKE_BITS = 20
 #: Neighbours before it in the order that a document is paired with.
 REACH = 2
 
 
+def _low_bits(least: np.ndarray) -> np.ndarray:
+    """The last bits of the first 64 MinHash values of each row, as one integer."""
+    bits = np.packbits((least[:, :64] & 1).astype(np.uint8), axis=1)
+    return np.pad(bits, ((0, 0), (0, 8 - bits.shape[1]))).view(">i8").astype(np.int64).ravel()
+
+
 def _sketches(shingle_words: int, trees: int, depth: int):
     factors = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, trees * depth, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -52,8 +60,8 @@ def _sketches(shingle_words: int, trees: int, depth: int):
                 prints = [hashlib.blake2b(sets[ends[i]:ends[i + 1]].tobytes(), digest_size=16).digest() for i in full]
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.array(sizes[full], pa.int64()), pa.array(prints, pa.binary()),
-                    pa.array([x.tobytes() for x in least], pa.binary())],
-                    names=["doc", "n_shingles", "print", "signatures"])
+                    pa.array([x.tobytes() for x in least], pa.binary()), pa.array(_low_bits(least))],
+                    names=["doc", "n_shingles", "print", "signatures", "bits"])
 
     return run
 
@@ -70,51 +78,45 @@ def _shingle_sets(shingle_words: int):
     return run
 
 
-def _neighbours(least_depth: int, reach: int):
+def _neighbours(least_depth: int, reach: int, percent: int):
     """Pairs of near rows of a sorted part of the forest, and the part's first and last row."""
+    names = ["a", "b", "tree", "region"]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, heads = np.zeros((0, least_depth + 1), dtype=">u4"), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        first = True
+        keys = np.zeros((0, least_depth + 1), dtype=">u4")
+        rows, heads = np.zeros((0, 3), dtype=np.int64), np.zeros((0, 3), dtype=np.int64)   # doc, n_shingles, bits
         last = None
-
-        def made(a, b, tree, region):
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(tree, pa.int32()), pa.array(region, pa.binary())],
-                                              names=["a", "b", "tree", "region"])
-
         for batch in batches:
             if not batch.num_rows:
                 continue
-            raw = np.frombuffer(b"".join(batch.column("region").to_pylist()), dtype=">u4").reshape(batch.num_rows, least_depth)
-            new = np.column_stack([batch.column("tree").to_numpy(zero_copy_only=False).astype(">u4"), raw])
-            keys, docs = np.concatenate([keys, new]), np.concatenate([docs, batch.column("doc").to_numpy(zero_copy_only=False)])
+            region = np.frombuffer(b"".join(batch.column("region").to_pylist()), dtype=">u4").reshape(batch.num_rows, least_depth)
+            tree, *values = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("tree", "doc", "n_shingles", "bits"))
+            keys, rows = np.concatenate([keys, np.column_stack([tree.astype(">u4"), region])]), np.concatenate([rows, np.column_stack(values)])
             old = len(heads)
             same = np.zeros(len(keys), dtype=bool)
             same[1:] = (keys[1:] == keys[:-1]).all(axis=1)
             start = np.maximum.accumulate(np.where(same, 0, np.arange(len(keys))))
             # the first document of the region stands for it, also if it came in an earlier batch
-            heads = np.where((start == 0) & (old > 0), heads[0] if old else 0, docs[start])
-            pairs = []
+            heads = np.where(((start == 0) & (old > 0))[:, None], heads[:1] if old else rows[:1], rows[start])
+            new = np.arange(old, len(keys))
+            pairs = [(rows[new], heads[new])]
             for lag in range(1, reach + 1):
-                i = np.arange(max(old, lag), len(keys))
-                i = i[start[i] <= i - lag]
-                pairs.append((docs[i], docs[i - lag]))
-            i = np.arange(old, len(keys))
-            pairs.append((docs[i], heads[i]))
-            a, b = (np.concatenate(x) for x in zip(*pairs))
-            a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-            if len(a):
-                yield made(a, b, [None] * len(a), [None] * len(a))
-            if first:
-                yield made([docs[0]], [None], [int(keys[0, 0])], [keys[0, 1:].tobytes()])
-                first = False
-            last = (int(heads[-1]), int(keys[-1, 0]), keys[-1, 1:].tobytes())
-            keep = min(len(keys), reach)
-            # the kept rows of an earlier region must not take over its head
-            keep = min(keep, len(keys) - start[-1])
-            keys, docs, heads = keys[-keep:], docs[-keep:], heads[-keep:]
+                i = new[start[new] <= new - lag]
+                pairs.append((rows[i], rows[i - lag]))
+            x, y = (np.concatenate(side) for side in zip(*pairs))
+            alike = ((x[:, 0] != y[:, 0]) & (100 * np.minimum(x[:, 1], y[:, 1]) >= percent * np.maximum(x[:, 1], y[:, 1]))
+                     & (np.bitwise_count((x[:, 2] ^ y[:, 2]).view(np.uint64)) <= UNLIKE_BITS))
+            a, b = np.minimum(x[alike, 0], y[alike, 0]), np.maximum(x[alike, 0], y[alike, 0])
+            none = [None] * len(a)
+            edge = [] if last else [(int(rows[0, 0]), None, int(keys[0, 0]), keys[0, 1:].tobytes())]
+            yield pa.RecordBatch.from_arrays([pa.array([*c, *e], t) for c, e, t in zip((a, b, none, none), zip(*edge) if edge else [()] * 4, types)], names=names)
+            last = (int(heads[-1, 0]), None, int(keys[-1, 0]), keys[-1, 1:].tobytes())
+            # rows of an earlier region are not needed again
+            keep = min(reach, len(keys) - start[-1])
+            keys, rows, heads = keys[-keep:], rows[-keep:], heads[-keep:]
         if last:
-            yield made([last[0]], [None], [last[1]], [last[2]])
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(last, types)], names=names)
 
     return run
 
@@ -122,18 +124,18 @@ def _neighbours(least_depth: int, reach: int):
 def tree_rows(sketches: DataFrame, trees: int, depth: int) -> DataFrame:
     """One row per document and tree with its signature there (``label``)."""
     width = 4 * depth
-    rows = sketches.select("doc", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signatures")
-    return rows.select("doc", "tree", F.expr(f"substring(signatures, tree * {width} + 1, {width})").alias("label"))
+    rows = sketches.select("doc", "n_shingles", "bits", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signatures")
+    return rows.select("doc", "n_shingles", "bits", "tree", F.expr(f"substring(signatures, tree * {width} + 1, {width})").alias("label"))
 
 
-def candidate_pairs(sketches: DataFrame, trees: int, depth: int, least_depth: int = LEAST_DEPTH,
+def candidate_pairs(sketches: DataFrame, percent: int, trees: int, depth: int, least_depth: int = LEAST_DEPTH,
                     reach: int = REACH) -> DataFrame:
     """Distinct pairs ``a < b`` of documents that are neighbours in one of the trees."""
     rows = tree_rows(sketches, trees, depth)
     order = ["tree", "label", "doc"]
     found = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-             .select("doc", "tree", F.substring("label", 1, 4 * least_depth).alias("region"))
-             .mapInArrow(_neighbours(least_depth, reach), "a long, b long, tree int, region binary"))
+             .select("doc", "n_shingles", "bits", "tree", F.substring("label", 1, 4 * least_depth).alias("region"))
+             .mapInArrow(_neighbours(least_depth, reach, percent), "a long, b long, tree int, region binary"))
     found = written(found, "neighbours")
     # A region can reach over several parts of the order: its heads there are paired with each other.
     edges = found.where("b is null").groupBy("tree", "region").agg(F.array_sort(F.collect_set("a")).alias("x"))
@@ -143,8 +145,9 @@ def candidate_pairs(sketches: DataFrame, trees: int, depth: int, least_depth: in
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
-    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b"))
+    # the same join at every size, so that what is moved grows with the pairs
+    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a")
+            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b"))
     common = F.size(F.array_intersect("x", "y")).cast("long")
     sizes = both.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total"))
     return sizes.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
@@ -164,36 +167,64 @@ def _open_regions(members: DataFrame, key: list[str]) -> DataFrame:
     return whole.where("open > 0")
 
 
-def _hub_pairs(members: DataFrame, links: DataFrame, least_depth: int) -> DataFrame:
-    """In regions with several groups: the best linked document with each one of another group."""
-    key = ["tree", "region"]
-    m = members.withColumn("region", F.substring("label", 1, 4 * least_depth))
-    degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("degree"))
-    best = F.max(F.struct("degree", (-F.col("doc")).alias("doc"), "component"))
-    hubs = (m.join(degree, "doc").groupBy(*key).agg(best.alias("hub"))
-            .join(_open_regions(m, key).select(*key), key))
-    found = m.join(hubs, key).where(F.col("hub.component") != F.col("component"))
-    hub = -F.col("hub.doc")
-    return found.select(F.least(hub, "doc").alias("a"), F.greatest(hub, "doc").alias("b")).distinct()
+def _alike(a: str, b: str, percent: int) -> Column:
+    """False where two rows' set sizes or sketch bits rule out that they are near duplicates."""
+    small, large = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
+    return (100 * small >= percent * large) & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= UNLIKE_BITS)
 
 
-def _remaining_pairs(members: DataFrame, least_depth: int, depth: int) -> DataFrame:
-    """All pairs across groups in each region, at the shortest prefix where they are few enough."""
+def _hub_pairs(members: DataFrame, percent: int, least_depth: int) -> DataFrame:
+    """In regions with several groups: the most central document with each one of another group.
+
+    The text that others were copied from shares its prefixes with most of them, over all trees.
+    """
     key = ["tree", "region"]
     m = members.withColumn("region", F.substring("label", 1, 4 * least_depth))
-    m = m.join(_open_regions(m, key).select(*key), key, "left_semi")
-    lengths = F.explode(F.sequence(F.lit(4 * least_depth), F.lit(4 * depth), F.lit(4)))
-    m = m.withColumn("bytes", lengths).withColumn("region", F.expr("substring(label, 1, bytes)"))
-    at = _open_regions(m, [*key, "bytes"])
-    fits = at.where((F.col("open") <= OPEN_PAIRS * F.col("members")) | (F.col("bytes") == 4 * depth))
-    m = written(m.join(fits.select(*key, "bytes", "main"), [*key, "bytes"]), "open")
-    first = m.groupBy("tree", "doc").agg(F.min("bytes").alias("bytes"))
-    m = m.join(first, ["tree", "doc", "bytes"]).select(*key, "doc", "component", "main")
-    rest = m.where("component != main")
-    other = m.select(*key, F.col("doc").alias("other"), F.col("component").alias("other_component"))
-    found = rest.join(other, key).where((F.col("component") != F.col("other_component"))
-                                        & ((F.col("other_component") == F.col("main")) | (F.col("doc") < F.col("other"))))
-    return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    open_ones = _open_regions(m, key).select(*key)
+    m = m.join(open_ones, key, "left_semi").withColumn("longer", F.substring("label", 1, 4 * least_depth + 4))
+    crowd = m.groupBy("tree", "longer").agg(F.count(F.lit(1)).alias("n"))
+    central = m.join(crowd, ["tree", "longer"]).groupBy("doc").agg(F.sum("n").alias("central"))
+    best = F.max(F.struct("central", (-F.col("doc")).alias("place"), "doc", "component", "n_shingles", "bits"))
+    hubs = m.join(central, "doc").groupBy(*key).agg(best.alias("hub"))
+    found = m.withColumn("own", F.struct("n_shingles", "bits")).join(hubs, key).where((F.col("hub.component") != F.col("component")) & _alike("hub", "own", percent))
+    return found.select(F.least("hub.doc", "doc").alias("a"), F.greatest("hub.doc", "doc").alias("b")).distinct()
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int, least_depth: int) -> DataFrame:
+    """Pairs across groups that could be near duplicates, in all regions that hold several groups."""
+    key = ["tree", "region"]
+    m = members.withColumn("region", F.substring("label", 1, 4 * least_depth))
+    m = written(m.join(_open_regions(m, key), key).select(
+        *key, "main", (F.col("open") > OPEN_PAIRS * F.col("members")).alias("dense"), F.struct("doc", "component", "n_shingles", "bits").alias("x")), "open")
+    few = m.where("not dense")
+    found = few.where("x.component != main").join(few.select(*key, F.col("x").alias("y")), key)
+    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("main")) | (F.col("x.doc") < F.col("y.doc")))
+    found = found.where(apart & _alike("x", "y", percent)).select("x", "y")
+    found = found.unionByName(_sharing_rare_shingles(m.where("dense"), sets, percent))
+    return found.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
+def _sharing_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x, y`` across groups of dense regions that share one of their rarest shingles.
+
+    Order the shingles of all sets by rarity. Two sets of ``n`` and ``m`` shingles that overlap enough
+    have at least ``percent * (n + m) / (100 + percent)`` in common, so the first common one stands
+    early enough in both to leave room for the rest. Edits make shingles that few others have: a copy
+    with too many of them fills this part of its order and meets nobody.
+    """
+    docs = members.groupBy("x").agg(F.max(F.col("x.component") != F.col("main")).alias("outside"))
+    each = docs.select("x.doc").join(sets, "doc").select("doc", F.explode("shingles").alias("shingle"))
+    times = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    one = F.struct(F.coalesce("times", F.lit(1)).alias("times"), "shingle")
+    ranked = each.join(times, "shingle", "left").groupBy("doc").agg(F.sort_array(F.collect_list(one)).alias("all"))
+    spare = F.floor(F.size("all") * (100 - percent) / 100).cast("int") + 1
+    rare = ranked.select("doc", F.posexplode(F.slice("all", F.lit(1), spare)).alias("before", "one")).where("one.times > 1")
+    rare = written(rare.join(docs, F.col("doc") == F.col("x.doc")).select("x", "outside", "before", F.col("one.shingle").alias("shingle")), "rare")
+    other = rare.select(F.col("x").alias("y"), F.col("before").alias("y_before"), "shingle")
+    needed = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    room = (100 + percent) * F.least(F.col("x.n_shingles") - F.col("before"), F.col("y.n_shingles") - F.col("y_before"))
+    found = rare.where("outside").join(other, "shingle").where((F.col("x.component") != F.col("y.component")) & (needed <= room) & _alike("x", "y", percent))
+    return found.select("x", "y")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -205,17 +236,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketches = written(texts.mapInArrow(_sketches(shingle_words, trees, depth),
-                                        "doc long, n_shingles long, print binary, signatures binary"), "sketches")
-    classes = written(sketches.groupBy("print").agg(F.min("doc").alias("doc"), F.first("signatures").alias("signatures")), "classes")
-    pairs = written(candidate_pairs(classes, trees, depth), "pairs")
+                                        "doc long, n_shingles long, print binary, signatures binary, bits long"), "sketches")
+    classes = written(sketches.groupBy("print").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"),
+                                                    F.first("bits").alias("bits"), F.first("signatures").alias("signatures")), "classes")
+    pairs = written(candidate_pairs(classes, percent, trees, depth), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = written(texts.join(ids, "doc", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc long, shingles array<long>"), "sets")
+    sets = written(texts.join(ids.hint("merge"), "doc", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc long, shingles array<long>"), "sets")
     links = written(_confirmed(pairs, sets, percent), "links")
     members = written(_grouped(tree_rows(classes.join(ids, "doc", "left_semi"), trees, depth), links), "members")
-    hubs = written(_hub_pairs(members, links, LEAST_DEPTH), "pairs")
+    hubs = written(_hub_pairs(members, percent, LEAST_DEPTH), "pairs")
     links = links.unionByName(written(_confirmed(hubs, sets, percent), "links"))
     members = written(_grouped(members, links), "members")
-    rest = written(_remaining_pairs(members, LEAST_DEPTH, depth).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = written(_remaining_pairs(members, sets, percent, LEAST_DEPTH).join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(written(_confirmed(rest, sets, percent), "links"))
     groups = _grouped(classes.select("print", "doc"), links).select("print", F.col("component").alias("component_id"))
     known = sketches.join(groups, "print").select(F.col("doc").alias("_doc"), "n_shingles", "component_id")
