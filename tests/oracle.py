@@ -9,7 +9,7 @@ import re
 
 import duckdb
 
-TABLES = ["sensor_lines", "payments", "login_attempts", "user_activity", "word_lines",
+TABLES = ["sensor_lines", "events", "payments", "login_attempts", "user_activity", "word_lines",
           "topic_messages", "student_changes", "doc_snapshots", "graph_vertices", "graph_edges",
           "catalog_products", "product_categories"]
 

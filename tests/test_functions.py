@@ -5,9 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonfns as J
+from tidepool.functions.parsing import sensor_fields
 from tidepool.functions.text import java_trim, split_drop_trailing, ws_tokens
 from tidepool.operators.relational import latest_per_key
 from tidepool.operators.sql import declare_table, insert_into, sql_on
+from tidepool.plans.logins import parse_login_lines
+from tidepool.sinks.files import write_delimited
+from tidepool.sources.files import read_delimited
 
 
 def test_json_fields_are_typed_strictly(spark):
@@ -99,3 +103,22 @@ def test_time_helpers_ignore_the_session_zone(spark):
         assert tuple(got[1]) == (None, None, None)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_seconds_out_of_range_make_a_line_invalid(spark):
+    lines = spark.createDataFrame([("s,9000000000000000,1",), ("s,253402300799,1",), ("s,-62135596801,1",)], "line string")
+    assert [r[0] for r in lines.select(sensor_fields("line")["valid"]).collect()] == [False, True, False]
+
+
+def test_delimited_text_keeps_blanks_and_edges(spark, tmp_path):
+    rows = [(1, ""), (2, None), (3, "\tx "), (4, 'a|"b"')]
+    write_delimited(spark.createDataFrame(rows, "id int, v string"), str(tmp_path / "d"), sep="|")
+    back = read_delimited(spark, str(tmp_path / "d"), "id int, v string", sep="|")
+    assert sorted((r.id, r.v) for r in back.collect()) == rows
+
+
+def test_login_lines_never_fail(spark):
+    rows = [(1, "u1, success"), (2, "u1"), (3, "u1,"), (4, ""), (5, ",,"), (6, " a , b ,c"), (7, ",x")]
+    got = parse_login_lines(spark.createDataFrame(rows, "attempt_id int, line string")).orderBy("attempt_id").collect()
+    assert [(r.user, r.status, r.readable) for r in got] == [
+        ("u1", "success", True), *[("unknown", "fail", False)] * 4, ("a", "b", True), ("", "x", True)]

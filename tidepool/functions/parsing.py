@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.timefns import col_of, seconds_to_ntz
 
 
+# Epoch seconds of the years 1 to 9999, which timestamps can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def _only_sign_and_digits(text: Column) -> Column:
     """True when ``text`` holds only digits and signs.
@@ -24,13 +27,14 @@ def sensor_fields(line: str | Column, trim: bool = True) -> Column:
 
     Fields are split on every comma (empty pieces kept). With ``trim`` spaces are removed from
     each field first. The struct holds ``n_fields``, the three texts, the typed ``ts`` (epoch
-    seconds, bigint) and ``vc`` (int), and ``valid``: exactly three fields, a non-empty id and two
-    base-10 integers that fit their types.
+    seconds of the years 1 to 9999, bigint) and ``vc`` (int), and ``valid``: exactly three fields, a
+    non-empty id and two base-10 integers in range.
     """
     parts = F.split(col_of(line), ",", -1)
     pick = (lambda i: F.trim(F.get(parts, i))) if trim else (lambda i: F.get(parts, i))
     sid, ts_text, vc_text = pick(0), pick(1), pick(2)
     ts = F.when(_only_sign_and_digits(ts_text), ts_text.try_cast("bigint"))
+    ts = F.when(ts.between(FIRST_SECOND, LAST_SECOND), ts)
     vc = F.when(_only_sign_and_digits(vc_text), vc_text.try_cast("int"))
     valid = ((F.size(parts) == 3) & (F.coalesce(sid, F.lit("")) != "")
              & ts.isNotNull() & vc.isNotNull())

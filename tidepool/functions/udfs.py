@@ -7,9 +7,12 @@ aggregate over pandas frames, or a per-partition function with setup and teardow
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,51 @@ def group_aggregate(fn: Callable[[pd.Series], object], return_type: str) -> Call
     return F.pandas_udf(aggregate, return_type)
 
 
+class Average:
+    """The mean of all values. Any object with these four methods can take its place."""
+
+    def start(self):
+        return 0.0, 0
+
+    def add(self, state, value):
+        return state[0] + value, state[1] + 1
+
+    def merge(self, a, b):
+        return a[0] + b[0], a[1] + b[1]
+
+    def finish(self, state):
+        return state[0] / state[1] if state[1] else None
+
+
+def merged_aggregate(df: DataFrame, key: str, value: str, aggregate: object) -> DataFrame:
+    """``key, result`` for every key, null included; null values are skipped.
+
+    Values are folded where they are read, into one state per key and batch; only these states are
+    shuffled and merged, so no task sees all rows of a key.
+    """
+    kind = df.select(key).dtypes[0][1]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states: dict = {}
+            for k, v in zip(*(c.to_pylist() for c in batch.columns)):
+                state = states.get(k)
+                state = aggregate.start() if state is None else state
+                states[k] = state if v is None else aggregate.add(state, v)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(states), batch.column(0).type), pa.array([pickle.dumps(s) for s in states.values()], pa.binary())],
+                names=["key", "state"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [aggregate.finish(reduce(aggregate.merge, map(pickle.loads, s))) for s in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], names=["key", "result"])
+
+    states = df.select(key, value).mapInArrow(fold, f"key {kind}, state binary")
+    merged = states.groupBy("key").agg(F.collect_list("state").alias("states"))
+    return merged.mapInArrow(merge, f"key {kind}, result double").withColumnRenamed("key", key)
+
+
 def partition_apply(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                     setup: Callable[[], object] | None = None,
                     teardown: Callable[[object], None] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.udfs import Average, merged_aggregate
 from tidepool.operators.patterns import first_later, not_followed_within, strict_sequence
 from tidepool.sources.tables import read_table
 
@@ -97,6 +98,11 @@ def inactivity_timeout(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("event_id", "user_id", "event_type", "event_ts", "timeout_ts")
 
 
+def custom_aggregate_per_user(spark: SparkSession, folder: str, aggregate: object = Average()) -> DataFrame:
+    """A caller's own aggregate over the event values of each user; the average unless given."""
+    return merged_aggregate(read_table(spark, folder, "events"), "user_id", "value", aggregate)
+
+
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 _NEXT = """n AS (
@@ -149,3 +155,5 @@ SELECT event_id, user_id, event_type, event_ts, event_ts + INTERVAL 5 MINUTE AS
 FROM n WHERE event_type IN ('view', 'interaction')
   AND ((ts2 IS NULL AND event_ts + INTERVAL 5 MINUTE <= (SELECT max(event_ts) FROM user_activity))
        OR ts2 > event_ts + INTERVAL 5 MINUTE)"""
+
+CUSTOM_AGGREGATE_PER_USER_SQL = "SELECT user_id, avg(value) AS result FROM events GROUP BY user_id"

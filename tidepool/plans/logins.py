@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import login_status
+from tidepool.functions.text import java_trim
 from tidepool.functions.timefns import format_ntz, plus_seconds
 from tidepool.operators.patterns import first_later, strict_sequence
 from tidepool.sources.tables import read_table
@@ -94,6 +95,30 @@ def login_daily_report(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("repeat_users", F.lit(0)).alias("repeat_users"))
 
 
+def login_lines(a: DataFrame) -> DataFrame:
+    """Each attempt as a raw ``user,status`` line; without a status the user alone."""
+    return a.select("attempt_id", F.concat_ws(",", "user_id", "status").alias("line"))
+
+
+def parse_login_lines(lines: DataFrame) -> DataFrame:
+    """User and status of every line, read without ever failing.
+
+    Empty fields at the end don't count and further fields are ignored. A line with fewer than two
+    fields is a failed login of user 'unknown'.
+    """
+    parts = F.split(F.regexp_replace("line", r",+\z", ""), ",", -1)
+    readable = F.size(parts) > 1
+    return lines.select(
+        "attempt_id", F.when(readable, java_trim(F.get(parts, 0))).otherwise("unknown").alias("user"),
+        F.when(readable, java_trim(F.get(parts, 1))).otherwise("fail").alias("status"),
+        readable.alias("readable"))
+
+
+def login_lines_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """All login attempts, read back from their raw lines."""
+    return parse_login_lines(login_lines(attempts(spark, folder)))
+
+
 def alert_text(matches: DataFrame) -> DataFrame:
     """Alert lines for failure-then-success matches."""
     text = F.format_string("user %s failed at %s and succeeded at %s", F.col("user_id"),

@@ -100,7 +100,8 @@ def text_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def text_match(spark: SparkSession, folder: str, needle: str = "ka") -> DataFrame:
     """Lines containing ``needle`` exactly or ignoring case."""
     exact = F.contains(F.col("line"), F.lit(needle))
-    folded = F.contains(F.lower("line"), F.lower(F.lit(needle)))
+    # lower-casing can depend on a letter's place in its word, so an exact match is counted in
+    folded = exact | F.contains(F.lower("line"), F.lower(F.lit(needle)))
     return (lines(spark, folder).where(exact | folded)
             .select("line_id", exact.alias("exact"), folded.alias("folded")))
 

@@ -20,9 +20,14 @@ def write_formatted_text(df: DataFrame, out_dir: str, formatter: Column,
 
 def write_delimited(df: DataFrame, out_dir: str, sep: str = ",", header: bool = False,
                     line_sep: str = "\n", mode: str = "overwrite") -> None:
-    """Delimited text with the chosen field and line separators."""
+    """Delimited text with the chosen field and line separators.
+
+    Spaces and tabs at a field's edges are kept, and an empty text is quoted, so that it differs
+    from null.
+    """
     (df.write.mode(mode).option("sep", sep).option("header", str(header).lower())
-     .option("lineSep", line_sep).option("emptyValue", "").csv(out_dir))
+     .option("lineSep", line_sep).option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(out_dir))
 
 
 def write_json_lines(df: DataFrame, out_dir: str, keep_null_fields: bool = True,

@@ -15,11 +15,16 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.text(path)
 
 
+# Stands for an unquoted empty field while reading, so that only such a field is null and "" is text.
+_ABSENT = "\0"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
                    header: bool = False, encoding: str = "UTF-8") -> DataFrame:
     """Typed delimited text; a malformed field fails the job."""
     return (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-            .option("encoding", encoding).option("mode", "FAILFAST").csv(path))
+            .option("encoding", encoding).option("nullValue", _ABSENT)
+            .option("mode", "FAILFAST").csv(path))
 
 
 def read_delimited_lenient(spark: SparkSession, path: str, schema: str, sep: str = ",",
@@ -28,7 +33,8 @@ def read_delimited_lenient(spark: SparkSession, path: str, schema: str, sep: str
     """Typed delimited text that nulls unparseable fields (or drops the row) instead of failing."""
     mode = "DROPMALFORMED" if drop_malformed else "PERMISSIVE"
     return (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-            .option("encoding", encoding).option("mode", mode).csv(path))
+            .option("encoding", encoding).option("nullValue", _ABSENT)
+            .option("mode", mode).csv(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str,
