@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cache
 
 import numpy as np
 
@@ -35,10 +36,12 @@ class Encoder:
         self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self._known: dict[str, bytes] = {}
 
-    @classmethod
-    def read(cls, path: str | None = None) -> Encoder:
+    @staticmethod
+    @cache
+    def read(path: str | None = None) -> Encoder:
+        """The encoder of a vocabulary file; later tasks of one process share it and its words."""
         with open(path or vocabulary_path(), "rb") as f:
-            return cls(f.read())
+            return Encoder(f.read())
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._bpe.encode_ordinary(text), dtype="<u2").tobytes()
