@@ -1,5 +1,6 @@
 """Streaming jobs against their batch definitions, including a stop and restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -7,9 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
-from tidepool.plans import sensors, streams, students, words
+from tidepool.plans import sensors, streams, students, topics, words
 from tidepool.sources.tables import read_table
 from tidepool.streaming import jobs
+from tidepool.streaming.intersection import intersect_streams, read_common_keys
+from tidepool.streaming.rematch import read_alerts
 from tidepool.streaming.runner import run_available
 from tidepool.streaming.state import running_count_stream
 from tidepool.streaming.windows import top_n_per_window_stream
@@ -99,23 +102,75 @@ def test_login_alerts_once_each(spark, sf_small):
     assert got.count() == got.select("fail_id").distinct().count()
 
 
-def test_intersect_streams_reports_each_id_once(spark, sf_small):
-    from tidepool.operators.relational import intersect_streams
-    from tidepool.plans import user_ids
-    base = tempfile.mkdtemp(prefix="both-")
+def _feed(spark, base, schema, batches, run):
+    """Give each list of rows as a new file to ``run(stream)``, which is restarted every time."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/feed/p{i}")
+        run(spark.readStream.schema(schema).parquet(f"{base}/feed/*"))
 
-    def stream(name):
-        schema = read_table(spark, sf_small, name).schema
-        return spark.readStream.schema(schema).parquet(os.path.join(sf_small, f"{name}.parque[t]"))
 
-    both = intersect_streams(stream("login_attempts"), stream("user_activity"), "user_id",
-                             "event_ts", "1 day")
-    run_available(both.writeStream.format("parquet").option("path", f"{base}/out")
-                  .option("checkpointLocation", f"{base}/ckpt"))
-    got = spark.read.parquet(f"{base}/out")
-    exp = user_ids.user_ids_in_both_streams(spark, sf_small)
-    assert got.count() == got.select("user_id").distinct().count()
-    assert {r.user_id for r in got.collect()} == {r.user_id for r in exp.collect()}
+def _at(seconds):
+    return dt.datetime(2024, 3, 1, 10) + dt.timedelta(seconds=seconds)
+
+
+def test_common_keys_of_two_streams_keep_their_smallest_times(spark):
+    base = tempfile.mkdtemp(prefix="common-")
+    schema = "user_id string, event_ts timestamp_ntz"
+    # made-up visits: days apart, repeated, and with an earlier time in a later file
+    left = [[("a", _at(500)), ("b", _at(1))], [("a", _at(900_000)), (None, _at(2))], [("a", _at(7)), ("c", _at(3))]]
+    right = [[("c", _at(50))], [("a", _at(90)), ("a", _at(80))], [("a", _at(85)), (None, _at(1))]]
+    for i in range(3):
+        for name, rows in (("left", left), ("right", right)):
+            spark.createDataFrame(rows[i], schema).coalesce(1).write.parquet(f"{base}/{name}/p{i}")
+        sides = [spark.readStream.schema(schema).parquet(f"{base}/{name}/*") for name in ("left", "right")]
+        intersect_streams(*sides, "user_id", "event_ts", f"{base}/out", f"{base}/ckpt")
+    got = sorted(tuple(r) for r in read_common_keys(spark, f"{base}/out", "user_id").collect())
+    assert got == [("a", _at(7), _at(80)), ("c", _at(3), _at(50))]
+
+
+def test_late_success_replaces_the_alert(spark):
+    base = tempfile.mkdtemp(prefix="late-success-")
+    schema = "attempt_id long, user_id string, status string, event_ts timestamp_ntz, ingest_ts timestamp_ntz"
+    # made-up attempts: an earlier success arrives after the alert that names a later one
+    batches = [[(1, "u", "fail", _at(0), _at(1)), (2, "u", "success", _at(200), _at(201))],
+               [(3, "u", "success", _at(100), _at(900))], [(4, "v", "fail", _at(0), _at(901))]]
+    _feed(spark, base, schema, batches, lambda s: jobs.login_alerts(spark, s, base, f"{base}/ckpt"))
+    alert, = read_alerts(spark, base).collect()
+    assert (alert.fail_id, alert.alert) == (1, "user u failed at 2024-03-01 10:00:00.000 and succeeded at 2024-03-01 10:01:40.000")
+
+
+def test_late_payment_withdraws_the_alert_line(spark):
+    base = tempfile.mkdtemp(prefix="late-payment-")
+    schema = "payment_id long, account_id string, amount double, currency string, event_ts timestamp_ntz, ingest_ts timestamp_ntz"
+
+    def paid(i, account, amount, second):
+        return (i, account, amount, "EUR", _at(second), _at(second))
+
+    # made-up payments: a small one arrives late between two large ones, on a day with no other alert
+    batches = [[paid(1, "a", 6000.0, 0), paid(2, "a", 7000.0, 5), paid(3, "b", 6000.0, 90_000), paid(4, "b", 6000.0, 90_002)],
+               [paid(5, "a", 10.0, 3), paid(3, "b", 6000.0, 90_000)]]
+    texts = []
+    _feed(spark, base, schema, batches, lambda s: texts.append(jobs.payment_alerts(spark, s, base, f"{base}/ckpt")))
+    lines = [sorted(r.value for r in spark.read.text(t).collect()) for t in texts]
+    last = "ALERT account b: 3 then 4 within 2.000 s"
+    assert lines == [["ALERT account a: 1 then 2 within 5.000 s", last], [last]]
+
+
+def test_messages_delivered_again_after_a_restart_are_copied_once(spark):
+    base = tempfile.mkdtemp(prefix="copy-")
+    schema = "topic string, partition int, msg_offset long, msg_key string, value string, publish_ts timestamp_ntz"
+
+    def message(partition, offset):
+        return ("profiles", partition, offset, None, '{"id": %d, "name": "n"}' % (offset + 200), _at(offset % 1000))
+
+    batches = [[message(0, 1), message(0, 1), message(1, 1)], [message(0, 1), message(0, 2_000_001)], [message(1, 1), message(0, 2_000_001), message(1, 2)]]
+    _feed(spark, base, schema, batches, lambda s: topics.copy_messages_stream(s, f"{base}/copy", f"{base}/ckpt-copy"))
+    expected = [(0, 1), (0, 2_000_001), (1, 1), (1, 2)]
+    assert sorted((r.partition, r.msg_offset) for r in spark.read.parquet(f"{base}/copy").collect()) == expected
+    for _ in range(2):      # the second run finds nothing new
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/feed/*")
+        topics.relay_profiles_stream(stream, f"{base}/relay", f"{base}/ckpt-relay")
+    assert sorted((r.partition, r.msg_offset) for r in spark.read.parquet(f"{base}/relay").collect()) == expected
 
 
 def test_lookup_stream_uses_dimension_at_batch_time(spark, sf_small):
@@ -134,8 +189,6 @@ def test_lookup_stream_uses_dimension_at_batch_time(spark, sf_small):
 
 
 def test_late_rows_still_raise_alerts_once(spark):
-    import datetime as dt
-    from tidepool.streaming.rematch import read_alerts
     base = tempfile.mkdtemp(prefix="late-")
     feed = os.path.join(base, "feed")
     schema = "attempt_id long, user_id string, status string, event_ts timestamp_ntz, ingest_ts timestamp_ntz"

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import written
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the record
 # number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -22,6 +24,20 @@ def index_within_partition(df: DataFrame, index_col: str = "index",
             .drop("_tp_mid"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in a global ``order``, which must have no ties.
+
+    Spark sorts by range, so rows with equal leading values are also dealt out. The sorted rows are
+    written once with their place in their part; what remains is to add the sizes of the parts before.
+    """
+    parts = written(index_within_partition(df.orderBy(*order), "_tp_place", "_tp_part"), "numbered")
+    sizes = parts.groupBy("_tp_part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("_tp_part")) - F.col("n")
+    starts = sizes.select("_tp_part", before.alias("_tp_before"))
+    return (parts.join(starts, "_tp_part").withColumn(name, F.col("_tp_before") + F.col("_tp_place") + 1)
+            .drop("_tp_part", "_tp_place", "_tp_before"))
+
+
 def index_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                         index_col: str = "index") -> DataFrame:
     """Number rows from 0 within each group of ``groups`` in ``order`` (deterministic form)."""

@@ -120,10 +120,10 @@ def login_lines_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_text(matches: DataFrame) -> DataFrame:
-    """Alert lines for failure-then-success matches."""
+    """Alert lines for failure-then-success matches, with the time of the failure."""
     text = F.format_string("user %s failed at %s and succeeded at %s", F.col("user_id"),
                            format_ntz("fail_ts", millis=True), format_ntz("success_ts", millis=True))
-    return matches.select("fail_id", "user_id", text.alias("alert"))
+    return matches.select("fail_id", "user_id", text.alias("alert"), F.col("fail_ts").alias("first_ts"))
 
 
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----

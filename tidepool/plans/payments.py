@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.timefns import plus_seconds, seconds_between, time_bucket
 from tidepool.operators.ordered import Running, following, running
-from tidepool.operators.rows import any_n
+from tidepool.operators.rows import any_n, numbered
 from tidepool.session import new_scratch_dir
 from tidepool.sinks.files import write_delimited
 from tidepool.sources.files import read_delimited
@@ -143,28 +143,17 @@ def high_value_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_lines(matches: DataFrame) -> DataFrame:
-    """Format high-value pairs as alert text lines."""
+    """Format high-value pairs as alert text lines, with the time of the first payment."""
     gap = seconds_between("first_ts", "second_ts").cast("double")
     line = F.format_string("ALERT account %s: %d then %d within %.3f s",
                            F.col("account_id"), F.col("first_id"), F.col("second_id"), gap)
-    return matches.select("first_id", line.alias("line"))
+    return matches.select("first_id", line.alias("line"), "first_ts")
 
 
 def payments_sorted(spark: SparkSession, folder: str) -> DataFrame:
-    """All distinct payments ranked 1.. by amount descending (nulls last), then payment_id.
-
-    The rank is a running count over the global order. The order is cut into amount buckets
-    (null amounts last), so the numbering runs in parallel per bucket plus a small carry table
-    instead of a single-partition window.
-    """
-    p = payments(spark, folder)
-    # (amount, payment_id range), nulls last: monotone in the order, and a value shared by very
-    # many payments (say every payment of exactly 5,000) is still cut into id ranges. The carry
-    # table holds one row per such bucket, about one per distinct amount.
-    bucket = F.struct(F.col("amount").isNull().alias("absent"), (-F.col("amount")).alias("neg"),
-                      F.shiftright("payment_id", 20).alias("ids"))
-    order = [F.col("amount").desc_nulls_last(), F.col("payment_id").asc()]
-    out = running(p, [], order, bucket, [Running("rank", "count", F.lit(1))])
+    """All distinct payments ranked 1.. by amount descending (nulls last), then payment_id."""
+    out = numbered(payments(spark, folder).select("payment_id", "account_id", "amount"),
+                   [F.col("amount").desc_nulls_last(), F.col("payment_id").asc()], "rank")
     return out.select("rank", "payment_id", "account_id", "amount")
 
 

@@ -6,19 +6,25 @@ streams through :mod:`tidepool.sources.topics`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidepool.functions import jsonfns as J
 from tidepool.functions.timefns import format_ntz
 from tidepool.session import new_scratch_dir
 from tidepool.sinks.files import write_json_lines
+from tidepool.sinks.parts import add_batch, read_values
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.sources.topics import MESSAGE_COLUMNS, distinct_messages
+from tidepool.sources.topics import MESSAGE_COLUMNS, MESSAGE_ID, distinct_messages
 from tidepool.streaming.runner import run_available
 
 ACTIONS_TOPIC = "user-actions"
 PROFILES_TOPIC = "profiles"
+#: Offsets whose messages are stored together.
+OFFSET_RANGE = 1_000_000
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,17 +92,31 @@ def relay_records(msgs: DataFrame, min_id: int = 100) -> DataFrame:
                     F.to_json(F.struct("id", "name")).alias("value"))
 
 
-def relay_profiles_stream(stream: DataFrame, sink_dir: str, checkpoint_dir: str):
-    """Streaming relay: the kept profile records, written to the target with checkpoints.
+def deliver_once(stream: DataFrame, records: Callable[[DataFrame], DataFrame], ids: list[str], sink_dir: str, checkpoint_dir: str):
+    """Write the ``records`` of a message stream to a folder, each once, however late it is delivered again.
 
-    The target here is a folder of records (partition, msg_offset, key, value); a restart
-    resumes after the last committed micro-batch and the folder sink commits each batch once.
+    The target is divided by offset range. A micro-batch is compared with what the target holds for the
+    ranges that it touches, so no identifiers are kept in state. ``ids`` identify a record and include
+    ``msg_offset``.
     """
-    recs = relay_records(stream)
-    out = recs.select("partition", "msg_offset",
-                      F.col("id").cast("string").alias("key"), "value")
-    return run_available(out.writeStream.format("parquet").option("path", sink_dir)
-                         .option("checkpointLocation", checkpoint_dir))
+    spark = stream.sparkSession
+    schema = StructType([*(stream.schema[c] for c in ids), StructField("offsets", LongType()), StructField("batch", LongType())])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        new = records(batch).withColumn("offsets", F.floor(F.col("msg_offset") / OFFSET_RANGE))
+        ranges = [r.offsets for r in new.select("offsets").distinct().collect()]
+        there = read_values(spark, sink_dir, schema, "offsets", ranges, batch_id).select(*ids)
+        add_batch(new.join(there, ids, "left_anti"), sink_dir, "offsets", batch_id)
+
+    return run_available(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
+
+
+def relay_profiles_stream(stream: DataFrame, sink_dir: str, checkpoint_dir: str):
+    """Streaming relay: the kept profile records (partition, msg_offset, key, value), each written once."""
+    def records(batch: DataFrame) -> DataFrame:
+        return relay_records(batch).select("partition", "msg_offset", F.col("id").cast("string").alias("key"), "value")
+
+    return deliver_once(stream, records, ["partition", "msg_offset"], sink_dir, checkpoint_dir)
 
 
 def profile_topic_relay(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,26 +124,23 @@ def profile_topic_relay(spark: SparkSession, folder: str) -> DataFrame:
     base = new_scratch_dir(spark, "profile-relay")
     relay_profiles_stream(stream_table(spark, folder, "topic_messages"), f"{base}/out",
                           f"{base}/checkpoint")
-    got = spark.read.parquet(f"{base}/out")
+    got = spark.read.schema("partition int, msg_offset long, key string, value string").parquet(f"{base}/out")
     v = J.parse("value")
     return got.select("partition", "msg_offset", J.int_field(v, "id").alias("id"),
                       J.str_field(v, "name").alias("name"), "value")
 
 
 def copy_messages_stream(stream: DataFrame, sink_dir: str, checkpoint_dir: str):
-    """Copy every message exactly once: identifiers deduplicated in checkpointed state, and a
-    folder sink whose commit log makes replayed batches invisible."""
-    out = distinct_messages(stream).select(*MESSAGE_COLUMNS)
-    return run_available(out.writeStream.format("parquet").option("path", sink_dir)
-                         .option("checkpointLocation", checkpoint_dir))
+    """Copy every message exactly once."""
+    return deliver_once(stream.select(*MESSAGE_COLUMNS), distinct_messages, MESSAGE_ID, sink_dir, checkpoint_dir)
 
 
 def exactly_once_topic_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the recorded topics as a stream into a fresh target and read the target back."""
     base = new_scratch_dir(spark, "topic-copy")
-    copy_messages_stream(stream_table(spark, folder, "topic_messages"), f"{base}/out",
-                         f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select(*MESSAGE_COLUMNS)
+    source = stream_table(spark, folder, "topic_messages").select(*MESSAGE_COLUMNS)
+    copy_messages_stream(source, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema(source.schema).parquet(f"{base}/out").select(*MESSAGE_COLUMNS)
 
 
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----

@@ -41,11 +41,7 @@ def normalise_kafka(df: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """Each message once: redeliveries repeat (topic, partition, msg_offset) with the same content.
-
-    On a stream this keeps the seen identifiers in the state store, so a redelivery arriving at
-    any later time is still dropped.
-    """
+    """Each message once: redeliveries repeat (topic, partition, msg_offset) with the same content."""
     return df.dropDuplicates(MESSAGE_ID)
 
 

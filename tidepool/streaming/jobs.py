@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parsing import sensor_fields
 from tidepool.functions.timefns import seconds_to_ntz
 from tidepool.plans import logins, payments
-from tidepool.streaming.rematch import rematch_stream
+from tidepool.streaming.rematch import rematch_stream, write_alert_text
 from tidepool.streaming.runner import run_available
 
 
@@ -39,24 +39,26 @@ def ingest_sensor_lines(stream: DataFrame, readings_dir: str, quarantine_dir: st
 
 
 def login_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint_dir: str):
-    """Failure-then-success alerts (5 min) from an out-of-order login stream, each written once."""
+    """Failure-then-success alerts (5 min) from an out-of-order login stream, corrected by late rows."""
     def detect(history: DataFrame) -> DataFrame:
         return logins.alert_text(logins.recovery_matches(logins.normalised(history)))
 
     src = stream.select("attempt_id", "user_id", "status", "event_ts", "ingest_ts")
-    return rematch_stream(spark, src, ["user_id"], "event_ts", logins.RECOVERY_SECONDS, detect,
-                          ["fail_id"], root, checkpoint_dir, text_col="alert")
+    return rematch_stream(spark, src, "event_ts", logins.RECOVERY_SECONDS, detect, root, checkpoint_dir)
 
 
-def payment_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint_dir: str):
-    """High-value pair alerts from a payment stream, appended once each as text lines."""
+def payment_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint_dir: str) -> str:
+    """High-value pair alerts from a payment stream, corrected by late rows.
+
+    Once the available input is consumed, the alerts in force are written as text lines to a new
+    folder, whose path is returned.
+    """
     def detect(history: DataFrame) -> DataFrame:
         p = payments.dedupe_payments(history).where(F.col("amount").isNotNull())
         return payments.alert_lines(payments.high_value_pair_matches(p))
 
-    return rematch_stream(spark, stream.select(*payments.COLUMNS), ["account_id"], "event_ts",
-                          payments.PAIR_WITHIN_SECONDS, detect, ["first_id"], root,
-                          checkpoint_dir, text_col="line")
+    rematch_stream(spark, stream.select(*payments.COLUMNS), "event_ts", payments.PAIR_WITHIN_SECONDS, detect, root, checkpoint_dir)
+    return write_alert_text(spark, root, "line")
 
 
 def drop_null_and_write(df: DataFrame, required: list[str], out_dir: str) -> None:

@@ -1,73 +1,69 @@
-"""Exactly-once pattern alerts over a stream whose rows may arrive late and out of order.
+"""Pattern alerts over a stream whose rows may arrive late and out of order.
 
-Each micro-batch (``foreachBatch``):
+Rows are stored by the day of their event. Every micro-batch stores its own, runs the batch detector
+again for the days whose matches they can change, and publishes the alerts of each such day as a new
+version of that day. An alert that a late row proves wrong is missing from the new version, so the
+newest versions together always hold the matches over all rows so far, however late they came.
 
-1. stores its rows under ``history/batch=<id>/day=<event day>``;
-2. re-runs the batch detector over the stored rows of the keys the batch touched, limited to the
-   event-time span the batch can influence: its own events per key, widened by ``horizon_seconds``
-   (the longest span a match may cover) on both sides. The day partitions keep that read small;
-3. emits only matches whose identifier no earlier batch emitted, under ``alerts/batch=<id>``.
-
-Every write replaces its own ``batch=<id>`` folder and the emitted set is read from earlier
-batches only, so a batch replayed after a restart rewrites exactly what it wrote before: no alert
-is lost or repeated. Because detection sees every stored row near the new ones, a late row counts
-like any other. An alert, once written, is never withdrawn.
+A batch that is replayed after a restart replaces what it wrote before. What a batch reads depends on
+the days that it touches, not on the length of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from tidepool.functions.timefns import plus_seconds
-from tidepool.session import path_exists
+from tidepool.session import new_scratch_dir
+from tidepool.sinks.parts import add_batch, read_values
 from tidepool.streaming.runner import run_available
 
+DAY_SECONDS = 86_400
+
 
-def rematch_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str], ts: str,
-                   horizon_seconds: float, detect: Callable[[DataFrame], DataFrame],
-                   match_id: Sequence[str], root: str, checkpoint_dir: str,
-                   text_col: str | None = None):
-    """Run ``detect`` incrementally over ``stream``; alerts land in ``{root}/alerts``.
+def rematch_stream(spark: SparkSession, stream: DataFrame, ts: str, horizon_seconds: float,
+                   detect: Callable[[DataFrame], DataFrame], root: str, checkpoint_dir: str):
+    """Keep the matches of ``detect`` over all rows of ``stream`` up to date below ``root``.
 
-    ``detect`` must only pair rows of one key that lie within ``horizon_seconds`` of each other
-    (true for patterns with a ``within`` limit). With ``text_col`` the alert text is also
-    appended as plain lines under ``{root}/text``.
+    ``detect`` returns one row per match with ``first_ts``, the time of its first event. A match may
+    depend only on rows from that time until ``horizon_seconds`` later. Rows without a time take part
+    in no match.
     """
-    history_dir, alerts_dir, text_dir = f"{root}/history", f"{root}/alerts", f"{root}/text"
-    keys = list(keys)
+    schema = stream.schema.add("day", DateType()).add("batch", LongType())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        (batch.withColumn("day", F.to_date(ts)).write.mode("overwrite").partitionBy("day")
-         .parquet(f"{history_dir}/batch={batch_id}"))
-        spans = batch.groupBy(*keys).agg(
-            plus_seconds(F.min(ts), -horizon_seconds).alias("_lo"),
-            plus_seconds(F.max(ts), horizon_seconds).alias("_hi"))
-        days = spans.agg(F.to_date(F.min("_lo")).alias("d0"), F.to_date(F.max("_hi")).alias("d1")).first()
-        history = (spark.read.parquet(history_dir)
-                   .where((F.col("batch") <= batch_id) & F.col("day").between(days.d0, days.d1))
-                   .drop("batch", "day"))
-        near = (history.join(spans, keys)
-                .where(F.col(ts).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi"))
-        matches = detect(near)
-        if path_exists(spark, alerts_dir):
-            emitted = (spark.read.parquet(alerts_dir).where(F.col("batch") < batch_id)
-                       .select(*match_id))
-            matches = matches.join(emitted, list(match_id), "left_anti")
-        new = matches.persist()
-        new.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
-        if text_col:
-            new.select(text_col).write.mode("overwrite").text(f"{text_dir}/batch={batch_id}")
-        new.unpersist()
+        batch = batch.where(F.col(ts).isNotNull()).persist()
+        add_batch(batch.withColumn("day", F.to_date(ts)), f"{root}/history", "day", batch_id)
+        # a row can change matches that begin up to the horizon before it
+        reach = F.sequence(F.to_date(plus_seconds(ts, -horizon_seconds)), F.to_date(ts))
+        days = [r.day for r in batch.select(F.explode(reach).alias("day")).distinct().collect()]
         batch.unpersist()
+        if not days:
+            return
+        ahead = range(int(horizon_seconds // DAY_SECONDS) + 2)
+        seen = read_values(spark, f"{root}/history", schema, "day", {d + timedelta(i) for d in days for i in ahead}, batch_id + 1)
+        matches = detect(seen.drop("day", "batch")).withColumn("day", F.to_date("first_ts")).where(F.col("day").isin(days))
+        # a row without a match stands for each day, so that a day may lose its last alert
+        marks = spark.createDataFrame([(d,) for d in days], "day date")
+        add_batch(matches.unionByName(marks, allowMissingColumns=True), f"{root}/alerts", "day", batch_id)
 
-    return run_available(stream.writeStream.foreachBatch(per_batch)
-                         .option("checkpointLocation", checkpoint_dir))
+    return run_available(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """All alerts written so far (the ``batch`` column dropped)."""
-    return spark.read.parquet(f"{root}/alerts").drop("batch")
+    """The alerts in force: those of the newest version of each day."""
+    alerts = spark.read.parquet(f"{root}/alerts")
+    newest = alerts.groupBy("day").agg(F.max("batch").alias("batch"))
+    return alerts.join(newest, ["day", "batch"], "left_semi").where(F.col("first_ts").isNotNull()).drop("day", "batch", "first_ts")
+
+
+def write_alert_text(spark: SparkSession, root: str, column: str) -> str:
+    """Write the alerts in force as text lines to a new folder and return its path."""
+    out = new_scratch_dir(spark, "alert-text")
+    read_alerts(spark, root).select(column).write.text(out)
+    return out
