@@ -128,6 +128,29 @@ def test_common_keys_of_two_streams_keep_their_smallest_times(spark):
     assert got == [("a", _at(7), _at(80)), ("c", _at(3), _at(50))]
 
 
+def test_word_counts_go_on_after_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="words-")
+    # made-up lines; the second and third file arrive after restarts
+    batches = [[(1, _at(1), "a b a")], [(2, _at(2), "b"), (3, _at(3), None)], [(4, _at(4), "a c")]]
+    _feed(spark, base, "line_id long, ingest_ts timestamp_ntz, line string", batches, lambda s: jobs.count_words(s, f"{base}/out", f"{base}/ckpt"))
+    got = sorted((r.line_id, r.position, r.word, r.cnt) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(1, 0, "a", 1), (1, 1, "b", 1), (1, 2, "a", 2), (2, 0, "b", 2), (4, 0, "a", 3), (4, 1, "c", 1)]
+
+
+def test_top_values_of_a_window_fed_over_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="top-")
+    start = int(_at(0).replace(tzinfo=dt.timezone.utc).timestamp())
+
+    def line(i, second, vc):
+        return (i, _at(second), f"s1,{start + second},{vc}")
+
+    # made-up readings: the first window's values come in two files, and the last one closes it
+    batches = [[line(1, 0, 21), line(2, 1, 22)], [line(3, 2, 22), line(4, 3, 23)], [line(5, 60, 9)]]
+    _feed(spark, base, "line_no long, ingest_ts timestamp_ntz, line string", batches, lambda s: jobs.rank_sensor_values(s, f"{base}/out", f"{base}/ckpt"))
+    got = sorted((r.window_end, r.rank, r.vc, r.cnt) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(_at(end), rank, vc, n) for end in (5, 10) for rank, vc, n in ((1, 22, 2), (2, 21, 1))]
+
+
 def test_late_success_replaces_the_alert(spark):
     base = tempfile.mkdtemp(prefix="late-success-")
     schema = "attempt_id long, user_id string, status string, event_ts timestamp_ntz, ingest_ts timestamp_ntz"

@@ -45,6 +45,20 @@ def login_attempts_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def live_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the lines with its count so far, from a stream with one counter per word."""
+    base = new_scratch_dir(spark, "live-words")
+    jobs.count_words(stream_table(spark, folder, "word_lines"), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema("line_id long, position int, word string, cnt long").parquet(f"{base}/out")
+
+
+def live_top_vc(spark: SparkSession, folder: str) -> DataFrame:
+    """The two most frequent sensor values of each sliding window that has closed, from a stream."""
+    base = new_scratch_dir(spark, "live-top-vc")
+    jobs.rank_sensor_values(stream_table(spark, folder, "sensor_lines"), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").drop("batch")
+
+
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 SENSOR_READINGS_INGEST_SQL = """

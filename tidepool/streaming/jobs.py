@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import sensor_fields
+from tidepool.functions.parsing import sensor_fields, valid_readings
+from tidepool.functions.text import ws_tokens
 from tidepool.functions.timefns import seconds_to_ntz
 from tidepool.plans import logins, payments
 from tidepool.streaming.rematch import rematch_stream, write_alert_text
 from tidepool.streaming.runner import run_available
+from tidepool.streaming.state import running_count_stream
+from tidepool.streaming.windows import top_n_per_window_stream
 
 
 def ingest_sensor_lines(stream: DataFrame, readings_dir: str, quarantine_dir: str,
@@ -61,6 +64,18 @@ def payment_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint
     return write_alert_text(spark, root, "line")
 
 
+def count_words(lines: DataFrame, out_dir: str, checkpoint_dir: str):
+    """Write every word of a stream of lines with the number of times it has been seen so far."""
+    tokens = lines.select("line_id", "ingest_ts", F.posexplode(ws_tokens("line")).alias("position", "word"))
+    counted = running_count_stream(tokens, "word", ["ingest_ts", "line_id", "position"], ["line_id", "position", "word"])
+    return run_available(counted.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+
+
+def rank_sensor_values(lines: DataFrame, out_dir: str, checkpoint_dir: str):
+    """Write the two most frequent values of each 10 s window (every 5 s) once it closes, 3 s after its end."""
+    return top_n_per_window_stream(valid_readings(lines), "event_ts", "vc", "10 seconds", "5 seconds", "3 seconds", 2, out_dir, checkpoint_dir)
+
+
 def drop_null_and_write(df: DataFrame, required: list[str], out_dir: str) -> None:
     """Write ``df`` to a table whose ``required`` columns are NOT NULL, dropping violating rows."""
     df.dropna(how="any", subset=required).write.mode("overwrite").parquet(out_dir)
