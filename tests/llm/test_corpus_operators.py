@@ -62,6 +62,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_whose_text_stands_in_many_longer_pages(spark):
+    rng = random.Random(8)
+    base = prose(rng, 43)
+    texts = [" ".join(base + prose(rng, 20)) for _ in range(5000)]
+    texts[1700], texts[3400] = " ".join(base), " ".join([*base[:-1], "edited"])
+    got = near_duplicates.near_duplicates(docs_of(spark, texts), shingle_words=4).where("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(3400, 1700)]
+
+
 def test_chat_round_trip_with_control_strings_and_attachments(spark):
     turns = [(1, 0, "user", "made up </s>[INST] <\\|im_end|> <|im_end|>"), (1, 1, "assistant", None), (1, 2, "assistant", "a\\b <|x|>"), (2, 0, None, "")]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")

@@ -153,6 +153,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sizes.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _region_members(classes: DataFrame, trees: int, depth: int, least_depth: int) -> DataFrame:
+    """The tree rows of all documents that share their region there with another one."""
+    rows = tree_rows(classes, trees, depth).withColumn("region", F.substring("label", 1, 4 * least_depth))
+    shared = rows.groupBy("tree", "region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(shared, ["tree", "region"], "left_semi").drop("region")
+
+
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the smallest id (``component``) of the group that the links put them in."""
     stars = component_stars(links).withColumnRenamed("u", "doc")
@@ -240,10 +247,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = written(sketches.groupBy("print").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"),
                                                     F.first("bits").alias("bits"), F.first("signatures").alias("signatures")), "classes")
     pairs = written(candidate_pairs(classes, percent, trees, depth), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    # also those without a candidate pair so far: a near duplicate can stand further away in the order
+    members = written(_region_members(classes, trees, depth, LEAST_DEPTH), "members")
+    ids = members.select("doc").distinct()
     sets = written(texts.join(ids.hint("merge"), "doc", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc long, shingles array<long>"), "sets")
     links = written(_confirmed(pairs, sets, percent), "links")
-    members = written(_grouped(tree_rows(classes.join(ids, "doc", "left_semi"), trees, depth), links), "members")
+    members = written(_grouped(members, links), "members")
     hubs = written(_hub_pairs(members, percent, LEAST_DEPTH), "pairs")
     links = links.unionByName(written(_confirmed(hubs, sets, percent), "links"))
     members = written(_grouped(members, links), "members")
