@@ -154,6 +154,14 @@ def test_leaks_equal_substring_search(spark):
     assert {r.doc_id: r.item_id for r in got} == planted and len(got) == len(planted)
 
 
+def test_leaks_of_an_item_listed_under_two_ids(spark):
+    rng = random.Random(9)
+    item = " ".join(prose(rng, 80)) + ". " + " ".join(prose(rng, 5)) + "."
+    texts = [" ".join([*prose(rng, 50), item, *prose(rng, 50)]), " ".join(prose(rng, 200))]
+    got = decontamination.find_leaks(docs_of(spark, texts), spark.createDataFrame([(1, item), (2, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 1), (0, 2)]
+
+
 def test_search_finds_all_items_above_the_threshold():
     rng = random.Random(6)
     texts = [" ".join(prose(rng, 30)) for _ in range(60)]

@@ -128,10 +128,11 @@ def _passages(index: TestItems, words, threshold: float) -> Iterator[tuple[int,
     A passage is two strides long and starts every stride, so some passage holds any item whole.
     """
     hit, term = index.places(words.hashes)
-    rare = ~index.common[term]
-    every, hit, term = (hit, term), hit[rare], term[rare]
     if not len(hit):
         return
+    # common words alone can reach the threshold, so a text without rarer ones is searched too
+    rare = ~index.common[term]
+    every, hit, term = (hit, term), hit[rare], term[rare]
     sizes = np.diff(words.offsets)
     first = np.concatenate([[0], np.cumsum(-(-sizes // index.stride))])
     text = np.searchsorted(words.offsets, hit, side="right") - 1
