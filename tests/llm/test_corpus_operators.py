@@ -187,6 +187,15 @@ def test_packing_places_every_token_once_without_conflicts(spark):
         assert len(set(sources)) == len(sources) and one.doc_id.map(lambda d: about[d][1]).is_unique
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    words = prose(random.Random(10), 60)
+    texts = [" ".join(words), " ".join(words).upper(), "  ".join(words), " ".join([*words[:-1], "edited"]), " \n ", " \n ", "another text"]
+    rows = [(i, t, "en", f"source {i}", 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    place = {r.doc_id: r.sequence_id for r in packing.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(place) == len(texts) and len({place[i] for i in range(4)}) == 4 and place[4] != place[5]
+
+
 def test_encoder_equals_plain_encoding():
     encoder = Encoder.read()
     for text in ["", "one", " lead", "two  spaces\n\n x", "it's a\nline, isn't it? 12 345", "naïve Übung\u2003wide\u00a0x y", "a b a b a"]:

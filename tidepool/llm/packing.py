@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.tokens import Encoder, vocabulary_path
 from tidepool.session import written
 from tidepool.sources.tables import read_table
@@ -110,6 +111,13 @@ def document_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     return texts.mapInArrow(run, "doc_id long, n_tokens long, source string, cluster long")
 
 
+def with_duplicate_groups(lengths: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lengths`` with groups of near duplicates as clusters; texts without words keep that of their exact copies."""
+    found = groups.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("component"))
+    return lengths.join(found, "doc_id", "left").withColumn("cluster", F.coalesce("component", "cluster")).drop("component")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences of 2,048 tokens from all documents."""
-    return pack_documents(written(document_lengths(read_table(spark, folder, "documents")), "lengths"))
+    """Training sequences of 2,048 tokens from all documents, near duplicates apart."""
+    docs = read_table(spark, folder, "documents")
+    return pack_documents(written(with_duplicate_groups(document_lengths(docs), near_duplicates(docs, shingle_words=4)), "lengths"))
