@@ -223,6 +223,13 @@ def test_license_texts_are_aligned(spark):
     assert got == [(0, "Apache-2.0"), (1, "Apache-2.0"), (2, "MIT"), (2, "MIT")]
 
 
+def test_licenses_like_others_keep_their_names(spark):
+    asked = [("Released under the BSD License.", "BSD"), ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Released under the Foo License.", None)]
+    asked += [(text, name) for name, text in license_scan.TEMPLATES]
+    got = [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs_of(spark, [f"some {t} words" for t, _ in asked])).collect()]
+    assert sorted(got) == [(i, name) for i, (_, name) in enumerate(asked) if name]
+
+
 @pytest.mark.parametrize("a, b, n", [([1, 2, 3, 4], [1, 9, 3, 4], 3), ([1, 2], [2, 1], 1), ([], [1], 0), ([5, 1, 5, 2, 5], [5, 1, 5, 3, 2, 5], 5)])
 def test_patience_alignment(a, b, n):
     pairs = license_scan.align(a, b)

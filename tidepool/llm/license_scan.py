@@ -2,7 +2,8 @@
 
 Words that occur once in the template and once in the passage are anchors. The longest run of anchors
 that keeps its order in both is trusted; the gaps between them are aligned in the same way. The share of
-the template's words that find a partner is its coverage.
+the template's words that find a partner is its coverage. The words that tell a license from others like it
+must all find theirs, with no foreign word between them.
 
 Only passages that hold a template's rarest words are aligned. Each is cut around one occurrence of such
 a word, so that a notice repeated in a document does not spoil its own anchors.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.licenses import TEMPLATES
+from tidepool.llm.licenses import MARKS, TEMPLATES
 from tidepool.llm.words import PUNCTUATION, text_chunks, words_of
 from tidepool.sources.tables import read_table
 
@@ -70,23 +71,46 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 class Template:
     """The words of one license text and where to look for it."""
 
-    def __init__(self, name: str, words: np.ndarray, spread: Counter):
+    def __init__(self, name: str, words: np.ndarray, spread: Counter, marks: list[list[int]]):
         self.name, self.words = name, words.tolist()
         self.slack = 3 + len(words) // 5
+        self.marks = [at for mark in marks if (at := self._places(mark))]
         # More words than may be missing, those in the fewest templates first: a passage that covers
         # enough of the template holds one of them.
         once = sorted(set(self.words), key=lambda w: (spread[w], self.words.count(w), self.words.index(w)))
         missing, self.keys = int((1 - COVERAGE) * len(words)), []
         while once and sum(self.words.count(w) for w in self.keys) <= missing:
             self.keys.append(once.pop(0))
+        if self.marks:      # must all be there, so the rarest of them is enough
+            self.keys = [min((self.words[i] for at in self.marks for i in at), key=lambda w: (spread[w], self.words.count(w)))]
+
+    def _places(self, mark: list[int]) -> list[int]:
+        """Where the mark's words stand in the template, in order; empty if one is missing."""
+        at: list[int] = []
+        for word in mark:
+            start = at[-1] + 1 if at else 0
+            if word not in self.words[start:]:
+                return []
+            at.append(self.words.index(word, start))
+        return at
+
+    def is_named(self, pairs: list[tuple[int, int]]) -> bool:
+        """Whether every mark is aligned without a foreign word inside."""
+        to = dict(pairs)
+        return all(all(i in to for i in at) and to[at[-1]] - to[at[0]] + 1 == sum(at[0] <= i <= at[-1] for i in to) for at in self.marks)
+
+
+def _word_lists(texts: list[str]) -> list[np.ndarray]:
+    (_, data, bounds), = text_chunks(pa.array(texts, pa.string()), limit=1 << 62)
+    w = words_of(data, bounds, PUNCTUATION)
+    return [w.hashes[a:b] for a, b in zip(w.offsets, w.offsets[1:])]
 
 
 def _templates(texts: list[tuple[str, str]]) -> list[Template]:
-    (_, data, bounds), = text_chunks(pa.array([t for _, t in texts], pa.string()), limit=1 << 62)
-    w = words_of(data, bounds, PUNCTUATION)
-    words = [w.hashes[a:b] for a, b in zip(w.offsets, w.offsets[1:])]
+    words = _word_lists([t for _, t in texts])
     spread = Counter(x for one in words for x in set(one.tolist()))
-    return [Template(name, one, spread) for (name, _), one in zip(texts, words) if len(one)]
+    marks = {name: [x.tolist() for x in _word_lists(MARKS[name])] for name, _ in texts if name in MARKS}
+    return [Template(name, one, spread, marks.get(name, [])) for (name, _), one in zip(texts, words) if len(one)]
 
 
 def _best_spans(template: Template, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
@@ -100,7 +124,7 @@ def _best_spans(template: Template, words: np.ndarray, at: np.ndarray) -> Iterat
         for place in [i for i, w in enumerate(template.words) if w == words[p]]:
             start = max(done + 1, p - place - template.slack)
             pairs = align(template.words, words[start:p - place + size + template.slack].tolist())
-            if len(pairs) >= COVERAGE * size and (best is None or len(pairs) > best[0]):
+            if len(pairs) >= COVERAGE * size and template.is_named(pairs) and (best is None or len(pairs) > best[0]):
                 best = (len(pairs), start + pairs[0][1], start + pairs[-1][1])
         if best:
             done = best[2]

@@ -10,6 +10,12 @@ _GPL = """This program is free software: you can redistribute it and/or modify i
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
 
+_BSD_3 = _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+
+_MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+_CC0 = """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."""
+
 #: (license, text); a license can have several texts.
 TEMPLATES = [
     ("MIT", _MIT),
@@ -25,4 +31,46 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", _GPL.replace("version 3", "version 2")),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("AGPL-3.0", _GPL.replace("GNU General", "GNU Affero General")),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("LGPL-3.0", _GPL.replace("GNU General", "GNU Lesser General")),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", _GPL.replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1")),
+    ("MPL-2.0", _MPL),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("BSD-3-Clause", _BSD_3),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD", "Licensed under the BSD License."),
+    ("CC0-1.0", _CC0),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
+
+#: Words that tell a license from others like it. Where a text of the license holds such a phrase, a notice must
+#: hold its words too, with no foreign word between them.
+MARKS = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache 2.0"],
+    "GPL-3.0": ["GNU General", "3"],
+    "GPL-2.0": ["GNU General", "2"],
+    "AGPL-3.0": ["GNU Affero General", "3"],
+    "LGPL-3.0": ["GNU Lesser General", "3"],
+    "LGPL-2.1": ["GNU Lesser General", "2.1"],
+    "MPL-2.0": ["Mozilla 2.0"],
+    "BSD-3-Clause": ["endorse", "BSD 3-Clause"],
+    "BSD-2-Clause": ["BSD 2-Clause"],
+    "BSD": ["BSD License"],
+    "CC0-1.0": ["waived", "CC0 1.0"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0", "CC BY 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+}
