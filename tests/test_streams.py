@@ -245,3 +245,19 @@ def test_running_totals_stream_equals_batch(spark, sf_small):
     tot = {r.payment_id: round(r.total, 6) for r in payments.running_spend(spark, sf_small).collect()}
     mins = {r.payment_id: r.min_payment_id for r in payments.running_min_payment(spark, sf_small).collect()}
     assert got == {k: (avg[k], tot[k], mins[k]) for k in avg}
+
+
+def test_a_frequent_word_is_counted_by_many_tasks(spark):
+    base = tempfile.mkdtemp(prefix="hot-word-")
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=i), "hot hot") for i in range(80)]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        _feed(spark, base, "line_id long, ingest_ts timestamp_ntz, line string", [rows[:40], rows[40:]],
+              lambda stream: jobs.count_words(stream, f"{base}/out", f"{base}/ckpt"))
+    finally:
+        spark.conf.set(key, "true")
+    got = spark.read.parquet(f"{base}/out").withColumn("file", F.input_file_name()).orderBy("line_id", "position").collect()
+    assert [r.cnt for r in got] == list(range(1, 161))
+    assert len({r.file for r in got if r.line_id >= 40}) > 1

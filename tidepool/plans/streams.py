@@ -49,7 +49,7 @@ def live_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of the lines with its count so far, from a stream with one counter per word."""
     base = new_scratch_dir(spark, "live-words")
     jobs.count_words(stream_table(spark, folder, "word_lines"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.schema("line_id long, position int, word string, cnt long").parquet(f"{base}/out")
+    return spark.read.schema("line_id long, position int, word string, cnt long").parquet(f"{base}/out").drop("batch")
 
 
 def live_top_vc(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import sensor_fields, valid_readings
 from tidepool.functions.text import ws_tokens
-from tidepool.functions.timefns import seconds_to_ntz
+from tidepool.functions.timefns import seconds_to_ntz, time_bucket
+from tidepool.operators.ordered import Running, running
 from tidepool.plans import logins, payments
+from tidepool.plans.words import ARRIVAL_BUCKET_SECONDS
 from tidepool.streaming.rematch import rematch_stream, write_alert_text
 from tidepool.streaming.runner import run_available
-from tidepool.streaming.state import running_count_stream
 from tidepool.streaming.windows import top_n_per_window_stream
 
 
@@ -65,10 +66,27 @@ def payment_alerts(spark: SparkSession, stream: DataFrame, root: str, checkpoint
 
 
 def count_words(lines: DataFrame, out_dir: str, checkpoint_dir: str):
-    """Write every word of a stream of lines with the number of times it has been seen so far."""
-    tokens = lines.select("line_id", "ingest_ts", F.posexplode(ws_tokens("line")).alias("position", "word"))
-    counted = running_count_stream(tokens, "word", ["ingest_ts", "line_id", "position"], ["line_id", "position", "word"])
-    return run_available(counted.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    """Write every word of a stream of lines with the number of times it has been seen so far.
+
+    Each micro-batch writes its own ``batch=<id>`` folders (replaced on replay): its words, and beside the
+    checkpoint one total per word. The totals of the batch before come first in the order of the next one,
+    so a frequent word is counted by many tasks.
+    """
+    totals = f"{checkpoint_dir}/word-totals"
+    order = ["ingest_ts", "line_id", "position"]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.select("line_id", "ingest_ts", F.posexplode(ws_tokens("line")).alias("position", "word")).withColumn("times", F.lit(1).cast("long"))
+        new = seen.withColumn("new", F.lit(True))
+        if batch_id:
+            before = batch.sparkSession.read.schema("word string, times long").parquet(f"{totals}/batch={batch_id - 1}")
+            seen = seen.unionByName(before, allowMissingColumns=True)
+            new = new.unionByName(before.withColumn("new", F.lit(False)), allowMissingColumns=True)
+        counted = running(new, ["word"], order, time_bucket("ingest_ts", ARRIVAL_BUCKET_SECONDS), [Running("cnt", "sum", F.col("times"))])
+        counted.where("new").select("line_id", "position", "word", "cnt").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        seen.groupBy("word").agg(F.sum("times").alias("times")).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
+
+    return run_available(lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
 
 
 def rank_sensor_values(lines: DataFrame, out_dir: str, checkpoint_dir: str):
