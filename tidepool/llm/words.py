@@ -7,7 +7,7 @@ shingles are known by 64-bit hashes, which are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,6 +95,15 @@ def words_of(data: np.ndarray, bounds: np.ndarray, parted_by: np.ndarray = SPACE
     return Words(start, end, hashes, np.searchsorted(start, bounds), data, bounds)
 
 
+def start_hashes(words: Words, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each size, one hash for the first ``size`` bytes of every word, or for all of a shorter one."""
+    power, inverse = _power_tables(len(words.data) + 1)
+    total = np.zeros(len(words.data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[words.data] * power[:len(words.data)], out=total[1:])
+    for size in sizes:
+        yield mixed((total[np.minimum(words.start + size, words.end)] - total[words.start]) * inverse[words.start])
+
+
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every run of ``size`` consecutive words."""
     runs = np.zeros(len(hashes), dtype=np.uint64)
