@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ FORMATTED = ("conv_id long, n_turns long, formatted string, loss_spans array<str
              "attachments array<struct<number:int,turn:int,kind:string,uri:string,tokens:long>>, attachment_tokens long")
 
 
+ATTACHMENTS = ("image", "audio", "document")
+
+
 def escape(text: str) -> str:
     """Put a backslash behind the first character of every control string; :func:`unescape` undoes it."""
     return _RAW.sub(r"\1\\\2\3", text)
@@ -69,11 +73,17 @@ class PartVisitor:
         return f"<|{kind}:{number}|>"
 
 
+def _joined(parts: Iterable[dict]) -> Iterator[dict]:
+    """The parts with neighbouring text parts as one, so that no control string can be put together from several."""
+    for kind, same in groupby(parts, lambda part: part["kind"] if part["kind"] in ATTACHMENTS else "text"):
+        yield from same if kind in ATTACHMENTS else [{"kind": "text", "text": "".join(part["text"] or "" for part in same)}]
+
+
 def _format(turns: list[dict], settings: dict) -> dict:
     visitor, pieces, spans, at = PartVisitor(**settings), [], [], 0
     for i, turn in enumerate(turns):
         head = START + escape(turn["role"] or "") + BODY
-        body = "".join(visitor.visit(part, i) for part in turn["parts"] or ())
+        body = "".join(visitor.visit(part, i) for part in _joined(turn["parts"] or ()))
         if turn["role"] == "assistant":
             spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
         pieces += (head, body, END)
