@@ -70,7 +70,9 @@ class ContextTrees:
 
 
 def learn_languages(counts: list[tuple[str, int, int]]) -> ContextTrees:
-    """Freeze counts of ``(language, four bytes, n)``, the last byte being the one predicted."""
+    """Freeze counts of ``(language, four bytes, n)``, the last byte being the one predicted. Without any no language is known."""
+    if not counts:
+        return ContextTrees([], np.zeros(256, dtype=np.int64), 0, 1, np.zeros(1, dtype=np.int64), np.zeros((1, 0), dtype=np.float32))
     languages = sorted({x[0] for x in counts})
     number = {x: i for i, x in enumerate(languages)}
     lang = np.array([number[x[0]] for x in counts], dtype=np.int64)
@@ -119,12 +121,35 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, bounds: np.ndarray) -> n
         context = context * trees.size + _history(symbols, bounds, back, trees.space)
     each = trees.costs[trees.nodes[context] * trees.size + symbols]
     out = np.zeros((len(bounds) - 1, len(trees.languages)))
-    full = np.flatnonzero(np.diff(bounds))
+    full = np.flatnonzero(np.diff(bounds)) if trees.languages else []
     if len(full):
         out[full] = np.add.reduceat(each, bounds[:-1][full], axis=0, dtype=np.float64)
     return out
 
 
+def has_letter(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which of the joined texts hold a letter of any script."""
+    start, end = bounds[:-1], bounds[1:]
+    out = np.zeros(len(start), dtype=bool)
+    latin = np.flatnonzero(_READ[data] != 0x20)
+    latin = latin[data[latin] < 128]
+    out[np.searchsorted(bounds, latin, side="right") - 1] = True
+    for i in np.flatnonzero(~out & (end > start)).tolist():
+        out[i] = any(map(str.isalpha, data[start[i]:end[i]].tobytes().decode()))
+    return out
+
+
+def likeliest(trees: ContextTrees, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each text's language (one past the last for none) and its posterior probability."""
+    n, letters = len(bounds) - 1, has_letter(data, bounds)
+    if not trees.languages:
+        return np.zeros(n, dtype=np.int64), np.zeros(n)
+    nats = code_lengths(trees, data, bounds)
+    share = np.exp(nats.min(axis=1, keepdims=True) - nats)
+    share /= share.sum(axis=1, keepdims=True)
+    return np.where(letters, nats.argmin(axis=1), len(trees.languages)), np.where(letters, share.max(axis=1), 0.0)
+
+
 def _predict(trees: ContextTrees):
     names = np.array([*trees.languages, UNKNOWN], dtype=object)
 
@@ -132,12 +157,7 @@ def _predict(trees: ContextTrees):
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
                 n = len(bounds) - 1
-                nats = code_lengths(trees, data, bounds)
-                share = np.exp(nats.min(axis=1, keepdims=True) - nats)
-                share /= share.sum(axis=1, keepdims=True)
-                letters = batch.column("letters").slice(row, n).fill_null(False).to_numpy(zero_copy_only=False)
-                best = np.where(letters, nats.argmin(axis=1), len(trees.languages))
-                score = np.where(letters, share.max(axis=1), 0.0)
+                best, score = likeliest(trees, data, bounds)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, n), pa.array(names[best], pa.string()), pa.array(score)],
                                                  names=["doc_id", "lang_pred", "score"])
 
@@ -157,9 +177,9 @@ def train_language_id(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Co
 def predict_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; the score is the language's posterior probability.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("text").rlike(r"\p{L}").alias("letters"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(_predict(trees), "doc_id long, lang_pred string, score double")
 
 

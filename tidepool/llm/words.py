@@ -7,11 +7,12 @@ shingles are known by 64-bit hashes, which are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Text bytes worked on at once; a longer text is worked on alone.
 CHUNK_BYTES = 2_000_000
@@ -23,6 +24,7 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.zeros(256, dtype=bool)
 PUNCTUATION[[i for i in range(128) if not chr(i).isalnum()]] = True
 _BYTE = np.random.Generator(np.random.PCG64(20240301)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
+_EXACT = _BYTE.copy()
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _powers = (np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64))
 
@@ -75,6 +77,19 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         row = stop
 
 
+def where_texts(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` passes ``keep``, which is given joined texts and the byte range of each.
+
+    Rows are judged where they are read, so that no text is moved or joined back to its verdict.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_chunks(batch.column("text")):
+                yield batch.slice(row, len(bounds) - 1).filter(pa.array(keep(data, bounds)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def words_of(data: np.ndarray, bounds: np.ndarray, parted_by: np.ndarray = SPACES) -> Words:
     """Split joined texts into words; no word crosses from one text into the next."""
     n = len(data)
@@ -95,6 +110,14 @@ def words_of(data: np.ndarray, bounds: np.ndarray, parted_by: np.ndarray = SPACE
     return Words(start, end, hashes, np.searchsorted(start, bounds), data, bounds)
 
 
+def exact_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each byte range, with A-Z told from a-z."""
+    power, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_EXACT[data] * power[:len(data)], out=total[1:])
+    return mixed((total[end] - total[start]) * inverse[start])
+
+
 def start_hashes(words: Words, sizes: Sequence[int]) -> Iterator[np.ndarray]:
     """For each size, one hash for the first ``size`` bytes of every word, or for all of a shorter one."""
     power, inverse = _power_tables(len(words.data) + 1)
