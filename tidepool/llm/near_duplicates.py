@@ -239,7 +239,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose shingle sets overlap by at least ``percent`` % of their union.
 
     Returns ``doc_id, n_shingles, component_id, kept`` for every row of ``docs``: the size of its
-    set, the smallest id in its group, and whether that is its own id.
+    set, the smallest id in its group, and whether that is its own id. Null texts and those without words
+    have no shingles and are linked with nothing. Rows with the same id count as one document and get the
+    same values; if their texts differ, it is in the group of each of them that has the smallest id. An
+    empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketches = written(texts.mapInArrow(_sketches(shingle_words, trees, depth),
@@ -259,7 +262,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = written(_remaining_pairs(members, sets, percent, LEAST_DEPTH).join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(written(_confirmed(rest, sets, percent), "links"))
     groups = _grouped(classes.select("print", "doc"), links).select("print", F.col("component").alias("component_id"))
-    known = sketches.join(groups, "print").select(F.col("doc").alias("_doc"), "n_shingles", "component_id")
+    known = (sketches.join(groups, "print").groupBy(F.col("doc").alias("_doc"))
+             .agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id")))
     out = texts.select("doc").join(known, F.col("doc") == F.col("_doc"), "left")
     component = F.coalesce("component_id", "doc")
     return out.select(F.col("doc").alias("doc_id"), F.coalesce("n_shingles", F.lit(0)).cast("long").alias("n_shingles"),
