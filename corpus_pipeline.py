@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import find_leaks
-from tidepool.llm.language_id import UNKNOWN, held_out, predict_languages, train_language_id
-from tidepool.llm.line_quality import GOOD, quality_model, score_documents
+from tidepool.llm.language_id import held_out, likeliest, train_language_id
+from tidepool.llm.line_quality import GOOD, line_features, quality_model
 from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.packing import document_lengths, pack_documents
+from tidepool.llm.words import where_texts
 from tidepool.session import written
 from tidepool.sources.tables import read_table
 
@@ -22,37 +23,55 @@ from tidepool.sources.tables import read_table
 SURE_LANGUAGE = 0.5
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``ids``, which are written first: Spark then knows whether they are few."""
+    ids = written(ids.select(F.col("doc_id").alias("_gone")).distinct(), "gone")
+    return docs.join(ids, F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are mostly made of good lines."""
+    """Documents that are mostly made of good lines. Null texts and those without words go.
+
+    Without any labelled document to learn from, all others stay.
+    """
     field = quality_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return _kept(docs, score_documents(docs, field).where(F.col("score") >= GOOD))
+    return where_texts(docs, lambda data, bounds: field.scores(*line_features(data, bounds)) >= GOOD)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the corpus is labelled with."""
+    """Documents in one of the languages that the corpus is labelled with. Null texts and those without a letter go.
+
+    Without any labelled document to learn from, all documents stay.
+    """
     trees = train_language_id(read_table(spark, folder, "documents").where(~held_out(F.col("doc_id"))))
-    found = predict_languages(docs, trees)
-    return _kept(docs, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= SURE_LANGUAGE)))
+    if not trees.languages:
+        return docs
+
+    def keep(data, bounds):
+        best, score = likeliest(trees, data, bounds)
+        return (best < len(trees.languages)) & (score >= SURE_LANGUAGE)
+
+    return where_texts(docs, keep)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return _kept(docs, near_duplicates(docs).where("kept"))
+    """One document, that with the smallest id, of each group of near duplicates, and one row of each id."""
+    groups = written(near_duplicates(docs).select("doc_id", "kept"), "groups")
+    again = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.first("kept").alias("kept")).where(F.col("rows") > 1)
+    out = _without(docs, groups.where("not kept"))
+    if again.isEmpty():
+        return out
+    once = out.join(again.select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return _without(out, again).unionByName(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of the remaining documents."""
+    """Training sequences of the remaining documents; those without tokens are in none."""
     return pack_documents(written(document_lengths(docs), "lengths"))
 
 
