@@ -36,7 +36,8 @@ def scores(model, texts):
 def test_unseen_toxic_documents_are_found(spark):
     rng = random.Random(1)
     rows = [(i, text(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
-    model = toxicity.train_toxicity(spark.createDataFrame(rows[:400], "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame([*rows[:400], rows[0]], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(known, known)
     odd = [(900, None, 0), (901, "", 0), (902, " \n!", 0), (903, sentence(rng) * 20_000 + " zonk blarg", 1), (903, "quiet words", 0)]
     asked = spark.createDataFrame([*rows[400:], *odd], "doc_id long, text string, toxic int").withColumn("score", F.lit("x")).withColumn("row", F.lit("x"))
     got = toxicity.score_toxicity(asked, model).collect()
@@ -65,7 +66,8 @@ def test_naming_a_group_is_not_blamed():
 
 @pytest.mark.parametrize("rows", [[], [(1, None, 1), (2, "words", None)], [(1, "", 0), (2, "only clean words", 0)]])
 def test_without_usable_labels_all_is_clean(spark, rows):
-    model = toxicity.train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(known, known)
     asked = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     assert all(r.score < toxicity.TOXIC for r in toxicity.score_toxicity(asked, model).collect())
     assert toxicity.score_toxicity(asked.limit(0), model).count() == 0

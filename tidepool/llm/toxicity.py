@@ -194,15 +194,20 @@ def _counterfactuals(vocabulary: _Vocabulary, word: np.ndarray, identities: Sequ
     return np.array(pairs, dtype=np.int64).reshape(-1, 2), np.array(weight, dtype=np.float64)
 
 
-def train_toxicity(labelled: DataFrame, sample_docs: tuple[int, int] = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS, identities: Sequence[Sequence[str]] = IDENTITIES,
-                   fairness: float = FAIRNESS) -> ToxicityModel:
-    """Learn from ``doc_id, text, toxic``: at most ``sample_docs`` whole clean and toxic texts, none of more than ``sample_chars`` characters.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: tuple[int, int] = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS,
+                   identities: Sequence[Sequence[str]] = IDENTITIES, fairness: float = FAIRNESS) -> ToxicityModel:
+    """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
-    Rows with another label, or without text, are not learned from. Without any row all texts count as clean.
+    At most ``sample_docs`` whole clean and toxic texts are used, none of more than ``sample_chars`` characters,
+    and one row of each id. Other labels than 0 and 1 are not learned from. Without any row all texts count as clean.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= sample_chars)).select("text", "toxic", F.xxhash64("doc_id", "text").alias("place"))
-    each = [usable.where(F.col("toxic") == label).orderBy("place").limit(sample_docs[label]) for label in (0, 1)]
-    rows = each[0].unionByName(each[1]).select("text", F.col("toxic").cast("double").alias("toxic")).toArrow()
+    short = docs.where(F.length("text") <= sample_chars).select("doc_id")
+    known = short.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("double").alias("toxic")), "doc_id").distinct()
+    clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs[label]) for label in (0, 1))
+    # the sample is bounded, so its ids can go to where the texts are
+    chosen = F.broadcast(clean.unionByName(toxic))
+    texts = docs.where(F.length("text") <= sample_chars).select("doc_id", "text")
+    rows = texts.join(chosen, "doc_id").dropDuplicates(["doc_id"]).select("text", "toxic").toArrow()
     return fit_toxicity(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), identities, fairness)
 
 
@@ -226,5 +231,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
     known = read_table(spark, folder, "labels").where(~unseen(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").join(known, "doc_id")))
+    scored = score_toxicity(docs, train_toxicity(docs, known))
     return scored.select("doc_id", unseen(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
