@@ -12,6 +12,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.tokens import Encoder, vocabulary_path
+from tidepool.llm.words import text_chunks
 from tidepool.session import written
 from tidepool.sources.tables import read_table
 
@@ -103,8 +105,8 @@ def document_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.read(path)
         for batch in batches:
-            n = [len(encoder.encode(x.as_py() or "")) // 2 for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), batch.column("source"), batch.column("cluster")],
+            n = [encoder.count(data, bounds) for _, data, bounds in text_chunks(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(n) if n else [], pa.int64()), batch.column("source"), batch.column("cluster")],
                                              names=["doc_id", "n_tokens", "source", "cluster"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("cluster"))

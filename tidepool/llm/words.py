@@ -93,7 +93,7 @@ def where_texts(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.nda
 def words_of(data: np.ndarray, bounds: np.ndarray, parted_by: np.ndarray = SPACES) -> Words:
     """Split joined texts into words; no word crosses from one text into the next."""
     n = len(data)
-    inside = ~parted_by[data]
+    inside = ~parted_by.take(data)
     first, last = inside.copy(), inside.copy()
     if n:
         first[1:] &= ~inside[:-1]
@@ -105,7 +105,7 @@ def words_of(data: np.ndarray, bounds: np.ndarray, parted_by: np.ndarray = SPACE
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     power, inverse = _power_tables(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * power[:n], out=total[1:])
+    np.cumsum(_BYTE.take(data) * power[:n], out=total[1:])
     hashes = mixed((total[end] - total[start]) * inverse[start])
     return Words(start, end, hashes, np.searchsorted(start, bounds), data, bounds)
 
@@ -114,7 +114,7 @@ def exact_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     """One hash for each byte range, with A-Z told from a-z."""
     power, inverse = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_EXACT[data] * power[:len(data)], out=total[1:])
+    np.cumsum(_EXACT.take(data) * power[:len(data)], out=total[1:])
     return mixed((total[end] - total[start]) * inverse[start])
 
 
@@ -122,7 +122,7 @@ def start_hashes(words: Words, sizes: Sequence[int]) -> Iterator[np.ndarray]:
     """For each size, one hash for the first ``size`` bytes of every word, or for all of a shorter one."""
     power, inverse = _power_tables(len(words.data) + 1)
     total = np.zeros(len(words.data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[words.data] * power[:len(words.data)], out=total[1:])
+    np.cumsum(_BYTE.take(words.data) * power[:len(words.data)], out=total[1:])
     for size in sizes:
         yield mixed((total[np.minimum(words.start + size, words.end)] - total[words.start]) * inverse[words.start])
 
