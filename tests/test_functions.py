@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonfns as J
+from tidepool.functions import text
 from tidepool.functions.parsing import sensor_fields
 from tidepool.functions.text import java_trim, split_drop_trailing, ws_tokens
 from tidepool.operators.relational import latest_per_key
@@ -122,3 +123,15 @@ def test_login_lines_never_fail(spark):
     got = parse_login_lines(spark.createDataFrame(rows, "attempt_id int, line string")).orderBy("attempt_id").collect()
     assert [(r.user, r.status, r.readable) for r in got] == [
         ("u1", "success", True), *[("unknown", "fail", False)] * 4, ("a", "b", True), ("", "x", True)]
+
+
+def test_only_the_ends_of_a_text_are_trimmed(spark):
+    # made-up texts with line breaks that a regular expression's end mark would skip
+    df = spark.createDataFrame([("a b \r",), (" a \u2028",), ("\t \ta\t \t",), (" \n ",), (None,)], "s string")
+    got = [tuple(r) for r in df.select(text.ws_tokens("s"), text.trim_spaces_tabs("s"), text.java_trim("s")).collect()]
+    assert got == [(["a", "b", "\r"], "a b \r", "a b"), (["a", "\u2028"], "a \u2028", "a \u2028"), (["a"], "a", "a"), (["\n"], "\n", ""), (None, None, None)]
+
+
+def test_many_empty_fields_are_dropped_fast(spark):
+    df = spark.createDataFrame([("a,,b,,",), ("," * 100_000,), ("," * 100_000 + "x",), ("",), (None,)], "s string")
+    assert [r[0] for r in df.select(F.size(text.split_drop_trailing("s", ","))).collect()] == [3, 0, 100_001, 0, None]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,12 +15,12 @@ _JAVA_TRIM_CLASS = r"[\x{0000}-\x{0020}]"
 
 def java_trim(c: str | Column) -> Column:
     """Strip leading and trailing characters at or below U+0020 (spaces, tabs, control chars)."""
-    return F.regexp_replace(col_of(c), rf"^{_JAVA_TRIM_CLASS}+|{_JAVA_TRIM_CLASS}+$", "")
+    return F.regexp_replace(col_of(c), rf"^{_JAVA_TRIM_CLASS}+|(?<!{_JAVA_TRIM_CLASS}){_JAVA_TRIM_CLASS}++\z", "")
 
 
 def trim_spaces_tabs(c: str | Column) -> Column:
     """Strip leading and trailing spaces and tabs only."""
-    return F.regexp_replace(col_of(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(col_of(c), r"^[ \t]+|(?<![ \t])[ \t]++\z", "")
 
 
 def ws_tokens(c: str | Column) -> Column:
@@ -31,17 +33,10 @@ def ws_tokens(c: str | Column) -> Column:
         F.split(stripped, r"[ \t]+", -1))
 
 
-def split_drop_trailing(c: str | Column, delimiter_regex: str) -> Column:
-    """Split like Java's ``String.split``: trailing empty pieces are removed.
+def split_drop_trailing(c: str | Column, delimiter: str) -> Column:
+    """Split at a delimiter character like Java's ``String.split``: trailing empty pieces are removed.
 
     ``"a,b,"`` gives ``[a, b]``, ``""`` gives ``[]`` and a line of only delimiters gives ``[]``.
     """
-    parts = F.split(col_of(c), delimiter_regex, -1)
-    # Drop the trailing run of empty pieces: keep up to the last non-empty one.
-    last_non_empty = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1))),
-        F.lit(0),
-        lambda acc, i: F.when(F.coalesce(F.get(parts, i - 1), F.lit("")) != "", i).otherwise(acc),
-    )
-    return F.when(last_non_empty == 0, F.array().cast("array<string>")).otherwise(
-        F.slice(parts, 1, last_non_empty))
+    kept = F.rtrim(col_of(c), F.lit(delimiter))
+    return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, re.escape(delimiter), -1))

@@ -8,7 +8,7 @@ aggregate over pandas frames, or a per-partition function with setup and teardow
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -25,6 +25,20 @@ def vectorized(fn: Callable[..., pd.Series], return_type: str) -> Callable[...,
     return F.pandas_udf(scalar, return_type)
 
 
+def rows_of_each(df: DataFrame, column: str, fn: Callable[[object], Iterable[tuple]], schema: str) -> DataFrame:
+    """Every row of ``df`` joined to the rows that ``fn`` returns for its ``column``, numbered from 0 in ``position``.
+
+    ``schema`` names the fields of the returned tuples. A row for which nothing is returned is dropped.
+    """
+    class Rows:
+        def eval(self, value):
+            for position, row in enumerate(fn(value)):
+                yield position, *row
+
+    returned = F.udtf(Rows, returnType=f"position int, {schema}")
+    return df.lateralJoin(returned(F.col(column).outer()))
+
+
 def group_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                 schema: str) -> DataFrame:
     """Run ``fn`` over all rows of each group (one pandas frame per group).

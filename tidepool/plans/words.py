@@ -7,11 +7,15 @@ them by code point).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import java_trim, trim_spaces_tabs, ws_tokens
 from tidepool.functions.timefns import time_bucket
+from tidepool.functions.udfs import rows_of_each
 from tidepool.operators.ordered import Running, running
 from tidepool.operators.windows import top_n, with_window
 from tidepool.session import new_scratch_dir
@@ -36,6 +40,16 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return t.select("line_id", F.col("position").cast("int").alias("position"), "token")
 
 
+def words_with_one(text: str) -> Iterator[tuple[str, int]]:
+    """The tokens of a line, each with the number 1."""
+    return ((word, 1) for word in re.findall("[^ \t]+", text or ""))
+
+
+def custom_rows_per_line(spark: SparkSession, folder: str, fn: Callable[[str], Iterable[tuple[str, int]]] = words_with_one) -> DataFrame:
+    """The pairs of a word and a number that the caller's function returns for each line, in order."""
+    return rows_of_each(lines(spark, folder).select("line_id", "line"), "line", fn, "word string, n long").drop("line")
+
+
 def word_counts(df: DataFrame) -> DataFrame:
     """Token frequencies (map-side partial counts, then one shuffle on the token)."""
     return (token_rows(df).groupBy(F.col("token").alias("word"))
@@ -118,6 +132,9 @@ _TOKENS = """t AS (
 
 TOKENIZE_LINES_SQL = f"WITH {_TOKENS} SELECT line_id, position, token FROM t"
 
+
+CUSTOM_ROWS_PER_LINE_SQL = f"WITH {_TOKENS} SELECT line_id, position, token AS word, CAST(1 AS BIGINT) AS n FROM t"
+
 WORD_COUNT_SQL = f"WITH {_TOKENS} SELECT token AS word, count(*) AS cnt FROM t GROUP BY 1"
 
 RUNNING_WORD_COUNT_SQL = f"""WITH {_TOKENS}
