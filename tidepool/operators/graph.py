@@ -15,6 +15,7 @@ from tidepool.session import cut_lineage, written
 
 COMPACT_EVERY = 8
 HOPS_PER_ROUND = 4
+STEPS_PER_ROUND = 10
 
 
 def counted_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -194,7 +195,8 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFr
     if not e.where(F.col("weight") < 0).isEmpty():
         raise ValueError("negative edge weights are not supported")
     ids = vertices.select("vertex_id").distinct()
-    cost = _least_cost(ids, e, source, 0.0)
+    # written once and kept by source, so that a round only moves the vertices it improved
+    cost = _least_cost(ids, written(e.repartition("src"), "edges"), source, 0.0)
     return (ids.join(cost, "vertex_id", "left")
             .select("vertex_id", F.col("cost").alias("distance")))
 
@@ -234,6 +236,57 @@ def triangles(edges: DataFrame) -> DataFrame:
     return tri.select(s[0].alias("a"), s[1].alias("b"), s[2].alias("c"))
 
 
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, precision: float = 1e-3) -> DataFrame:
+    """Importance of each vertex: it counts more if important vertices link to it. The ranks add up to 1.
+
+    ``edges`` should hold only edges between vertices; repeated ones count each. What reaches a vertex that
+    no edge leaves is shared out over all vertices. Each rank is within ``precision`` of the exact one.
+
+    Every step gives each vertex one unit and what its neighbours passed on; the ranks are proportional to these
+    amounts. All later steps together change an amount at most by its own size times the largest change of the
+    last step, which tells when to stop.
+    """
+    one = vertices.select("vertex_id").distinct().select("vertex_id", F.lit(1.0).alias("amount"), F.lit(0.0).alias("before"))
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("links"))
+    shares = written(pairs.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("n") / F.col("links")).alias("share")).repartition("src"), "shares")
+    one = written(one, "amounts")
+    rank = one
+    while True:
+        for _ in range(STEPS_PER_ROUND):
+            passed = rank.join(shares, F.col("vertex_id") == F.col("src")).select(F.col("dst").alias("vertex_id"), (F.col("amount") * F.col("share")).alias("amount"), F.lit(0.0).alias("before"))
+            last, rank = rank, one.unionByName(passed).groupBy("vertex_id").agg(F.sum("amount").alias("amount"), F.sum("before").alias("before"))
+        # the last step also keeps the amounts before it
+        known = one.unionByName(passed).unionByName(last.select("vertex_id", F.lit(0.0).alias("amount"), F.col("amount").alias("before")))
+        rank = written(known.groupBy("vertex_id").agg(F.sum("amount").alias("amount"), F.sum("before").alias("before")), "amounts")
+        change, whole = rank.agg(F.max(F.col("amount") - F.col("before")), F.sum("amount")).first()
+        if (change or 0.0) <= precision / 3:
+            return rank.select("vertex_id", (F.col("amount") / F.lit(whole)).alias("rank"))
+
+
+def member_profiles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per vertex: followers, neighbours, triangles, clustering and component with its size.
+
+    ``edges`` should hold only edges between vertices; self loops, weights and repeats don't count.
+    ``clustering`` is the share of pairs of neighbours that are neighbours of each other, null with fewer than two.
+    """
+    links = written(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "links")
+    count = F.count(F.lit(1))
+    followers = links.groupBy(F.col("dst").alias("vertex_id")).agg(count.alias("followers"))
+    following = links.groupBy(F.col("src").alias("vertex_id")).agg(count.alias("following"))
+    neighbours = _neighbour_pairs(links).groupBy(F.col("u").alias("vertex_id")).agg(count.alias("neighbours"))
+    corners = triangles(links).select(F.explode(F.array("a", "b", "c")).alias("vertex_id")).groupBy("vertex_id").agg(count.alias("triangles"))
+    component = written(connected_components(vertices, links), "components")
+    sizes = component.groupBy("component").agg(count.alias("component_size"))
+    out = vertices.select("vertex_id", "name").join(component, "vertex_id").join(sizes, "component")
+    for part in (followers, following, neighbours, corners):
+        out = out.join(part, "vertex_id", "left")
+    n = F.col("neighbours")
+    return (out.fillna(0, ["followers", "following", "neighbours", "triangles"])
+            .withColumn("clustering", F.when(n > 1, 2 * F.col("triangles") / (n * (n - 1))))
+            .select("vertex_id", "name", "followers", "following", "neighbours", "triangles", "clustering", "component", "component_size"))
+
+
 def read_graph_csv(spark, vertices_path: str, edges_path: str, vertices_header: bool = True,
                    edges_header: bool = False, sep: str = ","):
     """A graph from delimited files: ``vertex_id,name`` and ``src,dst,weight``.

@@ -80,6 +80,18 @@ def triangles(spark: SparkSession, folder: str) -> DataFrame:
     return g.triangles(g.counted_edges(v, edges(spark, folder)))
 
 
+def page_rank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """Every vertex with its rank in the directed graph; a vertex counts more if important ones link to it."""
+    v = vertices(spark, folder)
+    return g.page_rank(v, g.counted_edges(v, edges(spark, folder)), damping)
+
+
+def network_member_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex with its followers, neighbours, triangles, clustering and component."""
+    v = vertices(spark, folder)
+    return g.member_profiles(v, g.counted_edges(v, edges(spark, folder)))
+
+
 def graph_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row of graph quality counts, including the number of connected components."""
     v, e = vertices(spark, folder), edges(spark, folder)
@@ -202,3 +214,14 @@ SHORTEST_PATHS_SQL = """WITH RECURSIVE ce AS (
   GROUP BY ce.dst HAVING min(sp.d + ce.weight) < coalesce(min(cur.d), 'infinity'::DOUBLE)
 )
 SELECT g.vertex_id, sp.d AS distance FROM graph_vertices g LEFT JOIN sp ON sp.v = g.vertex_id"""
+
+
+NETWORK_MEMBER_REPORT_SQL = f"""
+WITH tri AS ({TRIANGLES_SQL}), comp AS ({CONNECTED_COMPONENTS_SQL}),
+e AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src <> dst AND src IN (SELECT vertex_id FROM graph_vertices) AND dst IN (SELECT vertex_id FROM graph_vertices)),
+n AS (SELECT src AS v, count(*) AS k FROM (SELECT src, dst FROM e UNION SELECT dst, src FROM e) GROUP BY 1),
+t AS (SELECT v, count(*) AS t FROM (SELECT unnest([a, b, c]) AS v FROM tri) GROUP BY 1)
+SELECT vertex_id, g.name, coalesce(i.c, 0) AS followers, coalesce(o.c, 0) AS following, coalesce(k, 0) AS neighbours, coalesce(t, 0) AS triangles,
+       CASE WHEN k > 1 THEN 2.0 * coalesce(t, 0) / (k * (k - 1)) END AS clustering, component, count(*) OVER (PARTITION BY component) AS component_size
+FROM graph_vertices g JOIN comp USING (vertex_id) LEFT JOIN n ON n.v = vertex_id LEFT JOIN t ON t.v = vertex_id
+LEFT JOIN (SELECT dst, count(*) AS c FROM e GROUP BY 1) i ON i.dst = vertex_id LEFT JOIN (SELECT src, count(*) AS c FROM e GROUP BY 1) o ON o.src = vertex_id"""
