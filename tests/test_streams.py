@@ -8,13 +8,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
-from tidepool.plans import sensors, streams, students, topics, words
+from oracle import rows_of
+from tidepool.plans import activity, sensors, streams, students, topics, words
 from tidepool.sources.tables import read_table
 from tidepool.streaming import jobs
-from tidepool.streaming.intersection import intersect_streams, read_common_keys
+from tidepool.streaming.intersection import intersect_streams, read_common_keys, report_common_keys
 from tidepool.streaming.rematch import read_alerts
 from tidepool.streaming.runner import run_available
-from tidepool.streaming.state import running_count_stream
+from tidepool.streaming.state import running_count_stream, silence_timer_stream
 from tidepool.streaming.windows import top_n_per_window_stream
 
 
@@ -148,7 +149,65 @@ def test_top_values_of_a_window_fed_over_a_restart(spark):
     batches = [[line(1, 0, 21), line(2, 1, 22)], [line(3, 2, 22), line(4, 3, 23)], [line(5, 60, 9)]]
     _feed(spark, base, "line_no long, ingest_ts timestamp_ntz, line string", batches, lambda s: jobs.rank_sensor_values(s, f"{base}/out", f"{base}/ckpt"))
     got = sorted((r.window_end, r.rank, r.vc, r.cnt) for r in spark.read.parquet(f"{base}/out").collect())
-    assert got == [(_at(end), rank, vc, n) for end in (5, 10) for rank, vc, n in ((1, 22, 2), (2, 21, 1))]
+    closed = [(_at(end), rank, vc, n) for end in (5, 10) for rank, vc, n in ((1, 22, 2), (2, 21, 1))]
+    assert got == closed
+    whole = sorted(tuple(r) for r in jobs.read_ranking(spark, f"{base}/out", f"{base}/ckpt").collect())
+    assert whole == closed + [(_at(65), 1, 9, 1), (_at(70), 1, 9, 1)]
+
+
+def _feed_table(spark, folder, name, order, parts, run):
+    """Give a recorded table in ``parts`` files, cut in the order of arrival, to ``run``, restarted for every file."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    rows, base = table.orderBy(*order).collect(), tempfile.mkdtemp(prefix="cut-")
+    cut = [rows[i * len(rows) // parts:(i + 1) * len(rows) // parts] for i in range(parts)]
+    _feed(spark, base, table.schema, cut, lambda stream: run(stream, base))
+    return base
+
+
+def test_live_ranking_does_not_depend_on_batches(spark, sf_small):
+    base = _feed_table(spark, sf_small, "sensor_lines", ["ingest_ts", "line_no"], 4, lambda s, b: jobs.rank_sensor_values(s, f"{b}/out", f"{b}/ckpt"))
+    assert rows_of(jobs.read_ranking(spark, f"{base}/out", f"{base}/ckpt")) == rows_of(sensors.sensor_top_vc_per_window(spark, sf_small))
+
+
+def test_silence_alerts_do_not_depend_on_batches(spark, sf_small):
+    base = _feed_table(spark, sf_small, "user_activity", ["ingest_ts", "event_id"], 3, lambda s, b: jobs.silence_alerts(spark, s, b, f"{b}/ckpt"))
+    expected = activity.inactivity_timeout(spark, sf_small).select("event_id", "user_id", "timeout_ts")
+    assert rows_of(jobs.read_silence_alerts(spark, base).drop("alert")) == rows_of(expected)
+
+
+def test_sql_rows_are_appended_once_over_restarts(spark, sf_small):
+    query = "SELECT event_id, upper(event_type) AS kind FROM activity WHERE event_type LIKE '%w%'"
+    base = _feed_table(spark, sf_small, "user_activity", ["ingest_ts", "event_id"], 3, lambda s, b: jobs.query_stream(s, "activity", query, f"{b}/out", f"{b}/ckpt"))
+    rows = spark.read.parquet(f"{sf_small}/user_activity.parquet").where("event_type like '%w%'").selectExpr("event_id", "upper(event_type)")
+    assert rows_of(spark.read.parquet(f"{base}/out")) == rows_of(rows)
+
+
+def test_common_keys_are_reported_once(spark):
+    base = tempfile.mkdtemp(prefix="once-")
+    schema = "user_id string, ingest_ts timestamp_ntz"
+    # made-up visits in the order of arrival; "a" and "b" recur after they were reported
+    left = [[("a", _at(5)), ("a", _at(3)), ("b", _at(6))], [("a", _at(20)), (None, _at(21))], [("b", _at(40)), ("d", _at(41))]]
+    right = [[("c", _at(1))], [("a", _at(15)), ("a", _at(12)), ("b", _at(16))], [("b", _at(50)), (None, _at(51)), ("c", _at(52))]]
+    for i in range(3):
+        for name, rows in (("left", left), ("right", right)):
+            spark.createDataFrame(rows[i], schema).coalesce(1).write.parquet(f"{base}/{name}/p{i}")
+        sides = [spark.readStream.schema(schema).parquet(f"{base}/{name}/*") for name in ("left", "right")]
+        report_common_keys(*sides, "user_id", "ingest_ts", f"{base}/out", f"{base}/ckpt")
+    assert rows_of(spark.read.parquet(f"{base}/out")) == [("a", _at(12)), ("b", _at(16))]
+
+
+def test_silence_timer_fires_once_when_the_watermark_passes(spark):
+    base = tempfile.mkdtemp(prefix="timer-")
+    # made-up events: "a" falls silent after a view, "b" after a logout, "c" goes on in time
+    batches = [[(1, "a", "view", _at(0)), (2, "b", "view", _at(0)), (3, "b", "logout", _at(9)), (4, "c", "view", _at(200))],
+               [(5, "c", "interaction", _at(450))], [(6, "d", "login", _at(620))], [(7, "d", "login", _at(640))], [(8, "d", "login", _at(2000))]]
+
+    def run(stream):
+        out = silence_timer_stream(stream, "user_id", "event_ts", ["view", "interaction"], 300, "5 seconds")
+        run_available(out.writeStream.format("parquet").option("path", f"{base}/out").option("checkpointLocation", f"{base}/ckpt"))
+
+    _feed(spark, base, "event_id long, user_id string, event_type string, event_ts timestamp_ntz", batches, run)
+    assert rows_of(spark.read.parquet(f"{base}/out")) == [("a", 1, _at(300)), ("c", 5, _at(750))]
 
 
 def test_late_success_replaces_the_alert(spark):

@@ -6,7 +6,7 @@ are ordered by ``(event_ts, event_id)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.udfs import Average, merged_aggregate
@@ -15,6 +15,7 @@ from tidepool.sources.tables import read_table
 
 KEYS = ["user_id"]
 TIEBREAK = ["event_id"]
+SILENCE_SECONDS = 300
 
 
 def activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,15 +88,22 @@ def sequence_relaxed(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_start.submit.ts").alias("submit_ts"))
 
 
+def silences(a: DataFrame, horizon: Column) -> DataFrame:
+    """View or interaction events followed by no event of the user for 5 minutes, as known at ``horizon``."""
+    return not_followed_within(a, KEYS, "event_ts", TIEBREAK, _is("view") | _is("interaction"), SILENCE_SECONDS, horizon)
+
+
+def silence_text(user: str) -> Column:
+    return F.concat(F.lit("User "), user, F.lit(" session has timed out."))
+
+
 def inactivity_timeout(spark: SparkSession, folder: str) -> DataFrame:
     """View or interaction events followed by no event of the user for 5 minutes."""
     a = activity(spark, folder)
     # One row, so the cross join below is a broadcast of a single value.
     horizon = a.agg(F.max("event_ts").alias("_horizon"))
     a = a.crossJoin(F.broadcast(horizon))
-    out = not_followed_within(a, KEYS, "event_ts", TIEBREAK, _is("view") | _is("interaction"),
-                              300, F.col("_horizon"))
-    return out.select("event_id", "user_id", "event_type", "event_ts", "timeout_ts")
+    return silences(a, F.col("_horizon")).select("event_id", "user_id", "event_type", "event_ts", "timeout_ts")
 
 
 def custom_aggregate_per_user(spark: SparkSession, folder: str, aggregate: object = Average()) -> DataFrame:

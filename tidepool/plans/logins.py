@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import login_status
 from tidepool.functions.text import java_trim
-from tidepool.functions.timefns import format_ntz, plus_seconds
-from tidepool.operators.patterns import first_later, strict_sequence
+from tidepool.functions.timefns import format_ntz, plus_seconds, time_bucket
+from tidepool.operators.ordered import following
+from tidepool.operators.patterns import DEFAULT_BUCKET_SECONDS, first_later, strict_sequence
 from tidepool.sources.tables import read_table
 
 KEYS = ["user_id"]
@@ -77,22 +78,20 @@ def failures_then_success(spark: SparkSession, folder: str) -> DataFrame:
         F.col("event_ts").alias("fail1_ts"), F.col("_ok.ts").alias("success_ts"))
 
 
+def with_outcomes(a: DataFrame) -> DataFrame:
+    """Attempts with two flags for failures: ``repeated`` at once by another one, ``recovered`` by a success in time."""
+    a = first_later(a, KEYS, "event_ts", TIEBREAK, F.col("is_success"), F.struct(F.col("event_ts").alias("ts")), "_ok")
+    a = following(a, KEYS, ["event_ts", *TIEBREAK], time_bucket("event_ts", DEFAULT_BUCKET_SECONDS), F.struct("event_ts", "is_fail"), prefix="_next")
+    repeated = F.col("is_fail") & F.col("_next1.is_fail") & (F.col("_next1.event_ts") <= plus_seconds("event_ts", REPEAT_SECONDS))
+    recovered = F.col("is_fail") & (F.col("_ok.ts") <= plus_seconds("event_ts", RECOVERY_SECONDS))
+    return a.select("*", F.coalesce(repeated, F.lit(False)).alias("repeated"), F.coalesce(recovered, F.lit(False)).alias("recovered")).drop("_ok", "_next1")
+
+
 def login_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: attempts, failures, successes, recovered failures and users failing repeatedly."""
-    a = attempts(spark, folder)
-    counts = a.groupBy(F.to_date("event_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count(F.when(F.col("is_fail"), 1)).alias("failures"),
-        F.count(F.when(F.col("is_success"), 1)).alias("successes"))
-    recovered = (recovery_matches(a).groupBy(F.to_date("fail_ts").alias("day"))
-                 .agg(F.count(F.lit(1)).alias("recovered")))
-    repeat = (repeated_failure_matches(a).groupBy(F.to_date("first_ts").alias("day"))
-              .agg(F.countDistinct("user_id").alias("repeat_users")))
-    # Both right sides hold at most one row per day.
-    out = counts.join(recovered, "day", "left").join(repeat, "day", "left")
-    return out.select("day", "attempts", "failures", "successes",
-                      F.coalesce("recovered", F.lit(0)).alias("recovered"),
-                      F.coalesce("repeat_users", F.lit(0)).alias("repeat_users"))
+    return with_outcomes(attempts(spark, folder)).groupBy(F.to_date("event_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("is_fail").alias("failures"), F.count_if("is_success").alias("successes"),
+        F.count_if("recovered").alias("recovered"), F.countDistinct(F.when(F.col("repeated"), F.col("user_id"))).alias("repeat_users"))
 
 
 def login_lines(a: DataFrame) -> DataFrame:

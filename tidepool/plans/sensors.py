@@ -7,6 +7,8 @@ id and two base-10 integers (see :func:`tidepool.functions.parsing.sensor_fields
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tidepool.functions.parsing import sensor_fields, valid_readings
 from tidepool.functions.text import split_drop_trailing
 from tidepool.functions.timefns import (format_ntz, plus_seconds, seconds_between, seconds_to_ntz,
                                         time_bucket)
-from tidepool.operators.ordered import Running, running
+from tidepool.operators.ordered import Running, following, running
 from tidepool.operators.rows import index_within_partition
 from tidepool.operators.windows import (count_trigger, gap_sessions, ranked_report, top_n,
                                         with_window)
@@ -203,14 +205,37 @@ def sensor_ingest_sessions(spark: SparkSession, folder: str, gap_seconds: float
         "sensor_id", "session_start", "session_end", "cnt")
 
 
+def sensor_health_report(spark: SparkSession, folder: str, delay_seconds: float = 3) -> DataFrame:
+    """Per sensor: readings, re-sent copies, late arrivals, active period and longest silence.
+
+    A reading is late if it is more than ``delay_seconds`` older than the newest one, of any sensor, that arrived
+    before it. Copies and equal times are folded first, so that only distinct times are put in order.
+    """
+    seen = running(readings(spark, folder), [], ARRIVAL, time_bucket("ingest_ts", ARRIVAL_BUCKET_SECONDS), [Running("_newest", "max", F.col("event_ts"))], inclusive=False)
+    late = F.count_if(F.col("event_ts") < plus_seconds("_newest", -delay_seconds))
+    distinct = seen.groupBy("sensor_id", "event_ts", "vc").agg(F.count(F.lit(1)).alias("n"), late.alias("late"))
+    times = distinct.groupBy("sensor_id", "event_ts").agg(F.sum("n").alias("readings"), F.sum(F.col("n") - 1).alias("resent"), F.sum("late").alias("late"))
+    times = following(times, ["sensor_id"], ["event_ts"], time_bucket("event_ts", EVENT_BUCKET_SECONDS), F.struct("event_ts"), prefix="_next")
+    gap = F.max(seconds_between("event_ts", "_next1.event_ts")).cast("long")
+    return times.groupBy("sensor_id").agg(
+        F.sum("readings").alias("readings"), F.sum("resent").alias("resent"), F.sum("late").alias("late"), F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"), F.coalesce(gap, F.lit(0).cast("long")).alias("longest_gap_s"))
+
+
 # ---- top values per sliding window with a bounded-disorder watermark -----------------------
 
 
+WINDOW_DELAY_SECONDS = 3
+
+
 def on_time_window_counts(r: DataFrame, size_seconds: int = 10, slide_seconds: int = 5,
-                          delay_seconds: float = 3,
-                          bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
+                          delay_seconds: float = WINDOW_DELAY_SECONDS,
+                          bucket_seconds: int = ARRIVAL_BUCKET_SECONDS,
+                          seen_before: datetime | None = None) -> DataFrame:
     """Count readings per (window, vc), dropping readings late for a window.
 
+    ``seen_before`` is the largest event time of readings that arrived before all of ``r``.
+
     The watermark seen by a reading is the largest event time among readings that arrived before
     it, minus ``delay``; a window whose end is at or before it is closed for that reading. The
     running maximum over the global arrival order is bucketed by arrival time, so no single task
@@ -218,6 +243,8 @@ def on_time_window_counts(r: DataFrame, size_seconds: int = 10, slide_seconds: i
     """
     marked = running(r, [], ARRIVAL, time_bucket("ingest_ts", bucket_seconds),
                      [Running("_max_seen", "max", F.col("event_ts"))], inclusive=False)
+    if seen_before is not None:
+        marked = marked.withColumn("_max_seen", F.greatest("_max_seen", F.lit(seen_before.isoformat()).cast("timestamp_ntz")))
     w = with_window(marked, "event_ts", size_seconds, slide_seconds)
     open_for_row = (F.col("_max_seen").isNull()
                     | (F.col("window_end") > plus_seconds("_max_seen", -delay_seconds)))
@@ -385,3 +412,18 @@ SELECT line_no, line AS text FROM sensor_lines WHERE line_no NOT IN (SELECT line
 
 SENSOR_VC_TOTAL_SQL = f"""WITH {READINGS_CTE_SQL}
 SELECT sensor_id, count(*) AS readings, sum(vc) AS vc_sum FROM readings GROUP BY sensor_id"""
+
+
+SENSOR_HEALTH_REPORT_SQL = """
+WITH r AS (
+  SELECT *, max(event_ts) OVER (ORDER BY ingest_ts, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest,
+         row_number() OVER (PARTITION BY sensor_id, event_ts, vc ORDER BY ingest_ts, line_no) AS copy,
+         lead(event_ts) OVER (PARTITION BY sensor_id ORDER BY event_ts) AS next_ts
+  FROM (SELECT line_no, ingest_ts, trim(p[1]) AS sensor_id, make_timestamp(TRY_CAST(trim(p[2]) AS BIGINT) * 1000000) AS event_ts, TRY_CAST(trim(p[3]) AS INTEGER) AS vc
+        FROM (SELECT line_no, ingest_ts, string_split(line, ',') AS p FROM sensor_lines)
+        WHERE len(p) = 3 AND trim(p[1]) <> '' AND regexp_full_match(trim(p[2]), '[+-]?[0-9]+') AND TRY_CAST(trim(p[2]) AS BIGINT) IS NOT NULL
+          AND regexp_full_match(trim(p[3]), '[+-]?[0-9]+') AND TRY_CAST(trim(p[3]) AS INTEGER) IS NOT NULL)
+)
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (copy > 1) AS resent, count(*) FILTER (event_ts < newest - INTERVAL 3 SECOND) AS late,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts, coalesce(max((epoch_us(next_ts) - epoch_us(event_ts)) // 1000000), 0) AS longest_gap_s
+FROM r GROUP BY sensor_id"""

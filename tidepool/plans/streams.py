@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.plans import activity, catalog, sensors, words
 from tidepool.session import new_scratch_dir
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming import jobs
+from tidepool.streaming.intersection import report_common_keys
 from tidepool.streaming.rematch import read_alerts
+from tidepool.streaming.trend import count_by_name, read_counts
 
 
 def sensor_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,18 +48,52 @@ def login_attempts_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def live_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of the lines with its count so far, from a stream with one counter per word."""
     base = new_scratch_dir(spark, "live-words")
     jobs.count_words(stream_table(spark, folder, "word_lines"), f"{base}/out", f"{base}/checkpoint")
     return spark.read.schema("line_id long, position int, word string, cnt long").parquet(f"{base}/out").drop("batch")
 
 
-def live_top_vc(spark: SparkSession, folder: str) -> DataFrame:
-    """The two most frequent sensor values of each sliding window that has closed, from a stream."""
+def stream_top_vc_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The two most frequent sensor values of each sliding window, appended by a stream when the window closes."""
     base = new_scratch_dir(spark, "live-top-vc")
     jobs.rank_sensor_values(stream_table(spark, folder, "sensor_lines"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").drop("batch")
+    return jobs.read_ranking(spark, f"{base}/out", f"{base}/checkpoint")
+
+
+def intersect_streams_live(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids, each reported once as soon as both the login stream and the activity stream have seen it."""
+    base = new_scratch_dir(spark, "seen-by-both")
+    report_common_keys(stream_table(spark, folder, "login_attempts"), stream_table(spark, folder, "user_activity"), "user_id", "ingest_ts",
+                       f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema("user_id string, both_seen_ts timestamp_ntz").parquet(f"{base}/out")
+
+
+EVEN_EVENTS = "SELECT event_id, user_id, event_type, event_ts FROM activity WHERE event_id % 2 = 0"
+
+
+def sql_on_live_stream(spark: SparkSession, folder: str, query: str = EVEN_EVENTS) -> DataFrame:
+    """The rows of the caller's SQL query over the live table ``activity``; every second event unless given."""
+    base = new_scratch_dir(spark, "sql-on-stream")
+    jobs.query_stream(stream_table(spark, folder, "user_activity"), "activity", query, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def inactivity_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every user who falls silent after a view or interaction, corrected by late events."""
+    base = new_scratch_dir(spark, "silence")
+    jobs.silence_alerts(spark, stream_table(spark, folder, "user_activity"), base, f"{base}/checkpoint")
+    return jobs.read_silence_alerts(spark, base)
+
+
+def category_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Products per day and category name in force at each product event, kept up to date from two streams."""
+    base = new_scratch_dir(spark, "category-trend")
+    products = stream_table(spark, folder, "catalog_products").select(F.col("category_id").alias("key"), F.col("event_ts").alias("at"))
+    names = stream_table(spark, folder, "product_categories").select(F.col("category_id").alias("key"), F.col("updated_ts").alias("at"), "name")
+    count_by_name(spark, products, names, catalog.UNKNOWN, base, f"{base}/checkpoint")
+    return read_counts(spark, base).select("day", F.col("name").alias("category_name"), F.col("n").alias("products"))
 
 
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
@@ -100,3 +137,23 @@ SELECT payment_id AS first_id,
        printf('ALERT account %s: %d then %d within %.3f s', account_id, payment_id, id2,
               (epoch_us(ts2) - epoch_us(event_ts)) / 1e6) AS line
 FROM n WHERE amount > 5000 AND a2 > 5000 AND ts2 <= event_ts + INTERVAL 10 SECOND"""
+
+
+RUNNING_WORD_COUNT_STREAM_SQL = words.RUNNING_WORD_COUNT_SQL
+
+STREAM_TOP_VC_PER_WINDOW_SQL = sensors.SENSOR_TOP_VC_PER_WINDOW_SQL
+
+INTERSECT_STREAMS_LIVE_SQL = """
+SELECT user_id, greatest(l.ts, r.ts) AS both_seen_ts
+FROM (SELECT user_id, min(ingest_ts) AS ts FROM login_attempts GROUP BY user_id) l
+JOIN (SELECT user_id, min(ingest_ts) AS ts FROM user_activity GROUP BY user_id) r USING (user_id)"""
+
+SQL_ON_LIVE_STREAM_SQL = """
+SELECT event_id, user_id, event_type, event_ts FROM user_activity WHERE event_id % 2 = 0"""
+
+INACTIVITY_ALERT_STREAM_SQL = f"""
+SELECT event_id, user_id, timeout_ts, 'User ' || user_id || ' session has timed out.' AS alert
+FROM ({activity.INACTIVITY_TIMEOUT_SQL})"""
+
+CATEGORY_TREND_STREAM_SQL = f"""
+SELECT CAST(event_ts AS DATE) AS day, category_name, count(*) AS products FROM ({catalog.PRODUCT_CATEGORY_LOOKUP_STREAM_SQL}) GROUP BY 1, 2"""

@@ -84,6 +84,33 @@ def profile_json_columns(spark: SparkSession, folder: str) -> DataFrame:
     return p.select("partition", "msg_offset", "id", "name", "ts", out.alias("json_out"))
 
 
+def invalid_messages(msgs: DataFrame) -> DataFrame:
+    """Messages of both topics whose value can't be used, each once: ``topic, partition, msg_offset, value``. Null values mark deletions and are left out."""
+    m, v = distinct_messages(msgs.where(F.col("topic").isin(ACTIONS_TOPIC, PROFILES_TOPIC) & F.col("value").isNotNull())), J.parse("value")
+    action = J.int_field(v, "user_id").isNotNull() & J.str_field(v, "action").isNotNull() & J.iso_millis_timestamp(J.str_field(v, "timestamp")).isNotNull()
+    profile = J.int_field(v, "id").isNotNull() & J.str_field(v, "name").isNotNull()
+    return m.where(~F.when(F.col("topic") == ACTIONS_TOPIC, action).otherwise(profile)).select("topic", "partition", "msg_offset", "value")
+
+
+def click_report(msgs: DataFrame) -> DataFrame:
+    """Clicks of each user with the first and last time, and the name in the user's latest profile."""
+    order = F.struct("publish_ts", "partition", "msg_offset")
+    sent = distinct_messages(msgs.where(F.col("topic") == PROFILES_TOPIC))
+    named = sent.select(order.alias("order"), J.int_field(J.parse("value"), "id").alias("user_id"), J.str_field(J.parse("value"), "name").alias("name"))
+    names = named.where("user_id is not null and name is not null").groupBy("user_id").agg(F.max_by("name", "order").alias("name"))
+    times = clicks(msgs).groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"), F.min("ts").alias("first_click"), F.max("ts").alias("last_click"))
+    return times.join(names, "user_id", "left").select("user_id", "name", "clicks", "first_click", "last_click")
+
+
+def profile_click_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The click report, also written as JSON lines to a fresh folder with the invalid messages beside it."""
+    base, msgs = new_scratch_dir(spark, "click-report"), messages(spark, folder)
+    invalid_messages(msgs).write.parquet(f"{base}/quarantine")
+    report = click_report(msgs)
+    write_json_lines(report.withColumn("first_click", format_ntz("first_click", sep="T", millis=True)).withColumn("last_click", format_ntz("last_click", sep="T", millis=True)), f"{base}/report")
+    return report
+
+
 def relay_records(msgs: DataFrame, min_id: int = 100) -> DataFrame:
     """Profiles with integer id above ``min_id`` and a string name, re-encoded as {id, name}."""
     p = profiles(msgs).where(F.col("id").isNotNull() & F.col("name").isNotNull()
@@ -185,3 +212,12 @@ t AS (SELECT partition, msg_offset,
 SELECT partition, msg_offset, id, name, ts,
        CAST(json_object('id', id, 'name', name, 'ts', strftime(ts, '%Y-%m-%d %H:%M:%S')) AS VARCHAR) AS json_out
 FROM t"""
+
+
+PROFILE_CLICK_REPORT_SQL = f"""
+WITH c AS ({CLICK_ACTIONS_TO_JSON_SQL}), p AS ({PROFILE_JSON_COLUMNS_SQL}),
+t AS (SELECT DISTINCT partition, msg_offset, publish_ts FROM topic_messages WHERE topic = 'profiles'),
+named AS (SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY publish_ts DESC, partition DESC, msg_offset DESC) AS r
+          FROM p JOIN t USING (partition, msg_offset) WHERE id IS NOT NULL AND name IS NOT NULL)
+SELECT user_id, any_value(named.name) AS name, count(*) AS clicks, min(ts) AS first_click, max(ts) AS last_click
+FROM c LEFT JOIN named ON named.id = c.user_id AND named.r = 1 GROUP BY user_id"""

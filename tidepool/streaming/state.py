@@ -13,9 +13,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidepool.functions.timefns import epoch_micros, millis_to_ntz, ntz_to_instant
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -117,3 +120,78 @@ def running_totals_stream(stream: DataFrame, key: str, order: Sequence[str], val
     return stream.groupBy(key).transformWithStateInPandas(
         statefulProcessor=RunningTotals(order, columns, value, row_id), outputStructType=out,
         outputMode="Append", timeMode="None")
+
+
+class SeenOnBothSides(StatefulProcessor):
+    """Per key: one row, as soon as both sides have seen it, with the later of their first times.
+
+    Rows hold ``left_at`` or ``right_at`` in microseconds. What remains of a key is two numbers and the mark that it was reported.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", StructType([StructField(c, LongType()) for c in ("left_at", "right_at", "reported")]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        left, right, reported = self.first.get() if self.first.exists() else (None, None, 0)
+        if reported:
+            return
+        for part in rows:
+            left, right = (min((int(x) for x in (old, part[c].min()) if not pd.isna(x)), default=None) for old, c in ((left, "left_at"), (right, "right_at")))
+        both = left is not None and right is not None
+        self.first.update((left, right, int(both)))
+        if both:
+            yield pd.DataFrame({"key": [key[0]], "seen_at": [max(left, right)]})
+
+    def close(self) -> None:
+        pass
+
+
+class SilenceTimer(StatefulProcessor):
+    """Per key: a row when the watermark passes ``limit_ms`` after the key's last event, if that event is of a watched type.
+
+    Every event moves the key's timer. Events must come with ``event_id, event_type`` and ``at_ms``.
+    """
+
+    def __init__(self, watched: Sequence[str], limit_ms: int):
+        self.watched, self.limit_ms = set(watched), limit_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", StructType([StructField("at_ms", LongType()), StructField("event_id", LongType()), StructField("watched", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        last = self.last.get() if self.last.exists() else None
+        newest = [] if last is None else [tuple(last)]
+        for part in rows:
+            row = part.sort_values(["at_ms", "event_id"]).iloc[-1]
+            newest.append((int(row.at_ms), int(row.event_id), int(row.event_type in self.watched)))
+        latest = max(newest)
+        if last is None or latest != tuple(last):
+            if last is not None:
+                self.handle.deleteTimer(last[0] + self.limit_ms)
+            self.handle.registerTimer(latest[0] + self.limit_ms)
+            self.last.update(latest)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.last.exists():
+            at_ms, event_id, watched = self.last.get()
+            if watched and at_ms + self.limit_ms == expiredTimerInfo.getExpiryTimeInMs():
+                yield pd.DataFrame({"key": [key[0]], "event_id": [event_id], "timeout_ms": [at_ms + self.limit_ms]})
+
+    def close(self) -> None:
+        pass
+
+
+def silence_timer_stream(stream: DataFrame, key: str, ts: str, watched: Sequence[str], limit_seconds: int, max_delay: str) -> DataFrame:
+    """``key, event_id, timeout_ts`` once for every key that falls silent after a watched event, when the watermark passes the limit.
+
+    An event at most ``max_delay`` late still moves the timer. One that comes after the alert does not take it back.
+    """
+    require_rocksdb(stream.sparkSession)
+    events = (stream.select(F.col(key).alias("key"), "event_id", "event_type", ntz_to_instant(ts).alias("at"), F.floor(epoch_micros(ts) / 1000).alias("at_ms"))
+              .withWatermark("at", max_delay))
+    silent = events.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=SilenceTimer(watched, limit_seconds * 1000), outputStructType=f"key {stream.schema[key].dataType.simpleString()}, event_id long, timeout_ms long",
+        outputMode="Append", timeMode="EventTime")
+    return silent.select(F.col("key").alias(key), "event_id", millis_to_ntz("timeout_ms").alias("timeout_ts"))
