@@ -10,6 +10,7 @@ from tidepool.operators.relational import intersect, intersect_pairs, lookup_wit
 from tidepool.operators.windows import count_trigger, gap_sessions, top_n
 from tidepool.plans.payments import high_value_pair_matches
 from tidepool.plans.sensors import on_time_window_counts, top_vc
+from tidepool.sinks.keyed import merge_keyed, newest_versions, read_keyed
 
 
 def _timed(spark, rows, schema):
@@ -253,3 +254,17 @@ def test_paths_have_no_length_limit(spark):
     assert dist[60] == 30.0 and dist[61] is None
     levels = {r.vertex_id: r.depth for r in g.bfs_levels(v, e, 60).collect()}
     assert levels == {k: 60 - k for k in range(61)}
+
+
+def test_a_merge_writes_only_the_parts_it_changes(spark, tmp_path):
+    root, schema = str(tmp_path / "table"), "id long, name string, at long"
+    merge = lambda rows: merge_keyed(spark, root, spark.createDataFrame(rows, schema), ["id"], ["at"], parts=8)
+    assert merge([]) == [] and read_keyed(spark, root) is None
+    assert merge([(i, f"n{i}", 1) for i in range(100)] + [(None, "nobody", 1)]) == list(range(8))
+    changed = merge([(7, "new", 2), (7, "old", 0), (8, "late", 0)])
+    assert len(changed) == 1
+    assert merge([(7, "new", 2)]) == [] and merge([(7, "older", 1)]) == []      # a replay changes nothing
+    newest = newest_versions(spark, root)
+    assert [p for p, v in newest.items() if v == 2] == changed
+    rows = {r.id: r.name for r in read_keyed(spark, root).collect()}
+    assert rows == {None: "nobody", **{i: "new" if i == 7 else f"n{i}" for i in range(100)}}

@@ -8,14 +8,16 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
-from oracle import rows_of
+from oracle import assert_matches, rows_of
 from tidepool.plans import activity, sensors, streams, students, topics, words
 from tidepool.sources.tables import read_table
 from tidepool.streaming import jobs
 from tidepool.streaming.intersection import intersect_streams, read_common_keys, report_common_keys
 from tidepool.streaming.rematch import read_alerts
 from tidepool.streaming.runner import run_available
+from tidepool.streaming.sessions import keep_sessions, read_sessions
 from tidepool.streaming.state import running_count_stream, silence_timer_stream
+from tidepool.streaming.trend import count_by_name, read_counts
 from tidepool.streaming.windows import top_n_per_window_stream
 
 
@@ -175,6 +177,29 @@ def test_silence_alerts_do_not_depend_on_batches(spark, sf_small):
     assert rows_of(jobs.read_silence_alerts(spark, base).drop("alert")) == rows_of(expected)
 
 
+def test_sessions_do_not_depend_on_batches(spark, sf_small):
+    def run(stream, base):
+        keep_sessions(spark, stream, "user_id", "event_ts", "event_id", "event_type", 300, f"{base}/sessions", f"{base}/ckpt")
+
+    base = _feed_table(spark, sf_small, "user_activity", ["ingest_ts", "event_id"], 3, run)
+    assert_matches(streams.user_sessions(read_sessions(spark, f"{base}/sessions")), sf_small, streams.USER_SESSIONS_STREAM_SQL)
+
+
+def test_late_names_reach_earlier_facts(spark):
+    base = tempfile.mkdtemp(prefix="trend-")
+    schema = "key int, at timestamp_ntz, name string"
+    # made-up facts and names; the name of key 1 comes after its facts, and a later name must not change them
+    facts = [[(1, _at(10), None), (2, _at(10), None)], [(1, _at(100_000), None)], [(None, _at(5), None), (1, _at(200_000), None)]]
+    names = [[(2, _at(0), "two")], [(1, _at(10), "one")], [(1, _at(150_000), "new"), (2, _at(50_000), "other")]]
+    for i in range(3):
+        for name, rows in (("facts", facts), ("names", names)):
+            spark.createDataFrame(rows[i], schema).coalesce(1).write.parquet(f"{base}/{name}/p{i}")
+        sides = [spark.readStream.schema(schema).parquet(f"{base}/{name}/*") for name in ("facts", "names")]
+        count_by_name(spark, *sides, "none", base + "/out", f"{base}/ckpt")
+    got = sorted((str(r.day), r.name, r.n) for r in read_counts(spark, base + "/out").collect())
+    assert got == [("2024-03-01", "none", 1), ("2024-03-01", "one", 1), ("2024-03-01", "two", 1), ("2024-03-02", "one", 1), ("2024-03-03", "new", 1)]
+
+
 def test_sql_rows_are_appended_once_over_restarts(spark, sf_small):
     query = "SELECT event_id, upper(event_type) AS kind FROM activity WHERE event_type LIKE '%w%'"
     base = _feed_table(spark, sf_small, "user_activity", ["ingest_ts", "event_id"], 3, lambda s, b: jobs.query_stream(s, "activity", query, f"{b}/out", f"{b}/ckpt"))

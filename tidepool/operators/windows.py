@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefns import plus_seconds, time_bucket
-from tidepool.operators.ordered import Running, following, running
+from tidepool.operators.ordered import Running, running
 
 
 def with_window(df: DataFrame, ts: str, size_seconds: int, slide_seconds: int | None = None,
@@ -56,20 +56,28 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence
     """Sessions per key: a new session starts where the gap to the previous row is >= ``gap``.
 
     A session spans ``[first ts, last ts + gap)``. Rows exactly ``gap`` apart are split, unlike
-    Spark's ``session_window`` (which merges touching sessions). Session ids come from a running
-    count of session ends, computed with the skew-proof ordered operators, so a hot key's rows are
-    spread over time buckets; the final aggregate is an ordinary partial/final aggregation.
+    Spark's ``session_window`` (which merges touching sessions). ``aggs`` must be counts or sums.
+
+    Rows are ordered within time buckets of a key, so a hot key is spread over many tasks. Only the first and
+    last session of a bucket can go on in another one; these few are joined in a second step.
     """
-    order = [ts, *tiebreak]
-    bucket = time_bucket(ts, bucket_seconds)
-    nxt = following(df, keys, order, bucket, F.struct(F.col(ts).alias("t")), k=1, prefix="_tp_n")
-    is_end = F.col("_tp_n1").isNull() | (F.col("_tp_n1.t") >= plus_seconds(ts, gap_seconds))
-    marked = nxt.withColumn("_tp_end", F.when(is_end, F.lit(1))).drop("_tp_n1")
-    sid = running(marked, keys, order, bucket, [Running("_tp_sid", "count", F.col("_tp_end"))],
-                  inclusive=False)
-    out = (sid.groupBy(*keys, "_tp_sid")
-           .agg(F.min(ts).alias(start), F.max(ts).alias("_tp_last"), *aggs))
-    return out.withColumn(end, plus_seconds("_tp_last", gap_seconds)).drop("_tp_sid", "_tp_last")
+    pk = F.struct(*keys, time_bucket(ts, bucket_seconds).alias("_tp_bucket"))
+    w = Window.partitionBy("_tp_pk").orderBy(ts, *tiebreak)
+    by_key = Window.partitionBy(*keys).orderBy(start)
+
+    def is_new(at: str, before: Column) -> Column:
+        return F.when(before.isNull() | (F.col(at) >= plus_seconds(before, gap_seconds)), 1)
+
+    rows = df.withColumn("_tp_pk", pk).withColumn("_tp_new", is_new(ts, F.lag(ts).over(w))).withColumn("_tp_n", F.count("_tp_new").over(w))
+    parts = rows.groupBy("_tp_pk", "_tp_n").agg(F.min(ts).alias(start), F.max(ts).alias("_tp_last"), *aggs)
+    parts = parts.withColumn("_tp_open", (F.col("_tp_n") == 1) | (F.col("_tp_n") == F.max("_tp_n").over(Window.partitionBy("_tp_pk"))))
+    parts = parts.select("_tp_pk.*", "*").drop("_tp_pk", "_tp_bucket", "_tp_n")
+    edges = parts.where("_tp_open").withColumn("_tp_new", is_new(start, F.lag("_tp_last").over(by_key)))
+    edges = edges.withColumn("_tp_n", F.count("_tp_new").over(by_key))
+    sums = [F.sum(c).alias(c) for c in parts.columns if c not in (*keys, start, "_tp_last", "_tp_open")]
+    joined = edges.groupBy(*keys, "_tp_n").agg(F.min(start).alias(start), F.max("_tp_last").alias("_tp_last"), *sums).drop("_tp_n")
+    out = parts.where("not _tp_open").drop("_tp_open").unionByName(joined)
+    return out.withColumn(end, plus_seconds("_tp_last", gap_seconds)).drop("_tp_last")
 
 
 def count_trigger(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,

@@ -31,7 +31,7 @@ def last_poll(s: DataFrame) -> DataFrame:
     return s.join(F.broadcast(p), s["poll_ts"] == p["_p"], "left_semi")
 
 
-def copy_snapshot(spark: SparkSession, s: DataFrame, target_root: str) -> DataFrame:
+def copy_snapshot(spark: SparkSession, s: DataFrame, target_root: str) -> list[int]:
     """Insert the newest poll's documents into the target collection, keyed by doc_id.
 
     The target is a keyed table, so running the copy again replaces rows instead of adding copies.
@@ -41,11 +41,9 @@ def copy_snapshot(spark: SparkSession, s: DataFrame, target_root: str) -> DataFr
 
 
 def document_snapshot_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the collection as of the last poll into a fresh target, twice, and read the target."""
+    """Copy the collection as of the last poll into a fresh target and read the target."""
     root = new_scratch_dir(spark, "doc-copy")
-    s = snapshots(spark, folder)
-    copy_snapshot(spark, s, root)
-    copy_snapshot(spark, s, root)
+    copy_snapshot(spark, snapshots(spark, folder), root)
     return read_keyed(spark, root).select("doc_id", "body")
 
 

@@ -12,6 +12,7 @@ from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming import jobs
 from tidepool.streaming.intersection import report_common_keys
 from tidepool.streaming.rematch import read_alerts
+from tidepool.streaming.sessions import keep_sessions, read_sessions
 from tidepool.streaming.trend import count_by_name, read_counts
 
 
@@ -96,6 +97,19 @@ def category_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_counts(spark, base).select("day", F.col("name").alias("category_name"), F.col("n").alias("products"))
 
 
+def user_sessions_stream(spark: SparkSession, folder: str, gap_seconds: float = 300) -> DataFrame:
+    """Sessions of every user with their first and last event type, from a stream and corrected by late events."""
+    base = new_scratch_dir(spark, "user-sessions")
+    keep_sessions(spark, stream_table(spark, folder, "user_activity"), "user_id", "event_ts", "event_id", "event_type", gap_seconds,
+                  f"{base}/sessions", f"{base}/checkpoint")
+    return user_sessions(read_sessions(spark, f"{base}/sessions"))
+
+
+def user_sessions(kept: DataFrame) -> DataFrame:
+    return kept.select(F.col("key").alias("user_id"), F.col("first.at").alias("session_start"), F.col("last.at").alias("session_end"), "events",
+                       F.col("first.about").alias("first_type"), F.col("last.about").alias("last_type"))
+
+
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
 
 SENSOR_READINGS_INGEST_SQL = """
@@ -157,3 +171,10 @@ FROM ({activity.INACTIVITY_TIMEOUT_SQL})"""
 
 CATEGORY_TREND_STREAM_SQL = f"""
 SELECT CAST(event_ts AS DATE) AS day, category_name, count(*) AS products FROM ({catalog.PRODUCT_CATEGORY_LOOKUP_STREAM_SQL}) GROUP BY 1, 2"""
+
+USER_SESSIONS_STREAM_SQL = """
+WITH e AS (SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS before FROM user_activity),
+s AS (SELECT *, count(*) FILTER (before IS NULL OR event_ts >= before + INTERVAL 5 MINUTE) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS n FROM e)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       first(event_type ORDER BY event_ts, event_id) AS first_type, last(event_type ORDER BY event_ts, event_id) AS last_type
+FROM s GROUP BY user_id, n"""

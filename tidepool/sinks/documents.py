@@ -16,7 +16,7 @@ def write_collection(df: DataFrame, uri: str, database: str, collection: str,
      .option("database", database).option("collection", collection).save())
 
 
-def upsert_documents(df: DataFrame, root: str) -> DataFrame:
+def upsert_documents(df: DataFrame, root: str) -> list[int]:
     """Insert or replace ``(doc_id, poll_ts, body)`` documents in a keyed Parquet collection."""
     return merge_keyed(df.sparkSession, root, df.select("doc_id", "poll_ts", "body"), ["doc_id"],
                        ["poll_ts"])

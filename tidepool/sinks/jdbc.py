@@ -1,7 +1,7 @@
 """Keyed writes to a relational table over JDBC.
 
 The upsert writes the latest row per key to a staging table with Spark's parallel JDBC writer,
-then runs one MERGE statement in the database, so re-running it leaves the same table.
+then runs one upsert statement in the database, so re-running it leaves the same table.
 """
 
 from __future__ import annotations
@@ -13,15 +13,11 @@ from pyspark.sql import DataFrame
 from tidepool.sinks.keyed import latest_per_key_rows
 
 
-def merge_statement(table: str, staging: str, keys: Sequence[str], columns: Sequence[str]) -> str:
-    """Standard SQL MERGE from ``staging`` into ``table`` on ``keys``."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+def upsert_statement(table: str, staging: str, keys: Sequence[str], columns: Sequence[str]) -> str:
+    """MySQL's upsert from ``staging`` into ``table``, which must have a unique index on ``keys``."""
     cols = ", ".join(columns)
-    vals = ", ".join(f"s.{c}" for c in columns)
-    return (f"MERGE INTO {table} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+    sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys) or f"{keys[0]} = s.{keys[0]}"
+    return f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s ON DUPLICATE KEY UPDATE {sets}"
 
 
 def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], order: Sequence[str],
@@ -37,7 +33,7 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], order:
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, stage, keys, latest.columns))
+        stmt.executeUpdate(upsert_statement(table, stage, keys, latest.columns))
         stmt.close()
     finally:
         conn.close()
