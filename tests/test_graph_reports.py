@@ -1,5 +1,7 @@
 """Graph measures on small made-up graphs, held against a linear solver and plain counting."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -26,3 +28,37 @@ def test_page_rank_without_edges_or_vertices(spark):
     vertices, none = spark.createDataFrame([(1,), (2,)], "vertex_id long"), spark.createDataFrame([], "src long, dst long")
     assert [r["rank"] for r in graph.page_rank(vertices, none).collect()] == [0.5, 0.5]
     assert graph.page_rank(vertices.limit(0), none).count() == 0
+
+
+def _cores_by_peeling(n, links):
+    near = {v: set() for v in range(n)}
+    for a, b in links:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    core, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for other in near.pop(v):
+            near[other].discard(v)
+    return core
+
+
+def test_core_numbers_equal_peeling(spark):
+    rng = random.Random(5)
+    # a dense group, a sparse one, a ring with a chain on it, a long chain in mixed order, loops, repeats and isolated vertices
+    links = [(a, b) for a in range(12) for b in range(12) if rng.random() < 0.5]
+    links += [(rng.randrange(60), rng.randrange(60)) for _ in range(110)]
+    links += [(60 + i, 60 + (i + 1) % 9) for i in range(9)] + [(65, 70), (70, 71), (71, 72), (72, 72)]
+    chain = rng.sample(range(80, 480), 400)
+    links += list(zip(chain, chain[1:]))
+    vertices = spark.createDataFrame([(i,) for i in range(490)], "vertex_id long")
+    got = {r.vertex_id: r.core for r in graph.core_numbers(vertices, spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert got == _cores_by_peeling(490, links)
+
+
+def test_core_numbers_without_edges(spark):
+    none = spark.createDataFrame([], "src long, dst long")
+    assert [r.core for r in graph.core_numbers(spark.createDataFrame([(1,)], "vertex_id long"), none).collect()] == [0]

@@ -14,6 +14,7 @@ from tidepool.sources.tables import read_table
 from tidepool.streaming import jobs
 from tidepool.streaming.intersection import intersect_streams, read_common_keys, report_common_keys
 from tidepool.streaming.rematch import read_alerts
+from tidepool.streaming.rollup import keep_hourly_summary, read_hourly_summary
 from tidepool.streaming.runner import run_available
 from tidepool.streaming.sessions import keep_sessions, read_sessions
 from tidepool.streaming.state import running_count_stream, silence_timer_stream
@@ -345,3 +346,15 @@ def test_a_frequent_word_is_counted_by_many_tasks(spark):
     got = spark.read.parquet(f"{base}/out").withColumn("file", F.input_file_name()).orderBy("line_id", "position").collect()
     assert [r.cnt for r in got] == list(range(1, 161))
     assert len({r.file for r in got if r.line_id >= 40}) > 1
+
+
+def test_hourly_summary_counts_copies_once_over_batches(spark):
+    base = tempfile.mkdtemp(prefix="hourly-")
+    # made-up lines: a copy in a later batch, a late reading, the last second before 1970 and lines that are no readings
+    batches = [[(1, "a,3600,5"), (2, " a , 3600 , 5 "), (3, "a,7199,9"), (4, "a,x,1"), (5, None)],
+               [(6, "a,7200,1"), (7, "a,3600,5"), (8, "b,-1,2")], [(9, "a,3601,-2"), (10, ""), (11, "a,7199,9")]]
+    _feed(spark, base, "line_no long, line string", batches, lambda s: keep_hourly_summary(spark, s, base, f"{base}/ckpt"))
+    first = dt.datetime(1970, 1, 1)
+    hours = [first + dt.timedelta(hours=h) for h in (-1, 1, 2)]
+    assert rows_of(read_hourly_summary(spark, base)) == [("a", hours[1], 3, -2, 9, 4.0), ("a", hours[2], 1, 1, 1, 1.0), ("b", hours[0], 1, 2, 2, 2.0)]
+    assert rows_of(spark.read.parquet(f"{base}/quarantine").select("line_no", "text")) == [(10, ""), (4, "a,x,1"), (5, None)]

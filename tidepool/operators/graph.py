@@ -8,7 +8,9 @@ back to the driver to decide whether to stop. All of them run until nothing chan
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import cut_lineage, written
@@ -16,6 +18,8 @@ from tidepool.session import cut_lineage, written
 COMPACT_EVERY = 8
 HOPS_PER_ROUND = 4
 STEPS_PER_ROUND = 10
+#: Rounds of the core numbers between two that let whole regions fall at once.
+ROUNDS_PER_FALL = 6
 
 
 def counted_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -287,6 +291,46 @@ def member_profiles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("vertex_id", "name", "followers", "following", "neighbours", "triangles", "clustering", "component", "component_size"))
 
 
+def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Core number of each vertex: the largest k of a group with it in which all have k neighbours or more.
+
+    ``edges`` should hold only edges between vertices; direction, self loops and repeats don't count.
+
+    Each vertex starts with its number of neighbours as an upper bound. A bound of k needs k neighbours with
+    bounds of k or more, else it falls; the bounds are exact once none falls. Neighbours are counted by bound, so a
+    hub's are never gathered. Long chains would fall link by link: see :func:`_fall_together`.
+    """
+    pairs = written(_neighbour_pairs(edges).repartition("v"), "neighbours")
+    bounds = written(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")), "cores")
+    downwards = Window.partitionBy("u").orderBy(F.col("bound").desc())
+    for step in itertools.count(1):
+        near = pairs.join(bounds.select(F.col("u").alias("v"), F.col("core").alias("bound")), "v").groupBy("u", "bound").agg(F.count(F.lit(1)).alias("n"))
+        near = near.join(bounds, "u").withColumn("holding", F.sum("n").over(downwards))
+        # support: neighbours whose bounds are as high as the vertex's own
+        support = F.coalesce(F.max(F.when(F.col("bound") >= F.col("core"), F.col("holding"))), F.lit(0))
+        state = near.groupBy("u", "core").agg(F.max(F.least("bound", "core", "holding")).alias("next"), support.alias("support"))
+        state = written(state, "cores")
+        if state.where("next < core").isEmpty():
+            ids = vertices.select(F.col("vertex_id").alias("u")).distinct()
+            return ids.join(bounds, "u", "left").select(F.col("u").alias("vertex_id"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+        bounds = (state if step % ROUNDS_PER_FALL else _fall_together(pairs, state)).select("u", F.col("next").alias("core"))
+
+
+def _fall_together(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    """Lower the bounds of whole regions that can't stand.
+
+    A vertex that has just enough support loses its bound with any neighbour of the same bound. So once one vertex
+    of a region of such neighbours falls, all of it does.
+    """
+    tight = state.where("support <= core").select("u", "core")
+    links = pairs.join(tight, "u").join(tight.withColumnsRenamed({"u": "v"}), ["v", "core"]).select("u", "v")
+    region = tight.join(component_stars(links), "u", "left").select("u", F.coalesce("root", "u").alias("region"))
+    falling = region.join(state.where("next < core"), "u", "left_semi").select("region").distinct()
+    fallen = region.join(falling, "region", "left_semi").select("u", F.lit(1).alias("fallen"))
+    lower = F.least("next", F.col("core") - F.coalesce("fallen", F.lit(0)))
+    return written(state.join(fallen, "u", "left").withColumn("next", lower), "cores")
+
+
 def read_graph_csv(spark, vertices_path: str, edges_path: str, vertices_header: bool = True,
                    edges_header: bool = False, sep: str = ","):
     """A graph from delimited files: ``vertex_id,name`` and ``src,dst,weight``.

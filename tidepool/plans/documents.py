@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonfns as J
+from tidepool.operators.json_fields import count_fields
 from tidepool.session import new_scratch_dir
 from tidepool.sinks.keyed import merge_keyed, read_keyed
 from tidepool.sources.tables import read_table
@@ -68,10 +69,19 @@ def document_changes(spark: SparkSession, folder: str) -> DataFrame:
     return out.join(polls, "k").select("doc_id", "poll_ts", "change", "body")
 
 
+def latest_bodies(s: DataFrame) -> DataFrame:
+    """Each document's body at its newest poll, vanished documents included."""
+    return s.groupBy("doc_id").agg(F.max_by("body", "poll_ts").alias("body"))
+
+
+def document_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the collection, at any depth, with its types and the number of documents that have it."""
+    return count_fields(latest_bodies(snapshots(spark, folder)), "body")
+
+
 def document_tags(spark: SparkSession, folder: str, tag: str = "ka") -> DataFrame:
     """Per document at its newest poll: title, sorted distinct tags, count, owner name, tag test."""
-    s = snapshots(spark, folder)
-    cur = s.groupBy("doc_id").agg(F.max_by("body", "poll_ts").alias("body"))
+    cur = latest_bodies(snapshots(spark, folder))
     v = J.parse("body")
     tags = F.array_sort(F.array_distinct(J.strings_of_array(v, "tags")))
     owner = J.object_field(v, "owner")
@@ -121,3 +131,17 @@ SELECT doc_id,
             THEN v->'owner'->>'name' END AS owner_name,
        list_contains(tags, 'ka') AS has_tag
 FROM t"""
+
+DOCUMENT_FIELD_REPORT_SQL = """
+WITH RECURSIVE t AS (
+  SELECT doc_id, 0 AS depth, '' AS path, CAST(arg_max(body, poll_ts) AS JSON) AS v FROM doc_snapshots GROUP BY doc_id
+  UNION ALL
+  SELECT doc_id, depth + 1, path || e.name, e.v FROM (
+    SELECT doc_id, depth, path, unnest(CASE json_type(v)
+      WHEN 'OBJECT' THEN list_transform(json_keys(v), lambda k: {
+        'name': CASE WHEN depth = 0 THEN k ELSE '.' || k END, 'v': json_extract(v, '$."' || k || '"')})
+      WHEN 'ARRAY' THEN list_transform(json_extract(v, '$[*]'), lambda x: {'name': '[]', 'v': x}) END) AS e
+    FROM t))
+SELECT path, CASE json_type(v) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type, count(DISTINCT doc_id) AS documents
+FROM t WHERE depth > 0 GROUP BY 1, 2"""

@@ -92,6 +92,12 @@ def network_member_report(spark: SparkSession, folder: str) -> DataFrame:
     return g.member_profiles(v, g.counted_edges(v, edges(spark, folder)))
 
 
+def network_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex with its core number: how deep inside densely linked groups it sits."""
+    v = vertices(spark, folder)
+    return g.core_numbers(v, g.counted_edges(v, edges(spark, folder)))
+
+
 def graph_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row of graph quality counts, including the number of connected components."""
     v, e = vertices(spark, folder), edges(spark, folder)

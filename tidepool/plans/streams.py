@@ -12,6 +12,7 @@ from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming import jobs
 from tidepool.streaming.intersection import report_common_keys
 from tidepool.streaming.rematch import read_alerts
+from tidepool.streaming.rollup import keep_hourly_summary, read_hourly_summary
 from tidepool.streaming.sessions import keep_sessions, read_sessions
 from tidepool.streaming.trend import count_by_name, read_counts
 
@@ -97,6 +98,13 @@ def category_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_counts(spark, base).select("day", F.col("name").alias("category_name"), F.col("n").alias("products"))
 
 
+def sensor_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of every sensor and hour, from the stream of raw lines; copies count once and late readings in their hour."""
+    base = new_scratch_dir(spark, "hourly")
+    keep_hourly_summary(spark, stream_table(spark, folder, "sensor_lines"), base, f"{base}/checkpoint")
+    return read_hourly_summary(spark, base)
+
+
 def user_sessions_stream(spark: SparkSession, folder: str, gap_seconds: float = 300) -> DataFrame:
     """Sessions of every user with their first and last event type, from a stream and corrected by late events."""
     base = new_scratch_dir(spark, "user-sessions")
@@ -178,3 +186,7 @@ s AS (SELECT *, count(*) FILTER (before IS NULL OR event_ts >= before + INTERVAL
 SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
        first(event_type ORDER BY event_ts, event_id) AS first_type, last(event_type ORDER BY event_ts, event_id) AS last_type
 FROM s GROUP BY user_id, n"""
+
+SENSOR_HOURLY_ROLLUP_SQL = f"""
+SELECT sensor_id, date_trunc('hour', event_ts) AS hour, count(*) AS readings, min(vc) AS min_vc, max(vc) AS max_vc, avg(vc) AS avg_vc
+FROM (SELECT DISTINCT sensor_id, event_ts, vc FROM ({SENSOR_READINGS_INGEST_SQL})) GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidepool.functions import jsonfns as J
 from tidepool.functions.timefns import format_ntz
-from tidepool.session import new_scratch_dir
+from tidepool.session import new_scratch_dir, written
 from tidepool.sinks.files import write_json_lines
 from tidepool.sinks.parts import add_batch, read_values
 from tidepool.sources.tables import read_table, stream_table
@@ -111,6 +111,24 @@ def profile_click_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def purchase_funnel(acts: DataFrame) -> DataFrame:
+    """Users by the day of their first view: how many viewed, clicked after a view and purchased after such a click.
+
+    ``acts`` holds ``user_id, action, ts``. Each step needs only one time for each user, so no history is gathered.
+    """
+    at = lambda action: F.when(F.col("action") == action, F.col("ts"))
+    users = acts.groupBy("user_id").agg(F.min(at("view")).alias("first_view"), F.max(at("purchase")).alias("last_purchase")).where("first_view is not null")
+    clicked = acts.where("action = 'click'").join(users, "user_id").where("ts > first_view").groupBy("user_id").agg(F.min("ts").alias("first_click"))
+    bought = F.when(F.col("last_purchase") > F.col("first_click"), 1)
+    return (users.join(clicked, "user_id", "left").groupBy(F.col("first_view").cast("date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("viewers"), F.count("first_click").alias("clickers"), F.count(bought).alias("buyers")))
+
+
+def purchase_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel of all action messages, which are parsed once."""
+    return purchase_funnel(written(actions(messages(spark, folder)).select("user_id", "action", "ts"), "actions"))
+
+
 def relay_records(msgs: DataFrame, min_id: int = 100) -> DataFrame:
     """Profiles with integer id above ``min_id`` and a string name, re-encoded as {id, name}."""
     p = profiles(msgs).where(F.col("id").isNotNull() & F.col("name").isNotNull()
@@ -174,7 +192,7 @@ def exactly_once_topic_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 _DISTINCT = "m AS (SELECT DISTINCT * FROM topic_messages)"
 
-CLICK_ACTIONS_TO_JSON_SQL = f"""WITH {_DISTINCT},
+_ACTIONS_SQL = f"""WITH {_DISTINCT},
 j AS (SELECT partition, msg_offset, CAST(value AS JSON) AS v FROM m
       WHERE topic = 'user-actions' AND json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT')
 SELECT partition, msg_offset, CAST(v->>'user_id' AS BIGINT) AS user_id, v->>'action' AS action,
@@ -182,8 +200,9 @@ SELECT partition, msg_offset, CAST(v->>'user_id' AS BIGINT) AS user_id, v->>'act
 FROM j
 WHERE json_type(v, 'user_id') IN ('BIGINT', 'UBIGINT') AND json_type(v, 'action') = 'VARCHAR'
   AND json_type(v, 'timestamp') = 'VARCHAR'
-  AND regexp_full_match(v->>'timestamp', '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}')
-  AND v->>'action' = 'click'"""
+  AND regexp_full_match(v->>'timestamp', '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}')"""
+
+CLICK_ACTIONS_TO_JSON_SQL = f"SELECT * FROM ({_ACTIONS_SQL}) WHERE action = 'click'"
 
 PROFILE_TOPIC_RELAY_SQL = f"""WITH {_DISTINCT},
 j AS (SELECT partition, msg_offset, CAST(value AS JSON) AS v FROM m
@@ -221,3 +240,10 @@ named AS (SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY publish_t
           FROM p JOIN t USING (partition, msg_offset) WHERE id IS NOT NULL AND name IS NOT NULL)
 SELECT user_id, any_value(named.name) AS name, count(*) AS clicks, min(ts) AS first_click, max(ts) AS last_click
 FROM c LEFT JOIN named ON named.id = c.user_id AND named.r = 1 GROUP BY user_id"""
+
+PURCHASE_FUNNEL_REPORT_SQL = f"""
+WITH a AS ({_ACTIONS_SQL}), v AS (SELECT user_id, min(ts) AS seen FROM a WHERE action = 'view' GROUP BY user_id),
+c AS (SELECT a.user_id, min(ts) AS clicked FROM a JOIN v USING (user_id) WHERE action = 'click' AND ts > seen GROUP BY a.user_id),
+b AS (SELECT DISTINCT a.user_id FROM a JOIN c USING (user_id) WHERE action = 'purchase' AND ts > clicked)
+SELECT CAST(seen AS DATE) AS day, count(*) AS viewers, count(c.user_id) AS clickers, count(b.user_id) AS buyers
+FROM v LEFT JOIN c ON c.user_id = v.user_id LEFT JOIN b ON b.user_id = v.user_id GROUP BY 1"""

@@ -22,7 +22,7 @@ def add_batch(rows: DataFrame, root: str, by: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(by, "batch").parquet(root))
 
 
-def read_values(spark: SparkSession, root: str, schema: StructType, by: str, values: Iterable, before: int) -> DataFrame:
+def read_values(spark: SparkSession, root: str, schema: StructType | str, by: str, values: Iterable, before: int) -> DataFrame:
     """Rows that batches up to, but not including, ``before`` stored under the given values.
 
     Only the folders of these values are listed. ``schema`` names all columns, ``by`` and ``batch`` included.
