@@ -84,29 +84,43 @@ def profile_json_columns(spark: SparkSession, folder: str) -> DataFrame:
     return p.select("partition", "msg_offset", "id", "name", "ts", out.alias("json_out"))
 
 
-def invalid_messages(msgs: DataFrame) -> DataFrame:
-    """Messages of both topics whose value can't be used, each once: ``topic, partition, msg_offset, value``. Null values mark deletions and are left out."""
-    m, v = distinct_messages(msgs.where(F.col("topic").isin(ACTIONS_TOPIC, PROFILES_TOPIC) & F.col("value").isNotNull())), J.parse("value")
-    action = J.int_field(v, "user_id").isNotNull() & J.str_field(v, "action").isNotNull() & J.iso_millis_timestamp(J.str_field(v, "timestamp")).isNotNull()
-    profile = J.int_field(v, "id").isNotNull() & J.str_field(v, "name").isNotNull()
-    return m.where(~F.when(F.col("topic") == ACTIONS_TOPIC, action).otherwise(profile)).select("topic", "partition", "msg_offset", "value")
+def read_messages(msgs: DataFrame) -> DataFrame:
+    """The messages of both topics, each value parsed once: ``topic, partition, msg_offset, publish_ts`` and its fields.
+
+    ``user_id`` is set if the value can be used; else ``invalid`` holds its text. Copies are kept, null values mark
+    deletions and are left out.
+    """
+    parsed = msgs.where(F.col("topic").isin(ACTIONS_TOPIC, PROFILES_TOPIC) & F.col("value").isNotNull()).withColumn("v", J.parse("value"))
+    of_action, v = F.col("topic") == ACTIONS_TOPIC, F.col("v")
+    fields = parsed.select(*MESSAGE_ID, "publish_ts", "value",
+                           F.when(of_action, J.int_field(v, "user_id")).otherwise(J.int_field(v, "id")).alias("id"),
+                           F.when(of_action, J.str_field(v, "action")).otherwise(J.str_field(v, "name")).alias("text"),
+                           F.when(of_action, J.str_field(v, "timestamp")).alias("time"))
+    fields = fields.withColumn("ts", J.iso_millis_timestamp("time"))
+    valid = F.col("id").isNotNull() & F.col("text").isNotNull() & (~of_action | F.col("ts").isNotNull())
+    return fields.select(*MESSAGE_ID, "publish_ts", F.when(valid, F.col("id")).alias("user_id"), "text", "ts", F.when(~valid, F.col("value")).alias("invalid"))
+
+
+def invalid_messages(read: DataFrame) -> DataFrame:
+    """Messages of both topics whose value can't be used, each once: ``topic, partition, msg_offset, value``."""
+    return distinct_messages(read.where("invalid is not null")).select(*MESSAGE_ID, F.col("invalid").alias("value"))
 
 
-def click_report(msgs: DataFrame) -> DataFrame:
+def click_report(read: DataFrame) -> DataFrame:
     """Clicks of each user with the first and last time, and the name in the user's latest profile."""
-    order = F.struct("publish_ts", "partition", "msg_offset")
-    sent = distinct_messages(msgs.where(F.col("topic") == PROFILES_TOPIC))
-    named = sent.select(order.alias("order"), J.int_field(J.parse("value"), "id").alias("user_id"), J.str_field(J.parse("value"), "name").alias("name"))
-    names = named.where("user_id is not null and name is not null").groupBy("user_id").agg(F.max_by("name", "order").alias("name"))
-    times = clicks(msgs).groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"), F.min("ts").alias("first_click"), F.max("ts").alias("last_click"))
+    sent = read.where((F.col("topic") == PROFILES_TOPIC) & F.col("user_id").isNotNull())
+    names = sent.groupBy("user_id").agg(F.max_by("text", F.struct("publish_ts", "partition", "msg_offset")).alias("name"))
+    clicked = read.where((F.col("topic") == ACTIONS_TOPIC) & F.col("user_id").isNotNull() & (F.col("text") == "click"))
+    clicked = distinct_messages(clicked.select(*MESSAGE_ID, "user_id", "ts"))
+    times = clicked.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"), F.min("ts").alias("first_click"), F.max("ts").alias("last_click"))
     return times.join(names, "user_id", "left").select("user_id", "name", "clicks", "first_click", "last_click")
 
 
 def profile_click_report(spark: SparkSession, folder: str) -> DataFrame:
     """The click report, also written as JSON lines to a fresh folder with the invalid messages beside it."""
-    base, msgs = new_scratch_dir(spark, "click-report"), messages(spark, folder)
-    invalid_messages(msgs).write.parquet(f"{base}/quarantine")
-    report = click_report(msgs)
+    base, read = new_scratch_dir(spark, "click-report"), written(read_messages(messages(spark, folder)), "messages")
+    invalid_messages(read).write.parquet(f"{base}/quarantine")
+    report = written(click_report(read), "clicks")
     write_json_lines(report.withColumn("first_click", format_ntz("first_click", sep="T", millis=True)).withColumn("last_click", format_ntz("last_click", sep="T", millis=True)), f"{base}/report")
     return report
 
