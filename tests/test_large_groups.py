@@ -1,8 +1,19 @@
 """Jobs that must spread one large group over many tasks, and jobs that must not keep or repeat what is large."""
 
+from pyspark.sql import functions as F
+
+from tidepool.operators.relational import intersect_pairs
 from tidepool.plans import topics
 
 
 def test_click_report_is_made_once(spark, sf_small):
     report = topics.profile_click_report(spark, sf_small)
     assert report.count() and not [f for f in report.inputFiles() if "topic_messages" in f]
+
+
+def test_pairs_of_one_value_are_made_by_many_tasks(spark):
+    left = spark.range(60).select(F.lit("hot").alias("v"), F.col("id").alias("l"))
+    right = spark.range(45).select(F.lit("hot").alias("v"), F.col("id").alias("r"))
+    got = intersect_pairs(left, right, "v", block_rows=10).select("l", "r", F.spark_partition_id().alias("task")).collect()
+    assert sorted((x.l, x.r) for x in got) == [(a, b) for a in range(60) for b in range(45)]
+    assert len({x.task for x in got}) > 1
