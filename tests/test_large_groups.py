@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidepool.operators.graph import lists_so_far
 from tidepool.operators.relational import intersect_pairs
 from tidepool.plans import topics
 
@@ -17,3 +18,11 @@ def test_pairs_of_one_value_are_made_by_many_tasks(spark):
     got = intersect_pairs(left, right, "v", block_rows=10).select("l", "r", F.spark_partition_id().alias("task")).collect()
     assert sorted((x.l, x.r) for x in got) == [(a, b) for a in range(60) for b in range(45)]
     assert len({x.task for x in got}) > 1
+
+
+def test_lists_of_a_hub_are_made_by_many_tasks(spark):
+    edges = spark.range(47).select(F.lit(1).cast("long").alias("src"), (F.col("id") % 7).alias("dst"), (F.col("id") * 3).alias("seq"))
+    got = lists_so_far(edges, block_edges=5).withColumn("task", F.spark_partition_id()).orderBy("seq").collect()
+    targets = [i % 7 for i in range(47)]
+    assert [(x.seq, x.dst, x.position, x.neighbours) for x in got] == [(i * 3, targets[i], i + 1, targets[:i + 1]) for i in range(47)]
+    assert len({x.task for x in got}) > 1

@@ -18,6 +18,8 @@ from tidepool.session import cut_lineage, written
 COMPACT_EVERY = 8
 HOPS_PER_ROUND = 4
 STEPS_PER_ROUND = 10
+#: Edges of one source whose neighbour lists are made in one place.
+LIST_BLOCK_EDGES = 500
 #: Rounds of the core numbers between two that let whole regions fall at once.
 ROUNDS_PER_FALL = 6
 
@@ -88,6 +90,24 @@ def isolated(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.join(ends, vertices["vertex_id"] == ends["_id"], "left_anti")
 
 
+def lists_so_far(edges: DataFrame, block_edges: int = LIST_BLOCK_EDGES) -> DataFrame:
+    """Each edge of ``edges(src, dst, seq)`` with its ``position`` and the ``neighbours`` of its source so far.
+
+    ``neighbours`` holds the targets of the source's edges in the order of ``seq``, up to this edge. The lists of a hub
+    are long and many, so its edges are dealt in blocks to many tasks, each with the part of the list that it needs.
+    """
+    lists = edges.groupBy("src").agg(F.array_sort(F.collect_list(F.struct("seq", "dst"))).alias("all"))
+    first = F.explode(F.sequence(F.lit(1), F.size("all"), F.lit(block_edges))).alias("first")
+    last = F.least(F.size("all"), F.col("first") + block_edges - 1)
+    blocks = lists.select("src", "all", first).select(
+        "src", "first", F.slice("all.dst", 1, last).alias("targets"), F.slice("all.seq", F.col("first"), last - F.col("first") + 1).alias("seqs"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = blocks.repartition(tasks, "src", "first").select("src", "first", "targets", F.posexplode("seqs").alias("i", "seq"))
+    position = F.col("first") + F.col("i")
+    return each.select("src", F.element_at("targets", position).alias("dst"), "seq", position.cast("long").alias("position"),
+                       F.slice("targets", F.lit(1), position).alias("neighbours"))
+
+
 def _neighbour_pairs(edges: DataFrame) -> DataFrame:
     """Distinct undirected neighbour relation ``(u, v)``, both directions, no self loops."""
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst")

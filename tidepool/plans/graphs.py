@@ -6,7 +6,6 @@ Where a job says an edge counts only between known vertices, dangling edges are
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import graph as g
@@ -127,11 +126,7 @@ def running_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     The list at an edge holds the destinations of all earlier edges of the same source and its
     own; its length equals ``position``. Output grows with the square of a vertex's out-degree.
     """
-    e = edges(spark, folder).withColumn("seq", F.monotonically_increasing_id())
-    w = (Window.partitionBy("src").orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return e.select("src", "dst", "seq", F.count(F.lit(1)).over(w).alias("position"),
-                    F.collect_list("dst").over(w).alias("neighbours"))
+    return g.lists_so_far(edges(spark, folder).select("src", "dst", F.monotonically_increasing_id().alias("seq")))
 
 
 # ---- the same results stated in SQL (DuckDB dialect); the tests compare the jobs with them ----
