@@ -1,10 +1,12 @@
 """Jobs that must spread one large group over many tasks, and jobs that must not keep or repeat what is large."""
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tidepool.operators.graph import lists_so_far
 from tidepool.operators.relational import intersect_pairs
-from tidepool.plans import topics
+from tidepool.plans import streams, topics
 
 
 def test_click_report_is_made_once(spark, sf_small):
@@ -26,3 +28,10 @@ def test_lists_of_a_hub_are_made_by_many_tasks(spark):
     targets = [i % 7 for i in range(47)]
     assert [(x.seq, x.dst, x.position, x.neighbours) for x in got] == [(i * 3, targets[i], i + 1, targets[:i + 1]) for i in range(47)]
     assert len({x.task for x in got}) > 1
+
+
+@pytest.mark.parametrize("job", [streams.sensor_readings_ingest])
+def test_raw_lines_are_not_kept_in_memory(spark, sf_small, monkeypatch, job):
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.extend(df.columns) or persist(df, *level))
+    assert job(spark, sf_small).count() and "line" not in kept

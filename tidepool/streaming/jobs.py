@@ -31,17 +31,17 @@ def ingest_sensor_lines(stream: DataFrame, readings_dir: str, quarantine_dir: st
     """Split raw sensor lines into typed readings and quarantined lines, batch by batch.
 
     Each micro-batch writes its own ``batch=<id>`` folder in both outputs (replaced on replay),
-    so after any stop and restart every line_no is in exactly one output, once.
+    so after any stop and restart every line_no is in exactly one output, once. The lines are read again for the
+    second output: kept in memory they take many times the room of the compressed files.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        p = batch.select("line_no", "ingest_ts", "line", sensor_fields("line").alias("p")).persist()
+        p = batch.select("line_no", "ingest_ts", "line", sensor_fields("line").alias("p"))
         (p.where(F.col("p.valid"))
          .select("line_no", F.col("p.sensor_id").alias("sensor_id"),
                  seconds_to_ntz("p.ts").alias("event_ts"), F.col("p.vc").alias("vc"), "ingest_ts")
          .write.mode("overwrite").parquet(f"{readings_dir}/batch={batch_id}"))
         (p.where(~F.col("p.valid")).select("line_no", F.col("line").alias("text"))
          .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
-        p.unpersist()
 
     return run_available(stream.writeStream.foreachBatch(per_batch)
                          .option("checkpointLocation", checkpoint_dir))
