@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tidepool.operators.graph import lists_so_far
 from tidepool.operators.relational import intersect_pairs
 from tidepool.plans import streams, topics
+from tidepool.sinks.keyed import merge_keyed, read_keyed
 
 
 def test_click_report_is_made_once(spark, sf_small):
@@ -35,3 +36,12 @@ def test_raw_lines_are_not_kept_in_memory(spark, sf_small, monkeypatch, job):
     kept, persist = [], DataFrame.persist
     monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.extend(df.columns) or persist(df, *level))
     assert job(spark, sf_small).count() and "line" not in kept
+
+
+def test_a_merge_needs_no_join(spark, tmp_path, monkeypatch):
+    # a join may send the stored keys through the driver in every batch
+    monkeypatch.setattr(DataFrame, "join", None)
+    root = str(tmp_path / "table")
+    for rows in ([(1, "a", 1), (2, "b", 5)], [(1, "c", 2), (2, "late", 4), (3, "d", 1)], [(1, "same time", 2)]):
+        merge_keyed(spark, root, spark.createDataFrame(rows, "id long, name string, at long"), ["id"], ["at"])
+    assert sorted(map(tuple, read_keyed(spark, root).collect())) == [(1, "c", 2), (2, "b", 5), (3, "d", 1)]
