@@ -31,7 +31,7 @@ def test_lists_of_a_hub_are_made_by_many_tasks(spark):
     assert len({x.task for x in got}) > 1
 
 
-@pytest.mark.parametrize("job", [streams.sensor_readings_ingest])
+@pytest.mark.parametrize("job", [streams.sensor_readings_ingest, streams.sensor_hourly_rollup])
 def test_raw_lines_are_not_kept_in_memory(spark, sf_small, monkeypatch, job):
     kept, persist = [], DataFrame.persist
     monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.extend(df.columns) or persist(df, *level))

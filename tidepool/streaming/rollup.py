@@ -26,10 +26,11 @@ def keep_hourly_summary(spark: SparkSession, lines: DataFrame, root: str, checkp
     ``root/readings`` holds every distinct reading, ``root/quarantine`` the number and text of the lines that are none.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select("line_no", "line", sensor_fields("line").alias("p")).persist()
+        # read twice, since lines kept in memory take many times the room of the compressed files
+        parsed = batch.select("line_no", "line", sensor_fields("line").alias("p"))
         invalid = parsed.where("not p.valid").select("line_no", F.col("line").alias("text"))
         invalid.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        readings = parsed.where("p.valid").select(F.floor(F.col("p.ts") / HOUR).alias("hour"), "p.sensor_id", "p.ts", "p.vc").distinct()
+        readings = parsed.where("p.valid").select(F.floor(F.col("p.ts") / HOUR).alias("hour"), "p.sensor_id", "p.ts", "p.vc").distinct().persist()
         hours = [r.hour for r in readings.select("hour").distinct().collect()]
         there = read_values(spark, f"{root}/readings", STORED, "hour", hours, batch_id)
         # by ranges, so that a busy hour is written by many tasks and a quiet one as one file
@@ -38,7 +39,7 @@ def keep_hourly_summary(spark: SparkSession, lines: DataFrame, root: str, checkp
         summary = new.groupBy("sensor_id", "hour").agg(F.count(F.lit(1)).alias("readings"), F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"), F.sum("vc").alias("total"))
         summary.write.mode("overwrite").parquet(f"{root}/summaries/batch={batch_id}")
         new.unpersist()
-        parsed.unpersist()
+        readings.unpersist()
 
     return run_available(lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
 
