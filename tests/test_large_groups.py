@@ -6,7 +6,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tidepool.operators.graph import lists_so_far
 from tidepool.operators.relational import intersect_pairs
-from tidepool.plans import streams, topics
+from tidepool.operators.windows import gap_sessions
+from tidepool.plans import sensors, streams, topics
 from tidepool.sinks.keyed import merge_keyed, read_keyed
 
 
@@ -45,3 +46,16 @@ def test_a_merge_needs_no_join(spark, tmp_path, monkeypatch):
     for rows in ([(1, "a", 1), (2, "b", 5)], [(1, "c", 2), (2, "late", 4), (3, "d", 1)], [(1, "same time", 2)]):
         merge_keyed(spark, root, spark.createDataFrame(rows, "id long, name string, at long"), ["id"], ["at"])
     assert sorted(map(tuple, read_keyed(spark, root).collect())) == [(1, "c", 2), (2, "b", 5), (3, "d", 1)]
+
+
+def test_sessions_are_made_by_many_tasks(spark):
+    # three sessions a key; the middle one does not touch the ends of its bucket
+    rows = spark.range(60).select((F.col("id") % 20).alias("k"), F.col("id"), F.timestamp_seconds(F.floor(F.col("id") / 20) * 60).cast("timestamp_ntz").alias("ts"))
+    got = gap_sessions(rows, ["k"], "ts", ["id"], 10, [F.count(F.lit(1)).alias("n")]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((x.k, x.session_start.minute, x.n) for x in got) == [(k, m, 1) for k in range(20) for m in range(3)]
+    assert len({x.task for x in got if x.session_start.minute == 1}) > 1
+
+
+@pytest.mark.parametrize("job", [sensors.sensor_ingest_sessions])
+def test_readings_of_sessions_are_dealt_to_a_fixed_number_of_tasks(spark, sf_small, job):
+    assert "REPARTITION_BY_NUM" in job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

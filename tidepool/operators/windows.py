@@ -51,7 +51,7 @@ def ranked_report(ranked: DataFrame, group_cols: Sequence[str], rank_col: str,
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
-                 gap_seconds: float, aggs: Sequence[Column], bucket_seconds: int = 3600,
+                 gap_seconds: float, aggs: Sequence[Column], bucket_seconds: int = 86_400,
                  start: str = "session_start", end: str = "session_end") -> DataFrame:
     """Sessions per key: a new session starts where the gap to the previous row is >= ``gap``.
 
@@ -59,16 +59,19 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence
     Spark's ``session_window`` (which merges touching sessions). ``aggs`` must be counts or sums.
 
     Rows are ordered within time buckets of a key, so a hot key is spread over many tasks. Only the first and
-    last session of a bucket can go on in another one; these few are joined in a second step.
+    last session of a bucket can go on in another one; these few are joined in a second step. Buckets are dealt to a
+    fixed number of tasks: merged into fewer, as adaptive execution does, they would take far more memory each.
     """
     pk = F.struct(*keys, time_bucket(ts, bucket_seconds).alias("_tp_bucket"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy("_tp_pk").orderBy(ts, *tiebreak)
     by_key = Window.partitionBy(*keys).orderBy(start)
 
     def is_new(at: str, before: Column) -> Column:
         return F.when(before.isNull() | (F.col(at) >= plus_seconds(before, gap_seconds)), 1)
 
-    rows = df.withColumn("_tp_pk", pk).withColumn("_tp_new", is_new(ts, F.lag(ts).over(w))).withColumn("_tp_n", F.count("_tp_new").over(w))
+    rows = df.withColumn("_tp_pk", pk).repartition(tasks, "_tp_pk")
+    rows = rows.withColumn("_tp_new", is_new(ts, F.lag(ts).over(w))).withColumn("_tp_n", F.count("_tp_new").over(w))
     parts = rows.groupBy("_tp_pk", "_tp_n").agg(F.min(ts).alias(start), F.max(ts).alias("_tp_last"), *aggs)
     parts = parts.withColumn("_tp_open", (F.col("_tp_n") == 1) | (F.col("_tp_n") == F.max("_tp_n").over(Window.partitionBy("_tp_pk"))))
     parts = parts.select("_tp_pk.*", "*").drop("_tp_pk", "_tp_bucket", "_tp_n")

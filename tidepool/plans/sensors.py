@@ -26,6 +26,9 @@ from tidepool.sources.tables import read_table
 # across tasks in the ordered jobs. A finer width gives more, smaller tasks.
 ARRIVAL_BUCKET_SECONDS = 600
 EVENT_BUCKET_SECONDS = 3600
+# Sessions that touch a bucket's ends are put in order once more. Most sensors send a few readings an hour, so
+# with short buckets these would be nearly all sessions.
+SESSION_BUCKET_SECONDS = 86_400
 
 ARRIVAL = ["ingest_ts", "line_no"]
 
@@ -196,7 +199,7 @@ def sensor_session_sum(spark: SparkSession, folder: str, gap_seconds: float = 3,
 
 
 def sensor_ingest_sessions(spark: SparkSession, folder: str, gap_seconds: float = 10,
-                           bucket_seconds: int = EVENT_BUCKET_SECONDS) -> DataFrame:
+                           bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Processing-time sessions per sensor (arrival stamps, 10 s gap): readings per session."""
     r = readings(spark, folder)
     return gap_sessions(r, ["sensor_id"], "ingest_ts", ["line_no"], gap_seconds,
