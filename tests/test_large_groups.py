@@ -56,6 +56,6 @@ def test_sessions_are_made_by_many_tasks(spark):
     assert len({x.task for x in got if x.session_start.minute == 1}) > 1
 
 
-@pytest.mark.parametrize("job", [sensors.sensor_ingest_sessions])
+@pytest.mark.parametrize("job", [sensors.sensor_ingest_sessions, sensors.sensor_session_sum])
 def test_readings_of_sessions_are_dealt_to_a_fixed_number_of_tasks(spark, sf_small, job):
     assert "REPARTITION_BY_NUM" in job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
