@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.operators import graph
 
@@ -62,3 +63,12 @@ def test_core_numbers_equal_peeling(spark):
 def test_core_numbers_without_edges(spark):
     none = spark.createDataFrame([], "src long, dst long")
     assert [r.core for r in graph.core_numbers(spark.createDataFrame([(1,)], "vertex_id long"), none).collect()] == [0]
+
+
+def test_core_numbers_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, written = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, name))
+    links = spark.range(12).select("id", (F.col("id") + 1).alias("dst")).toDF("src", "dst")
+    got = graph.core_numbers(spark.range(13).toDF("vertex_id"), links).collect()
+    assert len(got) == 13 and {r.core for r in got} == {1}
+    assert any("SortMergeJoin" in p for p in plans) and not [p for p in plans if "Broadcast" in p]

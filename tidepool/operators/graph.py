@@ -155,18 +155,32 @@ def _large_star(links: DataFrame) -> DataFrame:
         F.struct(F.col("u").alias("a"), F.col("root").alias("b")),
         F.struct(F.col("root").alias("a"), F.col("u").alias("b")))))
     low = both.groupBy("a").agg(F.min("b").alias("m"))
-    return (both.where(F.col("b") > F.col("a")).join(low, "a")
+    return (both.where(F.col("b") > F.col("a")).join(low.hint("merge"), "a")
             .select(F.col("b").alias("u"), F.least("a", "m").alias("root")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Connect a vertex and its smaller neighbours to the smallest of them."""
     low = links.groupBy("u").agg(F.min("root").alias("m"))
-    moved = (links.join(low, "u").where(F.col("root") != F.col("m"))
+    moved = (links.join(low.hint("merge"), "u").where(F.col("root") != F.col("m"))
              .select(F.col("root").alias("u"), F.col("m").alias("root")))
     return low.select("u", F.col("m").alias("root")).unionByName(moved).distinct()
 
 
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with all of a ``key`` in the same task, one task for each core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def _kept(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt by ``key`` and kept that way: a join with other dealt rows moves only those.
+
+    A table written to files would be dealt anew in every join. What memory can't hold is kept on disk; the caller
+    gives it free with ``unpersist``.
+    """
+    return _dealt(rows, key).sortWithinPartitions(key).persist()
+
+
 def _least_cost(ids: DataFrame, edges: DataFrame, source: int, zero) -> DataFrame:
     """Least total ``weight`` of a path from ``source``, for every id that a path reaches.
 
@@ -318,21 +332,24 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each vertex starts with its number of neighbours as an upper bound. A bound of k needs k neighbours with
     bounds of k or more, else it falls; the bounds are exact once none falls. Neighbours are counted by bound, so a
-    hub's are never gathered. Long chains would fall link by link: see :func:`_fall_together`.
+    hub's are never collected in a row. The joins are merge joins: a broadcast sends its table through the driver, in
+    every round anew. Long chains would fall link by link: see :func:`_fall_together`.
     """
-    pairs = written(_neighbour_pairs(edges).repartition("v"), "neighbours")
+    pairs = _kept(_neighbour_pairs(edges), "v")
     bounds = written(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")), "cores")
     downwards = Window.partitionBy("u").orderBy(F.col("bound").desc())
     for step in itertools.count(1):
-        near = pairs.join(bounds.select(F.col("u").alias("v"), F.col("core").alias("bound")), "v").groupBy("u", "bound").agg(F.count(F.lit(1)).alias("n"))
-        near = near.join(bounds, "u").withColumn("holding", F.sum("n").over(downwards))
+        other = _dealt(bounds.select(F.col("u").alias("v"), F.col("core").alias("bound")), "v")
+        near = pairs.join(other.hint("merge"), "v").groupBy("u", "bound").agg(F.count(F.lit(1)).alias("n"))
+        near = near.join(bounds.hint("merge"), "u").withColumn("holding", F.sum("n").over(downwards))
         # support: neighbours whose bounds are as high as the vertex's own
         support = F.coalesce(F.max(F.when(F.col("bound") >= F.col("core"), F.col("holding"))), F.lit(0))
         state = near.groupBy("u", "core").agg(F.max(F.least("bound", "core", "holding")).alias("next"), support.alias("support"))
         state = written(state, "cores")
         if state.where("next < core").isEmpty():
+            pairs.unpersist()
             ids = vertices.select(F.col("vertex_id").alias("u")).distinct()
-            return ids.join(bounds, "u", "left").select(F.col("u").alias("vertex_id"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+            return ids.join(bounds.hint("merge"), "u", "left").select(F.col("u").alias("vertex_id"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
         bounds = (state if step % ROUNDS_PER_FALL else _fall_together(pairs, state)).select("u", F.col("next").alias("core"))
 
 
@@ -343,12 +360,13 @@ def _fall_together(pairs: DataFrame, state: DataFrame) -> DataFrame:
     of a region of such neighbours falls, all of it does.
     """
     tight = state.where("support <= core").select("u", "core")
-    links = pairs.join(tight, "u").join(tight.withColumnsRenamed({"u": "v"}), ["v", "core"]).select("u", "v")
-    region = tight.join(component_stars(links), "u", "left").select("u", F.coalesce("root", "u").alias("region"))
-    falling = region.join(state.where("next < core"), "u", "left_semi").select("region").distinct()
-    fallen = region.join(falling, "region", "left_semi").select("u", F.lit(1).alias("fallen"))
+    other = _dealt(tight.withColumnsRenamed({"u": "v"}), "v")
+    links = pairs.join(other.hint("merge"), "v").join(tight.hint("merge"), ["u", "core"]).select("u", "v")
+    region = tight.join(component_stars(links).hint("merge"), "u", "left").select("u", F.coalesce("root", "u").alias("region"))
+    falling = region.join(state.where("next < core").hint("merge"), "u", "left_semi").select("region").distinct()
+    fallen = region.join(falling.hint("merge"), "region", "left_semi").select("u", F.lit(1).alias("fallen"))
     lower = F.least("next", F.col("core") - F.coalesce("fallen", F.lit(0)))
-    return written(state.join(fallen, "u", "left").withColumn("next", lower), "cores")
+    return written(state.join(fallen.hint("merge"), "u", "left").withColumn("next", lower), "cores")
 
 
 def read_graph_csv(spark, vertices_path: str, edges_path: str, vertices_header: bool = True,
