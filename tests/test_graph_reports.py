@@ -72,3 +72,25 @@ def test_core_numbers_send_no_table_through_the_driver(spark, monkeypatch):
     got = graph.core_numbers(spark.range(13).toDF("vertex_id"), links).collect()
     assert len(got) == 13 and {r.core for r in got} == {1}
     assert any("SortMergeJoin" in p for p in plans) and not [p for p in plans if "Broadcast" in p]
+
+
+def test_rounds_of_shortest_paths_leave_the_edges_in_place(spark, monkeypatch):
+    plans, written = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, name))
+    links = spark.range(6).select("id", (F.col("id") + 1).alias("dst"), F.lit(0.5).alias("weight")).toDF("src", "dst", "weight")
+    got = graph.shortest_paths(spark.range(8).toDF("vertex_id"), links, 0).collect()
+    assert {r.vertex_id: r.distance for r in got} == {i: i / 2 for i in range(7)} | {7: None}
+    # between the join of a round and the kept edges nothing is dealt anew
+    to_edges = [p.split("SortMergeJoin")[1].split("InMemoryTableScan")[0] for p in plans if "SortMergeJoin" in p]
+    assert len(to_edges) == 7 and not [p for p in to_edges if "Exchange" in p]
+
+
+def test_edges_of_a_hub_are_followed_by_many_tasks(spark, monkeypatch):
+    kept, keep = [], graph._kept
+    monkeypatch.setattr(graph, "HUB_EDGES", 5)
+    monkeypatch.setattr(graph, "_kept", lambda rows, *key: kept.append(keep(rows, *key).select("src", F.spark_partition_id().alias("task")).distinct().collect()) or keep(rows, *key))
+    # a hub with 40 edges, each to a vertex with one edge onwards
+    links = [(0, i, float(i)) for i in range(1, 41)] + [(i, i + 40, 1.0) for i in range(1, 41)]
+    got = graph.shortest_paths(spark.range(81).toDF("vertex_id"), spark.createDataFrame(links, "src long, dst long, weight double"), 0).collect()
+    assert {r.vertex_id: r.distance for r in got} == {0: 0.0} | {i: float(i) for i in range(1, 41)} | {i + 40: i + 1.0 for i in range(1, 41)}
+    assert len([r for r in kept[0] if r.src == 0]) > 1 and len([r for r in kept[0] if r.src == 1]) == 1

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tidepool.session import cut_lineage, written
 
 COMPACT_EVERY = 8
-HOPS_PER_ROUND = 4
 STEPS_PER_ROUND = 10
 #: Edges of one source whose neighbour lists are made in one place.
 LIST_BLOCK_EDGES = 500
+#: Edges of one source that the search for paths keeps in one place.
+HUB_EDGES = 100_000
 #: Rounds of the core numbers between two that let whole regions fall at once.
 ROUNDS_PER_FALL = 6
 
@@ -167,60 +168,57 @@ def _small_star(links: DataFrame) -> DataFrame:
     return low.select("u", F.col("m").alias("root")).unionByName(moved).distinct()
 
 
-def _dealt(rows: DataFrame, key: str) -> DataFrame:
+def _dealt(rows: DataFrame, *key: str) -> DataFrame:
     """``rows`` with all of a ``key`` in the same task, one task for each core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
-def _kept(rows: DataFrame, key: str) -> DataFrame:
+def _kept(rows: DataFrame, *key: str) -> DataFrame:
     """``rows`` dealt by ``key`` and kept that way: a join with other dealt rows moves only those.
 
     A table written to files would be dealt anew in every join. What memory can't hold is kept on disk; the caller
     gives it free with ``unpersist``.
     """
-    return _dealt(rows, key).sortWithinPartitions(key).persist()
+    return _dealt(rows, *key).sortWithinPartitions(*key).persist()
 
 
 def _least_cost(ids: DataFrame, edges: DataFrame, source: int, zero) -> DataFrame:
     """Least total ``weight`` of a path from ``source``, for every id that a path reaches.
 
-    Only vertices improved in the last round relax their out-edges. The distances are a written
-    base table plus the written improvements of recent rounds; every ``COMPACT_EVERY`` rounds the
-    improvements are folded into a new base. Ends when nothing improves, whatever the path length.
+    The edges are dealt by source once, those of a hub in several parts, and stay in place. Only vertices improved
+    in the last round relax their out-edges, so a round moves these vertices, what they pass on and the costs known so
+    far, never the edges. The costs are a written base table plus the written improvements of recent rounds; every
+    ``COMPACT_EVERY`` rounds the improvements are folded into a new base. Ends when nothing improves, whatever the
+    path length.
     """
+    edges = written(edges.select("src", "dst", "weight"), "edges")
+    # few rows: each stands for more than HUB_EDGES edges
+    hubs = written(edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / HUB_EDGES).cast("int").alias("parts")).where("parts > 1"), "hubs")
+    parts = F.coalesce("parts", F.lit(1))
+    key = ["src"] if hubs.isEmpty() else ["src", "part"]  # joins by one column are faster
+    out = _kept(edges.join(F.broadcast(hubs), "src", "left").select("src", F.pmod(F.hash("dst"), parts).alias("part"), "dst", "weight"), *key)
+    out.count()  # a join deals them anew as long as they are not kept yet
     base = written(ids.where(F.col("vertex_id") == source)
                    .select("vertex_id", F.lit(zero).alias("cost")), "paths")
-    deltas: list[DataFrame] = []
-    frontier = base
-
-    def best() -> DataFrame:
-        d = base
-        for x in deltas:
-            d = d.unionByName(x)
-        return d.groupBy("vertex_id").agg(F.min("cost").alias("cost"))
-
-    def relax(front: DataFrame) -> DataFrame:
-        return (front.join(edges, front["vertex_id"] == edges["src"])
-                .groupBy(F.col("dst").alias("vertex_id"))
-                .agg(F.min(F.col("cost") + F.col("weight")).alias("cost")))
-
-    while True:
-        # Several hops per round: each hop's cost is that of a real path, hence an upper bound,
-        # and the fixpoint is the least cost. Fewer rounds mean fewer written tables.
-        hop, reached = frontier, None
-        for _ in range(HOPS_PER_ROUND):
-            hop = relax(hop)
-            reached = hop if reached is None else reached.unionByName(hop)
-        found = reached.groupBy("vertex_id").agg(F.min("cost").alias("new"))
-        improved = written(found.join(best(), "vertex_id", "left")
-                           .where(F.col("cost").isNull() | (F.col("new") < F.col("cost")))
-                           .select("vertex_id", F.col("new").alias("cost")), "paths")
-        if improved.isEmpty():
-            return best()
-        deltas.append(improved)
-        frontier = improved
-        if len(deltas) == COMPACT_EVERY:
-            base, deltas = written(best(), "paths"), []
+    known, rounds, improved = base, 0, base
+    while not improved.isEmpty():
+        front = improved.withColumnRenamed("vertex_id", "src").join(F.broadcast(hubs), "src", "left")
+        front = _dealt(front.select("src", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "cost"), *key)
+        passed = out.join(front.hint("merge"), key).select(F.col("dst").alias("vertex_id"), (F.col("cost") + F.col("weight")).alias("new"))
+        # one grouping finds the best new cost of a vertex and compares it with the known one
+        both = passed.unionByName(known, allowMissingColumns=True).groupBy("vertex_id").agg(F.min("new").alias("new"), F.min("cost").alias("cost"))
+        better = both.where(F.col("new").isNotNull() & (F.col("cost").isNull() | (F.col("new") < F.col("cost"))))
+        improved = written(better.select("vertex_id", F.col("new").alias("cost")), "paths")
+        known, rounds = known.unionByName(improved), rounds + 1
+        if rounds % COMPACT_EVERY == 0:
+            known = written(_lowest(known), "paths")
+    out.unpersist()
+    return _lowest(known)
+
+
+def _lowest(costs: DataFrame) -> DataFrame:
+    """The least of the costs of each vertex."""
+    return costs.groupBy("vertex_id").agg(F.min("cost").alias("cost"))
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFrame:
@@ -233,8 +231,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFr
     if not e.where(F.col("weight") < 0).isEmpty():
         raise ValueError("negative edge weights are not supported")
     ids = vertices.select("vertex_id").distinct()
-    # written once and kept by source, so that a round only moves the vertices it improved
-    cost = _least_cost(ids, written(e.repartition("src"), "edges"), source, 0.0)
+    cost = _least_cost(ids, e, source, 0.0)
     return (ids.join(cost, "vertex_id", "left")
             .select("vertex_id", F.col("cost").alias("distance")))
 
@@ -244,7 +241,7 @@ def bfs_levels(vertices: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     pairs = _neighbour_pairs(edges).select(F.col("u").alias("src"), F.col("v").alias("dst"),
                                            F.lit(1).alias("weight"))
     ids = vertices.select("vertex_id").distinct()
-    cost = _least_cost(ids, written(pairs, "neighbours"), start, 0)
+    cost = _least_cost(ids, pairs, start, 0)
     return cost.select("vertex_id", F.col("cost").alias("depth"))
 
 
