Parse each message once in click_actions_to_json

Symptom: click_actions_to_json used about 10,000 CPU seconds for each GB of messages, nearly all in reading JSON.
Evidence: the filter on the parsed fields was moved below them with its expressions copied in, so a value was parsed again for each field, condition and part of the time; the result was also worked out twice, for the JSON lines and for the returned rows.
Fix: parse values where they are read, before copies are dropped, and write the clicks once for both uses.
Effect: at 1 GB of input CPU 1641 -> 268 s, shuffle 0.26 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 7907 -> 722 s, shuffle 1.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.69 GB, longest task 324 -> 30 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 1560 -> 292 s, shuffle 0.26 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 84 -> 75 MB.

@@ -37,14 +37,16 @@ def actions(msgs: DataFrame) -> DataFrame:
     Valid means a JSON object with an integer user_id, a string action and a string timestamp of
     the form yyyy-MM-ddTHH:mm:ss.SSS; extra fields are ignored and anything else is skipped.
     """
-    m = distinct_messages(msgs.where(F.col("topic") == ACTIONS_TOPIC))
-    v = J.parse("value")
-    typed = m.select("partition", "msg_offset",
-                     J.int_field(v, "user_id").alias("user_id"),
-                     J.str_field(v, "action").alias("action"),
-                     J.iso_millis_timestamp(J.str_field(v, "timestamp")).alias("ts"))
+    parsed = msgs.where(F.col("topic") == ACTIONS_TOPIC).withColumn("v", J.parse("value"))
+    v = F.col("v")
+    fields = parsed.select(*MESSAGE_ID,
+                           J.int_field(v, "user_id").alias("user_id"),
+                           J.str_field(v, "action").alias("action"),
+                           J.str_field(v, "timestamp").alias("time"))
+    # The filter comes after the grouping of copies: before it, Spark would parse a value again for every condition.
+    typed = distinct_messages(fields.withColumn("ts", J.iso_millis_timestamp("time")))
     return typed.where(F.col("user_id").isNotNull() & F.col("action").isNotNull()
-                       & F.col("ts").isNotNull())
+                       & F.col("ts").isNotNull()).select("partition", "msg_offset", "user_id", "action", "ts")
 
 
 def clicks(msgs: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def write_click_json(rows: DataFrame, out_dir: str) -> None:
 
 def click_actions_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Click messages, typed; also written as JSON lines to a fresh scratch folder."""
-    rows = clicks(messages(spark, folder))
+    rows = written(clicks(messages(spark, folder)), "clicks")
     write_click_json(rows, new_scratch_dir(spark, "click-actions"))
     return rows
 
