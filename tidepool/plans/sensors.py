Group readings by minute before making windows in sensor_window_concat

Symptom: sensor_window_concat spilled to disk, both before and after its shuffle.
Evidence: each reading was copied into its three windows first, so every task sorted three times its readings.
Fix: gather the readings of all windows that start in one minute once, then cut the windows out of that group.
Effect: at 1 GB of input CPU 954 -> 892 s, shuffle 2.70 -> 1.28 GB, spill 1.80 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4864 -> 4139 s, shuffle 16.24 -> 7.68 GB, spill 10.78 -> 6.29 GB, read 2.06 -> 2.06 GB, longest task 115 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 960 -> 844 s, shuffle 2.70 -> 1.28 GB, spill 1.80 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 55 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -170,12 +170,21 @@ def sensor_window_min_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_window_concat(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor and 30 s window sliding every 10 s: vc values joined by ',' in arrival order."""
-    w = with_window(readings(spark, folder), "event_ts", 30, 10)
-    vals = F.array_sort(F.collect_list(F.struct(*ARRIVAL, "vc")))
-    return (w.groupBy("sensor_id", "window_start", "window_end")
-            .agg(F.array_join(F.transform(vals, lambda x: x["vc"].cast("string")), ",")
-                 .alias("vc_list")))
+    """Per sensor and 30 s window sliding every 10 s: vc values joined by ',' in arrival order.
+
+    The readings of all windows that start in one minute are grouped together, so that few of them are shuffled and
+    sorted more than once; the windows are cut out of that group afterwards.
+    """
+    near = with_window(readings(spark, folder), "event_ts", 60 + 20, 60, start="minute")
+    groups = (near.groupBy("sensor_id", "minute")
+              .agg(F.array_sort(F.collect_list(F.struct(*ARRIVAL, "vc", "event_ts"))).alias("arrived")))
+    # Three windows of the minute start in the 30 s up to each of these times, so they hold it.
+    held = F.explode(F.array(plus_seconds("minute", 20), plus_seconds("minute", 50)))
+    w = with_window(groups.withColumn("held", held), "held", 30, 10)
+    inside = lambda x: (x["event_ts"] >= F.col("window_start")) & (x["event_ts"] < F.col("window_end"))
+    vals = F.transform(F.filter("arrived", inside), lambda x: x["vc"].cast("string"))
+    return (w.where(F.exists("arrived", inside))
+            .select("sensor_id", "window_start", "window_end", F.array_join(vals, ",").alias("vc_list")))
 
 
 def sensor_window_sorted_values(spark: SparkSession, folder: str) -> DataFrame:
